@@ -43,3 +43,23 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
         .withColumn(name, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("bigint"))
         .drop("_pid", "_mid", "_offset", "_first")
     )
+
+
+def top_n_per_group(
+    df: DataFrame, group: Sequence[str], order: Sequence[Column], n: int, name: str = "rank", salt_buckets: int = 32
+) -> DataFrame:
+    """The first ``n`` rows of each group in ``order``, ranked 1..n.
+
+    Two stages keep one hot group from landing in a single task: rows are first
+    ranked within (group, salt) where the salt spreads a group over
+    ``salt_buckets`` tasks, keeping at most n rows per salt; the final ranking then
+    sees at most n x salt_buckets rows per group. ``order`` must be total.
+    """
+    from pyspark.sql.window import Window
+
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt_buckets))
+    salted = df.withColumn("_salt", salt)
+    w1 = Window.partitionBy(*group, "_salt").orderBy(*order)
+    stage1 = salted.withColumn("_r1", F.row_number().over(w1)).filter(F.col("_r1") <= n).drop("_r1", "_salt")
+    w2 = Window.partitionBy(*group).orderBy(*order)
+    return stage1.withColumn(name, F.row_number().over(w2)).filter(F.col(name) <= n)
