@@ -162,3 +162,14 @@ SELECT 'gene_desc_unknown_gene' AS "check", count(*) AS rows FROM gene_desc WHER
 UNION ALL SELECT 'gene_ko_unknown_gene', count(*) FROM gk WHERE cds NOT IN (SELECT cds FROM cat)
 UNION ALL SELECT 'gene_ko_undescribed_ko', count(*) FROM gk WHERE ko NOT IN (SELECT ko FROM kd)
 UNION ALL SELECT 'pathway_ko_without_gene', count(*) FROM ko_paths WHERE left(ko, 25) NOT IN (SELECT ko FROM gk)"""
+
+APPROX_HEAVY_HITTER_GENES_SQL = BASE + """
+SELECT cds, CAST(count(*) AS DOUBLE) AS hits_est, count(*) / (SELECT count(*) FROM result_blast) AS share_est
+FROM result_blast GROUP BY cds HAVING count(*) >= 0.01 * (SELECT count(*) FROM result_blast)"""
+
+# Components by recursive minimum-label propagation over genes sharing a read.
+GENE_READ_COMPONENTS_SQL = BASE.replace("WITH lines", "WITH RECURSIVE lines", 1) + """,
+e AS (SELECT DISTINCT a.cds AS src, b.cds AS dst FROM result_blast a JOIN result_blast b ON a.subject = b.subject),
+walk(id, label) AS (SELECT src, dst FROM e UNION SELECT walk.id, e.dst FROM walk JOIN e ON walk.label = e.src),
+comp AS (SELECT id, min(label) AS component FROM walk GROUP BY id)
+SELECT id AS cds, component, count(*) OVER (PARTITION BY component) AS size FROM comp"""
