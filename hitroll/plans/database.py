@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hitroll.operators import tables as ops
 from hitroll.plans import rollup
 from hitroll.session import output_root
+from hitroll.sources.hit_lines import load_blast_hits as load_hits_of
 from hitroll.sources.catalog import DEFAULT_DATABASE, TABLE_ORDER, ensure_database, reset_database, save_table
 
 
@@ -60,7 +61,7 @@ def load_ko_pathways(spark: SparkSession, data_dir: str) -> DataFrame:
     return _save(spark, rollup.komap(spark, data_dir), "KOmap")
 
 
-def build_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def build_tables(spark: SparkSession, data_dir: str, lines: DataFrame | None = None) -> dict[str, DataFrame]:
     """Write all seven tables in dependency order and return scans of the written tables.
 
     The aligner lines are parsed once: hsa_count is computed from the stored
@@ -68,7 +69,8 @@ def build_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     a compact typed table instead of re-tokenising text.
     """
     out: dict[str, DataFrame] = {}
-    out["result_blast"] = save_table(rollup.result_blast(spark, data_dir), "result_blast")
+    hits = rollup.result_blast(spark, data_dir) if lines is None else load_hits_of(lines)
+    out["result_blast"] = save_table(hits, "result_blast")
     out["hsa_description"] = save_table(rollup.hsa_description(spark, data_dir), "hsa_description")
     out["hsa_count"] = save_table(
         ops.gene_hit_table(out["result_blast"], out["hsa_description"]), "hsa_count"
