@@ -20,7 +20,9 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     where defined. An empty input gives no rows.
     """
     aggs = [F.count("*").alias("_rows")]
-    pairs = [(a, b) for a in cols for b in cols]
+    cols = list(cols)
+    # Each unordered pair is computed once and mirrored, so the matrix is exactly symmetric.
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
     for i, (a, b) in enumerate(pairs):
         both = F.col(a).isNotNull() & F.col(b).isNotNull()
         x = F.when(both, F.col(a).cast("double"))
@@ -32,14 +34,17 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             F.stddev_samp(y).alias(f"_sy{i}"),
         ]
     one = df.agg(*aggs)
-    entries = []
+    values = {}
     for i, (a, b) in enumerate(pairs):
         n, c, sx, sy = (F.col(f"_{p}{i}") for p in ("n", "c", "sx", "sy"))
         defined = (n >= 2) & (sx > 0) & (sy > 0)
         value = F.lit(1.0) if a == b else F.least(F.greatest(c / (sx * sy), F.lit(-1.0)), F.lit(1.0))
-        entries.append(
-            F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.when(defined, value).alias("corr"))
-        )
+        values[(a, b)] = values[(b, a)] = F.when(defined, value)
+    entries = [
+        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), values[(a, b)].alias("corr"))
+        for a in cols
+        for b in cols
+    ]
     return one.filter(F.col("_rows") > 0).select(F.inline(F.array(*entries)))
 
 
