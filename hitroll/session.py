@@ -23,6 +23,7 @@ def build_session(app: str = "hitroll", master: str | None = None, shuffle_parti
         builder = builder.master(master)
     spark = (
         builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.driver.memory", "8g")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
