@@ -38,3 +38,17 @@ def align(genes: dict[str, str], reads: dict[str, str], word: int = 28) -> list[
                         out.append((g, r, round(100 * bm / length, 2), length, length - bm, 0,
                                     r_from + d + bs + 1, r_from + d + be + 1, s1, s2, best))
     return out
+
+
+def smith_waterman(gene: str, read: str, match: int = 2, mismatch: int = -6, gap: int = -7) -> int:
+    """Best local alignment score (doubled units) over the full matrix, no band."""
+    best = 0
+    prev = [0] * (len(gene) + 1)
+    for i in range(1, len(read) + 1):
+        cur = [0] * (len(gene) + 1)
+        for j in range(1, len(gene) + 1):
+            s = match if (gene[j - 1] == read[i - 1] and gene[j - 1] in "ACGT") else mismatch
+            cur[j] = max(0, prev[j - 1] + s, prev[j] + gap, cur[j - 1] + gap)
+            best = max(best, cur[j])
+        prev = cur
+    return best

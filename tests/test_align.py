@@ -49,3 +49,26 @@ def test_matches_brute_force_on_tables(spark, sf_small):
     want = sorted(align({r.id: r.seq for r in genes.collect()}, {r.id: r.seq for r in reads.collect()}))
     assert got == want
     assert len(got) > 0
+
+
+def test_gapped_join_finds_indels_with_full_matrix_scores(spark):
+    from hitroll.operators.gapped import similarity_join_gapped
+    from tests.bruteforce import smith_waterman
+
+    rnd = random.Random(5)
+    gene = "".join(rnd.choice("ACGT") for _ in range(300))
+    reads = {
+        "insertion": gene[100:150] + "T" + gene[150:199],
+        "deletion": gene[20:70] + gene[71:121],
+        "exact_minus": reverse_complement(gene[180:280]),
+        "short": gene[0:27],
+    }
+    got = {r.subject: r for r in similarity_join_gapped(
+        _seqs(spark, [("g1", "g1", gene)]), _seqs(spark, [(k, k, v) for k, v in reads.items()])).collect()}
+    assert set(got) == {"insertion", "deletion", "exact_minus"}
+    assert got["insertion"].gap_opens == 1 and got["deletion"].gap_opens == 1
+    assert (got["exact_minus"].s_start, got["exact_minus"].s_end) == (100, 1)
+    for name in ("insertion", "deletion"):
+        assert got[name].raw_score == smith_waterman(gene, reads[name]) // 2
+        assert got[name].identity >= 97.0
+    assert (got["deletion"].q_start, got["deletion"].q_end) == (21, 121)
