@@ -45,8 +45,16 @@ def is_complete(toks_df: DataFrame) -> Column:
 
 
 def distinct_lines(df: DataFrame) -> DataFrame:
-    """One row per (file, line_no); copies are identical, so any one may stand."""
-    return df.dropDuplicates(LINE_KEY)
+    """One row per (file, line_no).
+
+    A repeated (file, line_no) is always an exact copy, and every projected column
+    is a function of the line, so removing duplicate *rows* equals keeping one row
+    per key. ``distinct`` plans as a hash aggregation with all columns as keys (no
+    aggregate buffer), which de-duplicates on the map side before the shuffle;
+    ``dropDuplicates`` on the key would need a ``first`` over strings and fall
+    back to a sort-based aggregation.
+    """
+    return df.distinct()
 
 
 def complete_tokens(lines: DataFrame) -> DataFrame:
