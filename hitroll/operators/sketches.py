@@ -47,13 +47,11 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01) -> DataFrame
     """Keys holding at least ``min_share`` of all rows, with counts and shares.
 
     Per-key counts come from one partial/final aggregation (a bounded hash map per
-    task, spilling if needed) and are exact, which meets any error bound; the
-    total is a scalar aggregate joined as a one-row broadcast.
+    task, spilling if needed) and are exact, which meets any error bound. The
+    total row count is one scalar aggregate.
     """
+    total = float(df.agg(F.count("*")).first()[0])
     counts = df.groupBy(key).agg(F.count("*").cast("double").alias("hits_est"))
-    total = df.agg(F.count("*").cast("double").alias("_n"))
-    return (
-        counts.join(F.broadcast(total), F.lit(True))
-        .filter(F.col("hits_est") >= F.lit(min_share) * F.col("_n"))
-        .select(key, "hits_est", (F.col("hits_est") / F.col("_n")).alias("share_est"))
+    return counts.filter(F.col("hits_est") >= F.lit(min_share * total)).select(
+        key, "hits_est", (F.col("hits_est") / F.lit(total if total else 1.0)).alias("share_est")
     )
