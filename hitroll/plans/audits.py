@@ -335,14 +335,15 @@ def top_genes_per_ko(spark: SparkSession, data_dir: str, n: int = 3) -> DataFram
 def pathway_hit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pathway: KOs with hits, distinct genes and hits, each KO once per pathway."""
     kmap = rollup.komap(spark, data_dir)
-    kos = rollup.ko_hits(spark, data_dir).select("ko", "total_hits")
+    gene_kos = rollup.hsa_ko(spark, data_dir)
+    kos = ops.ko_totals(gene_kos).select("ko", "total_hits")
     path_kos = kmap.select("path", "ko").distinct().join(kos, "ko")
     totals = path_kos.groupBy("path").agg(
         F.count("*").alias("n_kos"), F.sum("total_hits").cast("bigint").alias("total_hits")
     )
     genes = (
         path_kos.select("path", "ko")
-        .join(rollup.hsa_ko(spark, data_dir).select("ko", "cds"), "ko")
+        .join(gene_kos.select("ko", "cds"), "ko")
         .groupBy("path")
         .agg(F.count_distinct("cds").alias("n_genes"))
     )
