@@ -24,15 +24,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write ``df`` as partition batch_id=<id> of ``path``, replacing only that partition."""
-    (
-        df.withColumn(BATCH, F.lit(int(batch_id)).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
-        .parquet(path)
-    )
+FOLDER = "folder"
+
+
+def folder_of(file_col: str = "file") -> F.Column:
+    """Run folder of an output file: everything before its last '/'."""
+    return F.regexp_extract(F.col(file_col), r"^(.*)/[^/]*$", 1)
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int, by_folder: bool = False) -> None:
+    """Write ``df`` as partition batch_id=<id> of ``path``, replacing only that partition.
+
+    With ``by_folder`` the rows are also partitioned by run folder, so later
+    batches can read back only the folders they touch.
+    """
+    out = df.withColumn(BATCH, F.lit(int(batch_id)).cast("bigint"))
+    parts = [BATCH]
+    if by_folder:
+        out = out.withColumn(FOLDER, folder_of())
+        parts = [FOLDER, BATCH]
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
 
 
 def earlier(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
@@ -45,7 +56,20 @@ def earlier(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataF
 def read_all(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop(BATCH)
+    return spark.read.parquet(path).drop(BATCH, FOLDER)
+
+
+def earlier_keys(spark: SparkSession, path: str, batch: DataFrame, batch_id: int) -> DataFrame:
+    """(file, line_no) written by earlier batches for the run folders present in ``batch``.
+
+    The folder list of one batch is small, so it is fetched once and used as a
+    partition filter: only those folders' partitions are read, not the whole store.
+    """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], "file string, line_no bigint")
+    folders = [r[0] for r in batch.select(folder_of().alias("f")).distinct().collect()]
+    stored = spark.read.parquet(path)
+    return stored.filter(F.col(FOLDER).isin(folders) & (F.col(BATCH) < batch_id)).select(*LINE_KEY)
 
 
 def latest_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -72,13 +96,13 @@ def typed_lines(lines: DataFrame) -> DataFrame:
 def new_lines(spark: SparkSession, batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
     """Lines of this batch not taken by an earlier batch.
 
-    The earlier keys are restricted to the files present in the batch before the
-    anti-join, so only those files' keys are shuffled.
+    Earlier keys are read only for the run folders in the batch (partition
+    pruning) and then only for its files, so the anti-join shuffles a small slice
+    of the store rather than everything merged so far.
     """
     typed = typed_lines(batch)
     files = typed.select("file").distinct()
-    seen = earlier(spark, seen_path, batch_id, TYPED_SCHEMA + ", batch_id bigint").select(*LINE_KEY)
-    seen = seen.join(files, "file", "left_semi")
+    seen = earlier_keys(spark, seen_path, typed, batch_id).join(files, "file", "left_semi")
     return typed.join(seen, LINE_KEY, "left_anti")
 
 
@@ -91,11 +115,11 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str
 
     hits_path, q_path = f"{root}/hits", f"{root}/quarantine"
     fresh = new_lines(spark, batch, hits_path, batch_id)
-    write_batch(fresh, hits_path, batch_id)
+    write_batch(fresh, hits_path, batch_id, by_folder=True)
     bad = bad_lines(batch)
-    q_seen = earlier(spark, q_path, batch_id, QUARANTINE_SCHEMA + ", batch_id bigint").select(*LINE_KEY)
-    write_batch(bad.join(q_seen, LINE_KEY, "left_anti"), q_path, batch_id)
-    return spark.read.parquet(hits_path).filter(F.col(BATCH) == batch_id).drop(BATCH)
+    q_seen = earlier_keys(spark, q_path, bad, batch_id)
+    write_batch(bad.join(q_seen, LINE_KEY, "left_anti"), q_path, batch_id, by_folder=True)
+    return spark.read.parquet(hits_path).filter(F.col(BATCH) == batch_id).drop(BATCH, FOLDER)
 
 
 def add_to_snapshot(
