@@ -1,7 +1,11 @@
-"""Approximate aggregates in bounded memory (HyperLogLog++ and quantile sketches).
+"""Approximate aggregates in bounded memory (HyperLogLog and quantile sketches).
 
 All are Spark's built-in sketch aggregates: each task keeps a fixed-size sketch per
 group and sketches merge associatively, so memory does not grow with the rows.
+Distinct counts use the DataSketches HLL aggregate, whose buffer is one compact
+binary value (exact for small sets, 2^lgConfigK registers at most); Spark's older
+HyperLogLog++ spreads its registers over thousands of buffer fields, which makes
+fine accuracies costly to compile and merge.
 """
 
 from __future__ import annotations
@@ -9,25 +13,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketches. 1% per group keeps a
-# 5% bound at five standard deviations; the single global count uses 0.5% (a
-# 2^16-register sketch, about 50 KB) for its 2% bound.
-GROUP_RSD = 0.01
-GLOBAL_RSD = 0.005
+# Register counts (log2) of the distinct-count sketches. 2^14 registers give about
+# 0.8% relative standard error, so a 5% bound per group sits at six standard
+# errors; the single global sketch uses 2^16 registers (about 0.4%, 64 KB) for
+# its 2% bound.
+GROUP_LG_K = 14
+GLOBAL_LG_K = 16
 # Quantile sketch accuracy: rank error at most n / 1000.
 QUANTILE_ACCURACY = 1000
 
 
-def distinct_per_group(df: DataFrame, group: str, value: str, out: str, rsd: float = GROUP_RSD) -> DataFrame:
-    return df.groupBy(group).agg(
-        F.count("*").alias("hit_lines"), F.approx_count_distinct(value, rsd).cast("double").alias(out)
-    )
+def _distinct_estimate(value: str, lg_k: int) -> F.Column:
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(value), lg_k)), F.lit(0)).cast("double")
 
 
-def distinct_overall(df: DataFrame, value: str, rsd: float = GLOBAL_RSD) -> DataFrame:
-    return df.agg(
-        F.count("*").alias("hit_lines"), F.approx_count_distinct(value, rsd).cast("double").alias("reads_est")
-    )
+def distinct_per_group(df: DataFrame, group: str, value: str, out: str, lg_k: int = GROUP_LG_K) -> DataFrame:
+    """(group, hit_lines, out): exact rows and estimated distinct values per group."""
+    return df.groupBy(group).agg(F.count("*").alias("hit_lines"), _distinct_estimate(value, lg_k).alias(out))
+
+
+def distinct_overall(df: DataFrame, value: str, lg_k: int = GLOBAL_LG_K) -> DataFrame:
+    """One row: exact rows and estimated distinct values (0 and 0 on empty input)."""
+    return df.agg(F.count("*").alias("hit_lines"), _distinct_estimate(value, lg_k).alias("reads_est"))
 
 
 def quantiles_per_group(

@@ -103,3 +103,18 @@ def test_fasta_round_trip(spark, tmp_path):
     assert got["g1"] == ("g1 first > gene", "ACGTACGTTT" * 13, 130)
     assert got["g2"] == ("g2", "ACGTN" * 3, 15)
     assert got["g3"] == ("g3 empty", "", 0)
+
+
+def test_distinct_estimates_within_bounds_on_tables(spark, sf_small, odd_dir):
+    from hitroll.plans import analytics, audits, rollup
+
+    for d in (sf_small, odd_dir):
+        exact = {r.cds: r.distinct_reads for r in audits.distinct_reads_per_gene(spark, d).collect()}
+        est = {r.cds: r for r in analytics.approx_distinct_reads_per_gene(spark, d).collect()}
+        assert set(est) == set(exact)
+        assert all(abs(est[g].reads_est - v) <= 0.05 * v for g, v in exact.items())
+        total = analytics.approx_distinct_subjects(spark, d).first()
+        hits = rollup.result_blast(spark, d)
+        assert total.hit_lines == hits.count()
+        true = hits.select("subject").distinct().count()
+        assert abs(total.reads_est - true) <= 0.02 * true
