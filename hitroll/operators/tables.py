@@ -32,18 +32,31 @@ def gene_hit_table(hits: DataFrame, descriptions: DataFrame) -> DataFrame:
     return describe_genes(gene_hit_counts(hits), descriptions)
 
 
-def gene_ko_table(gene_ko: DataFrame, gene_hits: DataFrame) -> DataFrame:
-    """hsa_ko after the update: each assignment of a gene with hits, carrying its hits.
+def attach_hits(gene_ko: DataFrame, gene_hits: DataFrame) -> DataFrame:
+    """Copy each gene's hits onto its KO rows; rows of genes without hits keep their value.
 
-    ``gene_ko`` is the loaded list (line_no, cds, ko, hits=0). Copying hits then
-    deleting rows with zero hits is an inner join: genes without hits drop out,
-    and a pair listed twice stays twice.
+    An update-join: the row count never changes (gene_hits has one row per cds).
     """
-    return gene_ko.join(gene_hits.select("cds", F.col("hits").alias("gene_hits")), "cds", "inner").select(
-        "line_no", "cds", "ko", F.col("gene_hits").alias("hits")
+    return gene_ko.join(gene_hits.select("cds", F.col("hits").alias("_new")), "cds", "left").select(
+        "line_no", "cds", "ko", F.coalesce(F.col("_new"), F.col("hits")).alias("hits")
     )
 
 
+def drop_unhit(gene_ko: DataFrame) -> DataFrame:
+    """Delete rows whose hits are 0; NULL hits are not equal to 0 and stay."""
+    return gene_ko.filter(~F.col("hits").eqNullSafe(0))
+
+
+def gene_ko_table(gene_ko: DataFrame, gene_hits: DataFrame) -> DataFrame:
+    """hsa_ko after the update: attach each gene's hits, then drop rows with zero hits.
+
+    ``gene_ko`` is the loaded list (line_no, cds, ko, hits). With the default 0 in
+    the list this keeps exactly the assignments of genes with hits; a pair listed
+    twice stays twice.
+    """
+    return drop_unhit(attach_hits(gene_ko, gene_hits))
+
+
 def ko_totals(gene_ko_hits: DataFrame) -> DataFrame:
     """(ko, total_cds, total_hits): exact distinct genes and summed hits per KO."""
     return gene_ko_hits.groupBy("ko").agg(

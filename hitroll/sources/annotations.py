@@ -8,7 +8,7 @@ over small, fixed catalogs, so they never shuffle on their own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitroll.functions.text import (
@@ -78,3 +78,39 @@ def gene_description_choice(descriptions: DataFrame) -> DataFrame:
     Input is a loaded hsa_description. Several descriptions never add rows.
     """
     return descriptions.groupBy("cds").agg(F.min("description").alias("description"))
+
+
+# File forms: headerless tab-separated lists read with load semantics.
+
+def read_gene_descriptions(spark: SparkSession, path: str) -> DataFrame:
+    """hsa_description from a (cds, description) list file."""
+    from hitroll.sources.files import read_tsv
+
+    return load_gene_descriptions(read_tsv(spark, path, ["cds", "description"]))
+
+
+def read_gene_ko_list(spark: SparkSession, path: str) -> DataFrame:
+    """hsa_ko as loaded from a (cds, ko[, hits]) list file.
+
+    An absent third field takes the column default 0; an explicit ``\\N`` stays NULL.
+    """
+    from hitroll.sources.files import read_tsv
+
+    raw = read_tsv(spark, path, ["cds", "ko", "hits"], keep_arity=True)
+    hits = F.when(F.col("_arity") < 3, F.lit(0).cast("bigint")).otherwise(F.col("hits").try_cast("bigint"))
+    base = load_gene_ko_list(raw.select("line_no", "cds", "ko"))
+    return base.drop("hits").join(raw.select("line_no", hits.alias("hits")), "line_no")
+
+
+def read_ko_descriptions(spark: SparkSession, path: str) -> DataFrame:
+    """ko_description from a (ko, description) list file; the first row of a key wins."""
+    from hitroll.sources.files import read_tsv
+
+    return load_ko_descriptions(read_tsv(spark, path, ["ko", "description"]))
+
+
+def read_ko_pathways(spark: SparkSession, path: str) -> DataFrame:
+    """KOmap from a (path, ko, path_desc) list file."""
+    from hitroll.sources.files import read_tsv
+
+    return load_ko_pathways(read_tsv(spark, path, ["path", "ko", "path_desc"]))

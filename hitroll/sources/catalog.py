@@ -81,8 +81,12 @@ def ensure_database(spark: SparkSession, location: str, database: str = DEFAULT_
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
 
 
-def save_table(df: DataFrame, name: str, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Replace table ``name`` with ``df`` (never append) and return a scan of the written table.
+def save_table(df: DataFrame, name: str, database: str = DEFAULT_DATABASE, mode: str = "overwrite") -> DataFrame:
+    """Write ``df`` as table ``name`` and return a scan of the written table.
+
+    ``mode`` is "overwrite" (drop and create, or truncate and reload) or "append"
+    (add rows to an existing table). The jobs always overwrite, so reruns are
+    idempotent.
 
     Columns are cast to the table's declared types, so the stored schema is fixed
     whatever expression produced them.
@@ -91,5 +95,5 @@ def save_table(df: DataFrame, name: str, database: str = DEFAULT_DATABASE) -> Da
     if schema is not None:
         df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
     full = f"{database}.{name}"
-    df.write.mode("overwrite").format("parquet").saveAsTable(full)
+    df.write.mode(mode).format("parquet").saveAsTable(full)
     return df.sparkSession.table(full)

@@ -44,12 +44,14 @@ def read_alignment_text(spark: SparkSession, path: str) -> DataFrame:
     return lines.select("file", "line_no", F.lit(None).cast("timestamp").alias("aligned_at"), "line")
 
 
-def read_tsv(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
+def read_tsv(spark: SparkSession, path: str, names: list[str], keep_arity: bool = False) -> DataFrame:
     """Headerless tab-separated text with load semantics, as (line_no, *names).
 
     No quoting: a quote is a literal character. ``\\N`` is NULL, an empty field
     stays empty, missing fields are NULL, extra fields are dropped, blank lines are
-    skipped and a trailing carriage return stays for the loads to strip.
+    skipped and a trailing carriage return stays for the loads to strip. With
+    ``keep_arity`` the number of fields on the line is kept as ``_arity``, so a
+    load can tell an absent field (column default) from an explicit NULL.
     """
     lines = read_text_lines(spark, path).filter(F.length(F.regexp_replace("line", r"\r\z", "")) > 0)
     fields = F.split(F.col("line"), "\t", -1)
@@ -57,9 +59,31 @@ def read_tsv(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
     for i, name in enumerate(names):
         v = F.get(fields, i)
         cols.append(F.when(v == r"\N", F.lit(None)).otherwise(v).alias(name))
+    if keep_arity:
+        cols.append(F.size(fields).alias("_arity"))
     return lines.select("line_no", *cols)
 
 
+def load_hits_tsv(spark: SparkSession, path: str) -> DataFrame:
+    """The typed hits table from a five-field hit file (cds, subject, identity, evalue, score).
+
+    Widths and numeric conversions are those of the aligner-line load; the file's
+    path and line number stand in for the source line.
+    """
+    from hitroll.functions.text import CDS_WIDTH, EVALUE_WIDTH, SUBJECT_WIDTH, fit_width, strip_cr, to_identity, to_score
+
+    t = read_tsv(spark, path, ["cds", "subject", "identity", "evalue", "score"])
+    return t.select(
+        F.lit(path).alias("file"),
+        "line_no",
+        fit_width("cds", CDS_WIDTH).alias("cds"),
+        fit_width("subject", SUBJECT_WIDTH).alias("subject"),
+        to_identity("identity").alias("identity"),
+        fit_width("evalue", EVALUE_WIDTH).alias("evalue"),
+        to_score(strip_cr("score")).alias("score"),
+    )
+
+
 def write_count_file(counts: DataFrame, path: str) -> None:
     """Write 'hits cds' lines in rank order (part files in name order keep the order)."""
     (
