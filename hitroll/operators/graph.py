@@ -1,9 +1,17 @@
-"""Connected components by iterative minimum-label propagation over DataFrames.
+"""Connected components with the alternating large-star / small-star method.
 
-Each round sends every node's label across its edges, keeps the smallest label
-seen, and stops when no label changes; the label is the smallest node id of the
-component. Rounds are checkpointed to the shared checkpoint folder so the plan
-stays small and a lost executor recomputes one round, not the whole history.
+Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii, "Connected Components in
+MapReduce and Beyond" (SoCC 2014). Edges are rewired, never multiplied:
+
+* large-star: every node u links each larger neighbour to the smallest node of
+  its closed neighbourhood;
+* small-star: every node u links itself and its smaller neighbours to the
+  smallest of them.
+
+Both keep the components and shrink their diameter, so the alternation stops
+after O(log^2 n) rounds (logarithmic in practice) with every component a star
+around its smallest node. Each round is a few aggregations and joins over the
+edge list, which is checkpointed to the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -13,28 +21,56 @@ from pyspark.sql import functions as F
 
 from hitroll.session import cut_lineage
 
-MAX_ROUNDS = 200
+MAX_ROUNDS = 100
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(id, component) for ``nodes`` (column id) and undirected ``edges`` (src, dst)."""
-    und = cut_lineage(
-        edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+def _both_ways(e: DataFrame) -> DataFrame:
+    """Undirected edge list as directed pairs (u, v) in both directions, no self-loops."""
+    return (
+        e.select("u", "v")
+        .unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        .filter(F.col("u") != F.col("v"))
+        .distinct()
+    )
+
+
+def _large_star(adj: DataFrame) -> DataFrame:
+    m = adj.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    return _both_ways(adj.filter(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v")))
+
+
+def _small_star(adj: DataFrame) -> DataFrame:
+    low = adj.filter(F.col("v") < F.col("u"))
+    m = low.groupBy("u").agg(F.min("v").alias("m"))
+    linked = low.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
+        m.select("u", F.col("m").alias("v"))
     )
-    labels = cut_lineage(nodes.select("id").distinct().withColumn("label", F.col("id")))
+    return _both_ways(linked)
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """(id, component) for ``nodes`` (column id) and undirected ``edges`` (src, dst).
+
+    component is the smallest id of the node's component; an isolated node is its
+    own component.
+    """
+    adj = cut_lineage(_both_ways(edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))))
+    size = adj.count()
     for _ in range(max_rounds):
-        sent = und.join(labels.withColumnRenamed("id", "src"), "src").groupBy(F.col("dst").alias("id")).agg(
-            F.min("label").alias("nlabel")
-        )
-        nxt = labels.join(sent, "id", "left").select(
-            "id", F.least("label", F.coalesce("nlabel", "label")).alias("label"), (F.col("nlabel") < F.col("label")).alias("chg")
-        )
-        nxt = cut_lineage(nxt)
-        changed = nxt.filter(F.col("chg")).limit(1).count()
-        labels = nxt.drop("chg")
-        if changed == 0:
+        nxt = cut_lineage(_small_star(_large_star(adj)))
+        # Both lists are sets; equal sizes and no new edge mean no change.
+        nxt_size = nxt.count()
+        same = nxt_size == size and nxt.join(adj, ["u", "v"], "left_anti").limit(1).count() == 0
+        adj, size = nxt, nxt_size
+        if same:
             break
-    return labels.withColumnRenamed("label", "component")
+    root = adj.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("component"))
+    return (
+        nodes.select("id")
+        .distinct()
+        .join(root.withColumnRenamed("u", "id"), "id", "left")
+        .select("id", F.coalesce("component", "id").alias("component"))
+    )
 
 
 def shared_member_edges(pairs: DataFrame, member: str, item: str) -> DataFrame:

@@ -9,6 +9,7 @@ from hitroll.operators import sketches
 from hitroll.operators.em import em_shares
 from hitroll.operators.graph import connected_components, shared_member_edges
 from hitroll.plans import rollup
+from hitroll.session import cut_lineage
 
 
 def approx_distinct_reads_per_gene(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +34,11 @@ def approx_heavy_hitter_genes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gene_read_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genes linked through shared reads, grouped into connected components."""
-    hits = rollup.result_blast(spark, data_dir).select("cds", "subject")
-    nodes = hits.select(F.col("cds").alias("id")).distinct()
-    comp = connected_components(nodes, shared_member_edges(hits, "cds", "subject"))
+    # Distinct (gene, read) pairs are all the graph needs; store them once so the
+    # nodes, the edges and every round read them instead of re-parsing lines.
+    pairs = cut_lineage(rollup.result_blast(spark, data_dir).select("cds", "subject").distinct())
+    nodes = pairs.select(F.col("cds").alias("id")).distinct()
+    comp = connected_components(nodes, shared_member_edges(pairs, "cds", "subject"))
     sizes = comp.groupBy("component").agg(F.count("*").alias("size"))
     return comp.join(sizes, "component").select(F.col("id").alias("cds"), "component", "size")
 

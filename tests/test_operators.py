@@ -118,3 +118,29 @@ def test_distinct_estimates_within_bounds_on_tables(spark, sf_small, odd_dir):
         assert total.hit_lines == hits.count()
         true = hits.select("subject").distinct().count()
         assert abs(total.reads_est - true) <= 0.02 * true
+
+
+def test_components_on_a_long_chain_and_random_graphs(spark):
+    rnd = random.Random(9)
+    chain = [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(120)]
+    graphs = [chain] + [
+        [(f"v{rnd.randint(0, 60):02d}", f"v{rnd.randint(0, 60):02d}") for _ in range(45)] for _ in range(3)
+    ]
+    for edges in graphs:
+        ids = sorted({x for e in edges for x in e} | {"zz_alone"})
+        parent = {x: x for x in ids}
+
+        def find(x):
+            while parent[x] != x:
+                parent[x] = parent[parent[x]]
+                x = parent[x]
+            return x
+
+        for a, b in edges:
+            ra, rb = find(a), find(b)
+            parent[max(ra, rb)] = min(ra, rb)
+        want = {x: find(x) for x in ids}
+        nodes = spark.createDataFrame([(x,) for x in ids], "id string")
+        e = spark.createDataFrame(edges, "src string, dst string")
+        got = {r.id: r.component for r in connected_components(nodes, e).collect()}
+        assert got == want
