@@ -1,9 +1,9 @@
-"""DuckDB statements stating what the audits and analyses return (test oracles).
+"""DuckDB statements stating what the audits and analyses return; tests compare with them.
 
-They build on ``reference_sql.BASE`` and run over views named after the input tables.
+They build on ``rollup_sql.BASE`` and run over views named after the input tables.
 """
 
-from hitroll.plans.reference_sql import BASE
+from hitroll.plans.rollup_sql import BASE
 
 # Clean sequence: drop whitespace, upper-case ASCII letters only.
 _CLEAN = "translate(regexp_replace(seq, '[\\t\\n\\x0b\\x0c\\r\\x1c-\\x1f\\x85\\pZ]', '', 'g'), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"

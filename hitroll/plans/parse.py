@@ -50,10 +50,10 @@ def parse_alignment_output(lines: DataFrame, out_dir: str) -> DataFrame:
     """
     spark = lines.sparkSession
     counts = raw_hit_counts(lines)
-    count_path = f"{out_dir}/resultado"
+    count_path = f"{out_dir}/gene_hit_counts.txt"
     write_count_file(counts, count_path)
     rows = hits_tsv_rows(lines)
-    tsv_path = f"{out_dir}/megakegg_tab"
+    tsv_path = f"{out_dir}/hits.tsv"
     write_hits_tsv(rows, tsv_path)
     return spark.createDataFrame(
         [("count_file", count_path), ("hits_tsv", tsv_path)], "output string, path string"

@@ -117,7 +117,7 @@ def align_reads_to_reports(spark: SparkSession, data_dir: str, out_dir: str | No
     out_dir = out_dir or new_run_dir(spark, "run_sequences")
     aln = similarity_join(gene_sequences(spark, data_dir), read_sequences(spark, data_dir))
     lines = alignment_lines(aln)
-    lines.orderBy("line_no").select("line").write.mode("overwrite").text(f"{out_dir}/megakegg")
+    lines.orderBy("line_no").select("line").write.mode("overwrite").text(f"{out_dir}/alignments.tab")
     stored = spark.read.parquet(_store(lines, f"{out_dir}/alignment_lines"))
     return reports_from_lines(spark, stored, data_dir, out_dir)
 

@@ -1,4 +1,4 @@
-"""DuckDB statements that state what the core jobs return, used as test oracles.
+"""DuckDB statements that state what the core jobs return; tests compare the jobs with them.
 
 They run over views named after the input tables (hit_lines, gene_desc, gene_ko,
 ko_desc, ko_paths, cds_seqs, read_seqs). ``BASE`` defines the loaded tables as

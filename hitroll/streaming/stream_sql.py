@@ -1,6 +1,6 @@
-"""DuckDB statements stating the final results of the streaming jobs (test oracles)."""
+"""DuckDB statements stating the final results of the streaming jobs; tests compare with them."""
 
-from hitroll.plans.reference_sql import BASE
+from hitroll.plans.rollup_sql import BASE
 
 STREAM_INGEST_HIT_LINES_SQL = BASE + """
 SELECT c.file, c.line_no, c.aligned_at, r.cds, r.subject, r.identity, r.evalue, r.score
