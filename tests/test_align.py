@@ -72,3 +72,12 @@ def test_gapped_join_finds_indels_with_full_matrix_scores(spark):
         assert got[name].raw_score == smith_waterman(gene, reads[name]) // 2
         assert got[name].identity >= 97.0
     assert (got["deletion"].q_start, got["deletion"].q_end) == (21, 121)
+
+
+def test_broadcast_and_shuffle_plans_agree(spark, odd_dir):
+    from hitroll.operators.align import ungapped_alignments
+
+    genes, reads = gene_sequences(spark, odd_dir), read_sequences(spark, odd_dir)
+    local = sorted(tuple(r) for r in ungapped_alignments(genes, reads, broadcast_catalog=True).collect())
+    shuffled = sorted(tuple(r) for r in ungapped_alignments(genes, reads, broadcast_catalog=False).collect())
+    assert local == shuffled and len(local) > 0
