@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitroll.operators.align import ALIGNMENT_COLUMNS, gene_index, ungapped_alignments
+from hitroll.operators.align import ALIGNMENT_COLUMNS, catalog_fits_broadcast, gene_index, ungapped_alignments
 from hitroll.plans.audits import gene_sequences
 from hitroll.sources.fasta import read_read_fasta
 from hitroll.sources.tables import stream_table
@@ -21,20 +21,25 @@ OUT_SCHEMA = (
 def stream_align_reads(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Align each arriving batch of reads; alignments are appended exactly once per batch.
 
-    The gene catalog is fixed, so its cleaned sequences and its word index are
-    stored once under the job folder and every batch reads them from there.
+    The gene catalog is fixed, so its cleaned sequences are stored once under the
+    job folder and measured once. A catalog that fits the broadcast limit is
+    broadcast to every batch, so arriving reads are aligned where they land;
+    otherwise its word index is stored once for the shuffled seed join.
     """
     root = root or _root(spark, "align_reads", data_dir)
     genes_path, index_path = f"{root}/genes", f"{root}/gene_index"
-    if not merge.path_exists(spark, index_path):
+    if not merge.path_exists(spark, genes_path):
         gene_sequences(spark, data_dir).write.mode("overwrite").parquet(genes_path)
+    fits = catalog_fits_broadcast(spark.read.parquet(genes_path))
+    if not fits and not merge.path_exists(spark, index_path):
         gene_index(spark.read.parquet(genes_path)).write.mode("overwrite").parquet(index_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         genes = s.read.parquet(genes_path)
-        index = s.read.parquet(index_path)
-        aln = ungapped_alignments(genes, read_read_fasta(batch), index).select(*ALIGNMENT_COLUMNS)
+        index = None if fits else s.read.parquet(index_path)
+        aln = ungapped_alignments(genes, read_read_fasta(batch), index, broadcast_catalog=fits)
+        aln = aln.select(*ALIGNMENT_COLUMNS)
         merge.write_batch(aln, f"{root}/alignments", batch_id)
 
     src = stream_table(spark, data_dir, "read_seqs", READ_SCHEMA)
