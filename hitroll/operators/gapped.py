@@ -1,6 +1,7 @@
 """Gapped similarity join: local alignment with insertions and deletions.
 
-Seeds are those of the ungapped join. Candidate diagonals of one (gene, read,
+Seeds are those of the ungapped join (broadcast catalog when it is small enough,
+shuffled seed join otherwise). Candidate diagonals of one (gene, read,
 strand) that lie within ``BAND`` of each other are merged into one band (a window
 over the diagonals of that pair only, so the group is bounded by the two sequence
 lengths, never by the data size). For every band the read is aligned locally
@@ -32,6 +33,8 @@ from hitroll.operators.align import (
     _cpu_partitions,
     bit_score,
     candidates,
+    catalog_fits_broadcast,
+    local_seeds,
     read_strands,
     total_bases,
 )
@@ -114,30 +117,46 @@ def _align_partition(batches):
         yield pd.DataFrame(out, columns=cols)
 
 
-def bands(cands: DataFrame) -> DataFrame:
-    """Merge diagonals of one (cds, read, strand) that lie within BAND of each other."""
-    w = Window.partitionBy("cds", "read", "strand").orderBy("diag")
+def bands(cands: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Merge diagonals of one (cds, read, strand) that lie within BAND of each other.
+
+    ``carry`` names columns constant per read (such as its sequence) to keep.
+    """
+    keys = ["cds", "read", "strand", *carry]
+    w = Window.partitionBy(*keys).orderBy("diag")
     starts = cands.withColumn("new", F.coalesce((F.col("diag") - F.lag("diag").over(w)) > BAND, F.lit(True)))
     ids = starts.withColumn("band", F.sum(F.col("new").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return ids.groupBy("cds", "read", "strand", "band").agg(F.min("diag").alias("lo"), F.max("diag").alias("hi"))
+    return ids.groupBy(*keys, "band").agg(F.min("diag").alias("lo"), F.max("diag").alias("hi"))
 
 
-def gapped_alignments(genes: DataFrame, reads: DataFrame) -> DataFrame:
-    """Gapped alignments passing identity >= 97 and raw score >= 80, plus gene length."""
+def gapped_alignments(genes: DataFrame, reads: DataFrame, broadcast_catalog: bool | None = None) -> DataFrame:
+    """Gapped alignments passing identity >= 97 and raw score >= 80, plus gene length.
+
+    The catalog is broadcast when it is measured under the limit (or when
+    ``broadcast_catalog`` says so); both plans give the same alignments.
+    """
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     strands = read_strands(reads)
-    b = bands(candidates(genes, strands))
     g = genes.select(F.col("id").alias("cds"), F.col("seq").alias("gseq"), F.col("length").alias("glen"))
-    r = strands.select("read", "strand", F.col("seq").alias("rseq"), F.col("length").alias("rlen"))
-    j = b.join(r, ["read", "strand"]).join(g, "cds")
+    if broadcast_catalog is None:
+        broadcast_catalog = catalog_fits_broadcast(genes)
+    if broadcast_catalog:
+        # Diagonals are found and de-duplicated where the reads are; the read
+        # sequence rides along, so the read table is never joined again.
+        diags = local_seeds(genes, strands).distinct()
+        j = bands(diags, ("rseq", "rlen")).join(F.broadcast(g), "cds")
+    else:
+        b = bands(candidates(genes, strands))
+        r = strands.select("read", "strand", F.col("seq").alias("rseq"), F.col("length").alias("rlen"))
+        j = b.join(r, ["read", "strand"]).join(g, "cds")
     g_off = F.greatest(F.lit(0), F.col("lo") - BAND)
     g_end = F.least(F.col("glen"), F.col("hi") + F.col("rlen") + BAND)
     work = j.select(
         "cds", "read", "strand", "rlen", "glen", g_off.alias("g_off"),
         F.substring("gseq", g_off + 1, g_end - g_off).alias("gwin"), "rseq",
-    ).repartition(_cpu_partitions(b), "read", "strand")
+    ).repartition(_cpu_partitions(j), "read", "strand")
     aln = work.mapInPandas(_align_partition, GAPPED_SCHEMA)
     return aln.join(g.select("cds", "glen"), "cds")
 

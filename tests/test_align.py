@@ -81,3 +81,12 @@ def test_broadcast_and_shuffle_plans_agree(spark, odd_dir):
     local = sorted(tuple(r) for r in ungapped_alignments(genes, reads, broadcast_catalog=True).collect())
     shuffled = sorted(tuple(r) for r in ungapped_alignments(genes, reads, broadcast_catalog=False).collect())
     assert local == shuffled and len(local) > 0
+
+
+def test_gapped_plans_agree(spark, odd_dir):
+    from hitroll.operators.gapped import gapped_alignments
+
+    genes, reads = gene_sequences(spark, odd_dir), read_sequences(spark, odd_dir)
+    local = sorted(tuple(r) for r in gapped_alignments(genes, reads, broadcast_catalog=True).collect())
+    shuffled = sorted(tuple(r) for r in gapped_alignments(genes, reads, broadcast_catalog=False).collect())
+    assert local == shuffled and len(local) > 0
