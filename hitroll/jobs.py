@@ -76,6 +76,8 @@ JOBS: dict[str, Job] = {
     "ko_description_conflicts": audits.ko_description_conflicts,
     "gene_description_conflicts": audits.gene_description_conflicts,
     "annotation_orphans": audits.annotation_orphans,
+    "gene_pathway_membership": audits.gene_pathway_membership,
+    "run_gene_count_drift": audits.run_gene_count_drift,
     # Estimates, graphs, EM.
     "approx_distinct_reads_per_gene": analytics.approx_distinct_reads_per_gene,
     "approx_distinct_subjects": analytics.approx_distinct_subjects,

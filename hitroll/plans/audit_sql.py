@@ -173,3 +173,19 @@ e AS (SELECT DISTINCT a.cds AS src, b.cds AS dst FROM result_blast a JOIN result
 walk(id, label) AS (SELECT src, dst FROM e UNION SELECT walk.id, e.dst FROM walk JOIN e ON walk.label = e.src),
 comp AS (SELECT id, min(label) AS component FROM walk GROUP BY id)
 SELECT id AS cds, component, count(*) OVER (PARTITION BY component) AS size FROM comp"""
+
+GENE_PATHWAY_MEMBERSHIP_SQL = BASE + """,
+links AS (SELECT DISTINCT h.cds, h.ko, h.hits, m.path FROM hsa_ko h JOIN komap m ON h.ko = m.ko),
+names AS (SELECT path, min(path_desc) AS path_desc FROM komap GROUP BY path)
+SELECT l.cds, l.path, count(DISTINCT l.ko) AS n_kos, max(l.hits) AS hits, n.path_desc
+FROM links l LEFT JOIN names n ON l.path = n.path GROUP BY l.cds, l.path, n.path_desc"""
+
+RUN_GENE_COUNT_DRIFT_SQL = BASE + """,
+c AS (SELECT regexp_extract(file, '^(.*)/[^/]*$', 1) AS folder, left(t[1], 15) AS cds, count(*) AS hits
+      FROM complete GROUP BY 1, 2),
+f AS (SELECT folder, sum(hits) AS folder_hits FROM c GROUP BY folder),
+g AS (SELECT cds, sum(hits) AS gene_hits FROM c GROUP BY cds),
+a AS (SELECT sum(hits) AS all_hits FROM c)
+SELECT c.folder, c.cds, c.hits, c.hits / f.folder_hits AS folder_share, g.gene_hits / a.all_hits AS overall_share,
+       c.hits / f.folder_hits - g.gene_hits / a.all_hits AS drift
+FROM c JOIN f ON c.folder = f.folder JOIN g ON c.cds = g.cds, a"""

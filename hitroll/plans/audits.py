@@ -410,3 +410,48 @@ def annotation_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
         .unionByName(count("gene_ko_undescribed_ko", gko.join(kdesc, "ko", "left_anti")))
         .unionByName(count("pathway_ko_without_gene", kpath.join(gko.select("ko").distinct(), "ko", "left_anti")))
     )
+
+
+# Pathway membership and run comparison.
+
+def gene_pathway_membership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per gene with hits and pathway: the KOs linking them, the gene's hits and the pathway name.
+
+    Columns: cds, path, n_kos (distinct KOs of the gene in that pathway), hits,
+    path_desc (smallest non-null name of the pathway). A gene reaching a pathway
+    through several KOs appears once for it.
+    """
+    kmap = rollup.komap(spark, data_dir)
+    gene_kos = rollup.hsa_ko(spark, data_dir).select("cds", "ko", "hits").distinct()
+    links = gene_kos.join(kmap.select("ko", "path").distinct(), "ko")
+    names = kmap.groupBy("path").agg(F.min("path_desc").alias("path_desc"))
+    return (
+        links.groupBy("cds", "path")
+        .agg(F.count_distinct("ko").alias("n_kos"), F.max("hits").alias("hits"))
+        .join(names, "path", "left")
+        .select("cds", "path", "n_kos", "hits", "path_desc")
+    )
+
+
+def run_gene_count_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run folder and gene: the gene's share of the folder's hits against its overall share.
+
+    drift = folder_share - overall_share; large values flag genes a run over- or
+    under-represents. Folder and gene totals are small aggregates joined back; the
+    grand total is one scalar. The per-(folder, gene) counts are stored once so
+    the three uses read them instead of re-parsing lines.
+    """
+    from hitroll.session import cut_lineage
+
+    counts = cut_lineage(run_gene_counts(spark, data_dir))
+    folder_tot = counts.groupBy("folder").agg(F.sum("hits").alias("folder_hits"))
+    gene_tot = counts.groupBy("cds").agg(F.sum("hits").alias("gene_hits"))
+    total = float(counts.agg(F.sum("hits")).first()[0] or 0)
+    shares = counts.join(folder_tot, "folder").join(gene_tot, "cds")
+    overall = F.col("gene_hits") / F.lit(total if total else 1.0)
+    return shares.select(
+        "folder", "cds", "hits",
+        (F.col("hits") / F.col("folder_hits")).alias("folder_share"),
+        overall.alias("overall_share"),
+        (F.col("hits") / F.col("folder_hits") - overall).alias("drift"),
+    )
