@@ -6,24 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from hitroll.session import cut_lineage
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as (file, line_no, line) with exact 1-based line numbers.
 
     Each split is read in order by one task. A line's number is the count of lines
-    in earlier splits of the same file plus its index within its split. The tagged
-    lines are checkpointed first so both passes see identical ids; the per-split
-    counts table has one row per split, so it stays small whatever the data size.
+    in earlier splits of the same file plus its index within its split. The ids
+    are a function of the split plan and the position in the split, so the scan
+    that counts lines per split and the scan that numbers them agree (a retried
+    task re-reads the same split) and the text is not copied. The per-split count
+    table has one row per split, so it stays small whatever the data size.
     """
-    tagged = cut_lineage(
-        spark.read.text(path).select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("mid"),
-            F.col("value").alias("line"),
-        )
+    tagged = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("mid"),
+        F.col("value").alias("line"),
     )
     splits = tagged.groupBy("file", "block").agg(F.count("*").alias("n"), F.min("mid").alias("first_mid"))
     w = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
