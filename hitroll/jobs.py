@@ -78,6 +78,7 @@ JOBS: dict[str, Job] = {
     "annotation_orphans": audits.annotation_orphans,
     "gene_pathway_membership": audits.gene_pathway_membership,
     "run_gene_count_drift": audits.run_gene_count_drift,
+    "pathway_enrichment": audits.pathway_enrichment,
     # Estimates, graphs, EM.
     "approx_distinct_reads_per_gene": analytics.approx_distinct_reads_per_gene,
     "approx_distinct_subjects": analytics.approx_distinct_subjects,

@@ -189,3 +189,10 @@ a AS (SELECT sum(hits) AS all_hits FROM c)
 SELECT c.folder, c.cds, c.hits, c.hits / f.folder_hits AS folder_share, g.gene_hits / a.all_hits AS overall_share,
        c.hits / f.folder_hits - g.gene_hits / a.all_hits AS drift
 FROM c JOIN f ON c.folder = f.folder JOIN g ON c.cds = g.cds, a"""
+
+PATHWAY_ENRICHMENT_SQL = BASE + """,
+t AS (SELECT count(*) AS g, sum(hits) AS h FROM hsa_count),
+m AS (SELECT DISTINCT k.path, h.cds, h.hits FROM hsa_ko h JOIN komap k ON h.ko = k.ko),
+p AS (SELECT path, count(*) AS n_genes, CAST(sum(hits) AS BIGINT) AS observed FROM m GROUP BY path)
+SELECT path, n_genes, observed, t.h * n_genes / t.g AS expected, log2(observed / (t.h * n_genes / t.g)) AS log2_ratio
+FROM p, t"""

@@ -455,3 +455,30 @@ def run_gene_count_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         overall.alias("overall_share"),
         (F.col("hits") / F.col("folder_hits") - overall).alias("drift"),
     )
+
+
+def pathway_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pathway: observed hits of its genes against the hits expected from its size.
+
+    A pathway's genes are the hit genes assigned to any of its KOs, each counted
+    once. observed = their summed hits; expected = all hits x (pathway genes / all
+    hit genes); log2_ratio = log2(observed / expected). Positive values mark
+    pathways whose genes draw more reads than their share of genes.
+    """
+    genes = rollup.hsa_count(spark, data_dir).select("cds", "hits")
+    totals = genes.agg(F.count("*").alias("g"), F.sum("hits").alias("h")).first()
+    n_genes, all_hits = int(totals["g"] or 0), float(totals["h"] or 0)
+    members = (
+        rollup.hsa_ko(spark, data_dir).select("cds", "ko", "hits")
+        .join(rollup.komap(spark, data_dir).select("ko", "path"), "ko")
+        .select("path", "cds", "hits")
+        .distinct()
+    )
+    per_path = members.groupBy("path").agg(
+        F.count("*").alias("n_genes"), F.sum("hits").cast("bigint").alias("observed")
+    )
+    expected = F.lit(all_hits) * F.col("n_genes") / F.lit(n_genes if n_genes else 1)
+    return per_path.select(
+        "path", "n_genes", "observed", expected.alias("expected"),
+        F.log2(F.col("observed") / expected).alias("log2_ratio"),
+    )
