@@ -157,10 +157,36 @@ def gapped_alignments(genes: DataFrame, reads: DataFrame, broadcast_catalog: boo
         "cds", "read", "strand", "rlen", "glen", g_off.alias("g_off"),
         F.substring("gseq", g_off + 1, g_end - g_off).alias("gwin"), "rseq",
     ).repartition(_cpu_partitions(j), "read", "strand")
-    aln = work.mapInPandas(_align_partition, GAPPED_SCHEMA)
+    aln = drop_contained(work.mapInPandas(_align_partition, GAPPED_SCHEMA).distinct())
     return aln.join(g.select("cds", "glen"), "cds")
 
 
+def drop_contained(aln: DataFrame) -> DataFrame:
+    """Drop an alignment whose gene and read ranges lie inside a better one of the same pair.
+
+    Pairs are (gene, read, strand). A pair has at most one alignment per band, and
+    bands are more than BAND diagonals apart, so the list each row is compared
+    with is bounded by the read length, not by the data.
+    """
+    lo_s, hi_s = F.least("s_start", "s_end"), F.greatest("s_start", "s_end")
+    me = aln.withColumn("plus", F.col("s_start") <= F.col("s_end")).withColumn("slo", lo_s).withColumn("shi", hi_s)
+    w = Window.partitionBy("cds", "subject", "plus")
+    peers = F.collect_list(F.struct("raw_score", "q_start", "q_end", "slo", "shi")).over(w)
+
+    def better_container(p):
+        inside = (p["q_start"] <= F.col("q_start")) & (p["q_end"] >= F.col("q_end")) & (
+            p["slo"] <= F.col("slo")) & (p["shi"] >= F.col("shi"))
+        larger = (p["q_end"] - p["q_start"]) + (p["shi"] - p["slo"]) > (F.col("q_end") - F.col("q_start")) + (
+            F.col("shi") - F.col("slo"))
+        return inside & ((p["raw_score"] > F.col("raw_score")) | ((p["raw_score"] == F.col("raw_score")) & larger))
+
+    return (
+        me.withColumn("peers", peers)
+        .filter(~F.exists("peers", better_container))
+        .drop("plus", "slo", "shi", "peers")
+    )
+
+
 def similarity_join_gapped(genes: DataFrame, reads: DataFrame) -> DataFrame:
     """Gene x read local alignments with gaps, identity >= 97 and raw score >= 80."""
     aln = gapped_alignments(genes, reads)

@@ -90,3 +90,21 @@ def test_gapped_plans_agree(spark, odd_dir):
     local = sorted(tuple(r) for r in gapped_alignments(genes, reads, broadcast_catalog=True).collect())
     shuffled = sorted(tuple(r) for r in gapped_alignments(genes, reads, broadcast_catalog=False).collect())
     assert local == shuffled and len(local) > 0
+
+
+def test_gapped_output_has_no_contained_alignments(spark, sf_small):
+    from hitroll.operators.gapped import similarity_join_gapped
+
+    rows = similarity_join_gapped(gene_sequences(spark, sf_small), read_sequences(spark, sf_small)).collect()
+    by_pair = {}
+    for r in rows:
+        by_pair.setdefault((r.cds, r.subject, r.s_start <= r.s_end), []).append(r)
+    for group in by_pair.values():
+        for a in group:
+            for b in group:
+                if a is b:
+                    continue
+                a_s, b_s = sorted((a.s_start, a.s_end)), sorted((b.s_start, b.s_end))
+                inside = b.q_start <= a.q_start and a.q_end <= b.q_end and b_s[0] <= a_s[0] and a_s[1] <= b_s[1]
+                assert not (inside and b.raw_score >= a.raw_score and (a.q_start, a.q_end, a_s) != (b.q_start, b.q_end, b_s))
+    assert len(rows) == len({tuple(r) for r in rows})
