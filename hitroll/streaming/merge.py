@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitroll.functions.text import token
 from hitroll.sources.hit_lines import LINE_KEY, complete_tokens, typed_hit_columns
 
 BATCH = "batch_id"
@@ -131,7 +130,3 @@ def add_to_snapshot(
     prev = prev_all.join(F.broadcast(top), prev_all[BATCH] == top["_top"]).select(*keys, value)
     merged = prev.unionByName(delta.select(*keys, value)).groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
     write_batch(merged, path, batch_id)
-
-
-def first_token(lines: DataFrame) -> DataFrame:
-    return lines.select(token("toks", 1))

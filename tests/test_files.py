@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from hitroll.operators import tables as ops
 from hitroll.plans.parse import raw_hit_counts
