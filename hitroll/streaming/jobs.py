@@ -51,7 +51,7 @@ def ingest_hit_lines(spark: SparkSession, data_dir: str, root: str | None = None
         merge.ingest_batch(batch.sparkSession, batch, batch_id, root)
 
     _run(spark, data_dir, root, handle)
-    return merge.read_all(spark, f"{root}/hits", merge.TYPED_SCHEMA).select(
+    return merge.read_all(spark, f"{root}/hits", merge.TYPED_SCHEMA, by_folder=True).select(
         "file", "line_no", "aligned_at", "cds", "subject", "identity", "evalue", "score"
     )
 
@@ -119,7 +119,7 @@ def stream_hourly_gene_hits_watermark(
         .start()
     )
     q.awaitTermination()
-    return merge.read_all(spark, f"{root}/out", HOURLY_SCHEMA)
+    return merge.read_all(spark, f"{root}/out", HOURLY_SCHEMA, batched=False)
 
 
 def upsert_gene_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -150,7 +150,7 @@ def incremental_ko_hits_refresh(spark: SparkSession, data_dir: str, root: str |
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         count_step(batch, batch_id)
-        counts = s.read.parquet(f"{root}/gene_counts").filter(F.col(merge.BATCH) == batch_id).drop(merge.BATCH)
+        counts = merge.batch_rows(s, f"{root}/gene_counts", COUNTS_SCHEMA, batch_id)
         merge.write_batch(ops.describe_genes(counts, gene_desc), f"{root}/hsa_count", batch_id)
         hsa_ko = ops.gene_ko_table(gene_ko, counts)
         merge.write_batch(hsa_ko, f"{root}/hsa_ko", batch_id)

@@ -45,20 +45,34 @@ def write_batch(df: DataFrame, path: str, batch_id: int, by_folder: bool = False
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
 
 
-def earlier(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
-    """Rows written by batches before ``batch_id`` (empty before the first write)."""
+def scan(spark: SparkSession, path: str, schema: str, by_folder: bool = False, batched: bool = True) -> DataFrame:
+    """Read a store with its declared schema (partition columns included).
+
+    A declared schema makes a store that holds no rows yet (only a success marker
+    after an empty batch) read as an empty typed frame.
+    """
+    full = schema + (f", {FOLDER} string" if by_folder else "") + (f", {BATCH} bigint" if batched else "")
     if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).filter(F.col(BATCH) < batch_id)
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(path)
 
 
-def read_all(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop(BATCH, FOLDER)
+def earlier(spark: SparkSession, path: str, batch_id: int, schema: str, by_folder: bool = False) -> DataFrame:
+    """Rows written by batches before ``batch_id`` (empty before the first write)."""
+    return scan(spark, path, schema, by_folder).filter(F.col(BATCH) < batch_id)
 
 
-def earlier_keys(spark: SparkSession, path: str, batch: DataFrame, batch_id: int) -> DataFrame:
+def batch_rows(spark: SparkSession, path: str, schema: str, batch_id: int, by_folder: bool = False) -> DataFrame:
+    """Rows written by batch ``batch_id``, without the partition columns."""
+    rows = scan(spark, path, schema, by_folder).filter(F.col(BATCH) == batch_id)
+    return rows.drop(BATCH, FOLDER)
+
+
+def read_all(spark: SparkSession, path: str, schema: str, by_folder: bool = False, batched: bool = True) -> DataFrame:
+    return scan(spark, path, schema, by_folder, batched).drop(BATCH, FOLDER)
+
+
+def earlier_keys(spark: SparkSession, path: str, schema: str, batch: DataFrame, batch_id: int) -> DataFrame:
     """(file, line_no) written by earlier batches for the run folders present in ``batch``.
 
     The folder list of one batch is small, so it is fetched once and used as a
@@ -67,15 +81,13 @@ def earlier_keys(spark: SparkSession, path: str, batch: DataFrame, batch_id: int
     if not path_exists(spark, path):
         return spark.createDataFrame([], "file string, line_no bigint")
     folders = [r[0] for r in batch.select(folder_of().alias("f")).distinct().collect()]
-    stored = spark.read.parquet(path)
+    stored = scan(spark, path, schema, by_folder=True)
     return stored.filter(F.col(FOLDER).isin(folders) & (F.col(BATCH) < batch_id)).select(*LINE_KEY)
 
 
 def latest_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The snapshot written by the highest batch id."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    snaps = spark.read.parquet(path)
+    snaps = scan(spark, path, schema)
     top = snaps.agg(F.max(BATCH).alias("_top"))
     return snaps.join(F.broadcast(top), snaps[BATCH] == top["_top"]).drop(BATCH, "_top")
 
@@ -101,7 +113,7 @@ def new_lines(spark: SparkSession, batch: DataFrame, seen_path: str, batch_id: i
     """
     typed = typed_lines(batch)
     files = typed.select("file").distinct()
-    seen = earlier_keys(spark, seen_path, typed, batch_id).join(files, "file", "left_semi")
+    seen = earlier_keys(spark, seen_path, TYPED_SCHEMA, typed, batch_id).join(files, "file", "left_semi")
     return typed.join(seen, LINE_KEY, "left_anti")
 
 
@@ -116,16 +128,16 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str
     fresh = new_lines(spark, batch, hits_path, batch_id)
     write_batch(fresh, hits_path, batch_id, by_folder=True)
     bad = bad_lines(batch)
-    q_seen = earlier_keys(spark, q_path, bad, batch_id)
+    q_seen = earlier_keys(spark, q_path, QUARANTINE_SCHEMA, bad, batch_id)
     write_batch(bad.join(q_seen, LINE_KEY, "left_anti"), q_path, batch_id, by_folder=True)
-    return spark.read.parquet(hits_path).filter(F.col(BATCH) == batch_id).drop(BATCH, FOLDER)
+    return batch_rows(spark, hits_path, TYPED_SCHEMA, batch_id, by_folder=True)
 
 
 def add_to_snapshot(
     spark: SparkSession, delta: DataFrame, keys: list[str], value: str, path: str, batch_id: int, schema: str
 ) -> None:
     """Snapshot(batch) = snapshot(latest earlier batch) + delta, summed per key."""
-    prev_all = earlier(spark, path, batch_id, schema + ", batch_id bigint")
+    prev_all = earlier(spark, path, batch_id, schema)
     top = prev_all.agg(F.max(BATCH).alias("_top"))
     prev = prev_all.join(F.broadcast(top), prev_all[BATCH] == top["_top"]).select(*keys, value)
     merged = prev.unionByName(delta.select(*keys, value)).groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))

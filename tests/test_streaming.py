@@ -31,7 +31,7 @@ def test_reapplied_batch_changes_nothing(spark, sf_small):
     merge.ingest_batch(spark, half, 1, root)  # the same batch applied a second time
     merge.ingest_batch(spark, lines, 2, root)  # everything, overlapping both
     merge.ingest_batch(spark, lines, 2, root)  # a replay of batch 2
-    stored = merge.read_all(spark, f"{root}/hits", merge.TYPED_SCHEMA)
+    stored = merge.read_all(spark, f"{root}/hits", merge.TYPED_SCHEMA, by_folder=True)
     assert stored.count() == rollup.result_blast(spark, sf_small).count()
     assert stored.groupBy("file", "line_no").count().filter("count > 1").count() == 0
 
@@ -50,3 +50,18 @@ def test_watermark_job_counts_at_most_the_unbounded_job(spark, sf_small):
         spark, sf_small, root=tempfile.mkdtemp(prefix="hitroll-hr-")).collect()}
     assert closed
     assert all(k in full and v <= full[k] for k, v in closed.items())
+
+
+def test_running_counts_over_partial_repeated_and_replayed_batches(spark, sf_small):
+    root = tempfile.mkdtemp(prefix="hitroll-counts-")
+    step = jobs._count_handler(root)
+    lines = spark.read.parquet(f"{sf_small}/hit_lines.parquet")
+    files = sorted(r.file for r in lines.select("file").distinct().collect())
+    first = lines.filter(F.col("file").isin(files[: len(files) // 3]))
+    step(first, 0)
+    step(first, 1)  # the same files delivered again
+    step(lines, 2)  # everything, overlapping what came before
+    step(lines, 2)  # a replay of batch 2 after a failure
+    got = rows_of(merge.latest_snapshot(spark, f"{root}/gene_counts", jobs.COUNTS_SCHEMA))
+    want = rows_of(rollup.hsa_count(spark, sf_small).select("cds", "hits"))
+    assert got == want
