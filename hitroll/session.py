@@ -58,10 +58,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Where jobs write tables and files: ``hitroll.output.dir``, else under the checkpoint folder."""
+    """Where jobs write tables, files and stream state.
+
+    ``hitroll.output.dir`` if set, else a folder under the configured
+    ``spark.checkpoint.dir``. The configured base is used rather than the
+    context's own checkpoint folder (which adds a fresh random subfolder per
+    application), so a restarted application finds its stream checkpoints.
+    """
     configured = spark.conf.get(OUTPUT_CONF, None)
     if configured:
         return configured.rstrip("/")
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if base:
+        return base.rstrip("/") + "/hitroll-output"
     return checkpoint_root(spark).rstrip("/") + "/hitroll-output"
 
 
