@@ -13,7 +13,13 @@ from hitroll.sources.catalog import DEFAULT_DATABASE, TABLE_ORDER, ensure_databa
 
 
 def database_location(spark: SparkSession, database: str = DEFAULT_DATABASE) -> str:
-    return f"{output_root(spark)}/warehouse/{database}.db"
+    """Folder of the analysis namespace for this application.
+
+    Each application gets its own folder, so a rebuild only ever drops and
+    replaces tables this application made, and a new application never collides
+    with table folders left by an earlier one.
+    """
+    return f"{output_root(spark)}/warehouse/{spark.sparkContext.applicationId}/{database}.db"
 
 
 def _save(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:

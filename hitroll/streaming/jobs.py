@@ -25,10 +25,15 @@ HOURLY_SCHEMA = "window_start timestamp, cds string, lines bigint"
 HOUR_MICROS = 3_600_000_000
 
 
+# Layout version of the stream stores and checkpoints; a change of layout gets a
+# new number so state written by an older layout is never resumed.
+STATE_LAYOUT = "v1"
+
+
 def _root(spark: SparkSession, job: str, data_dir: str) -> str:
     """Stable folder for one job over one source, so a rerun resumes from its checkpoint."""
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{output_root(spark)}/streams/{job}/{tag}"
+    return f"{output_root(spark)}/streams/{STATE_LAYOUT}/{job}/{tag}"
 
 
 def _run(spark: SparkSession, data_dir: str, root: str, handle, max_files: int | None = None) -> None:
