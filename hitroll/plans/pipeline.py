@@ -9,12 +9,11 @@ from pyspark.sql.window import Window
 from hitroll.operators.align import similarity_join
 from hitroll.operators.stats import correlation_matrix
 from hitroll.operators.tables import ko_pathway_pairs
-from hitroll.operators.topk import global_rank
 from hitroll.plans import reports as R
 from hitroll.plans.audits import gene_sequences, read_sequences
 from hitroll.plans.database import build_tables, database_location
 from hitroll.plans.parse import parse_alignment_output
-from hitroll.session import new_run_dir
+from hitroll.session import cut_lineage, new_run_dir
 from hitroll.sources.catalog import reset_database, save_table
 from hitroll.sources.tables import hit_lines
 
@@ -102,23 +101,36 @@ def _bits_text(b: F.Column) -> F.Column:
     return F.when(b >= 100, F.round(b).cast("bigint").cast("string")).otherwise(F.format_string("%.1f", b))
 
 
-def alignment_lines(alignments: DataFrame, file_name: str = "similarity_join.tab") -> DataFrame:
-    """Alignments as aligner tabular text lines (file, line_no, aligned_at, line), gene by gene."""
-    ranked = global_rank(alignments, [F.asc("cds"), F.asc("subject"), F.asc("q_start"), F.asc("s_start"), F.asc("s_end")], "line_no")
+def alignment_lines(alignments: DataFrame, prefix: str = "similarity_join") -> DataFrame:
+    """Alignments as aligner tabular text lines (file, line_no, aligned_at, line).
+
+    Like a distributed aligner, every task writes its own chunk: file is
+    ``prefix/chunk_NNNNN.tab`` for the task's partition and line_no counts lines
+    within it. Numbers come from the monotonically increasing id (partition id in
+    the upper 31 bits, record number in the lower 33) after a checkpoint, so they
+    are stable and need no global sort.
+    """
+    tagged = cut_lineage(alignments.withColumn("_mid", F.monotonically_increasing_id()))
+    part = F.shiftright(F.col("_mid"), 33)
     line = F.concat_ws(
         "\t", "cds", "subject", F.format_string("%.2f", "identity"), "length", "mismatches", "gap_opens",
         "q_start", "q_end", "s_start", "s_end", _evalue_text(F.col("evalue")), _bits_text(F.col("bit_score")),
     )
-    return ranked.select(F.lit(file_name).alias("file"), "line_no", F.lit(None).cast("timestamp").alias("aligned_at"), line.alias("line"))
+    return tagged.select(
+        F.format_string(f"{prefix}/chunk_%05d.tab", part.cast("int")).alias("file"),
+        (F.col("_mid") - F.shiftleft(part, 33) + 1).cast("bigint").alias("line_no"),
+        F.lit(None).cast("timestamp").alias("aligned_at"),
+        line.alias("line"),
+    )
 
 
 def align_reads_to_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole run from sequences: align reads to genes, write the aligner text, then as from text."""
     out_dir = out_dir or new_run_dir(spark, "run_sequences")
     aln = similarity_join(gene_sequences(spark, data_dir), read_sequences(spark, data_dir))
-    lines = alignment_lines(aln)
-    lines.orderBy("line_no").select("line").write.mode("overwrite").text(f"{out_dir}/alignments.tab")
-    stored = spark.read.parquet(_store(lines, f"{out_dir}/alignment_lines"))
+    stored = spark.read.parquet(_store(alignment_lines(aln), f"{out_dir}/alignment_lines"))
+    # One text chunk per stored partition, lines in order within each chunk.
+    stored.sortWithinPartitions("file", "line_no").select("line").write.mode("overwrite").text(f"{out_dir}/alignments.tab")
     return reports_from_lines(spark, stored, data_dir, out_dir)
 
 

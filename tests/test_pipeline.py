@@ -59,3 +59,16 @@ def test_sequence_run_counts_alignments_per_gene(spark, sf_small, tmp_path):
     assert got == want
     text = sum(1 for f in glob.glob(out + "/alignments.tab/part-*") for _ in open(f))
     assert text == aln.count()
+
+
+def test_alignment_lines_are_unique_and_ordered_per_chunk(spark, sf_small):
+    aln = similarity_join(gene_sequences(spark, sf_small), read_sequences(spark, sf_small)).repartition(5)
+    lines = pipeline.alignment_lines(aln)
+    rows = lines.collect()
+    assert len(rows) == aln.count()
+    keys = [(r.file, r.line_no) for r in rows]
+    assert len(set(keys)) == len(keys)
+    by_file = {}
+    for f, n in keys:
+        by_file.setdefault(f, []).append(n)
+    assert all(sorted(v) == list(range(1, len(v) + 1)) for v in by_file.values())
