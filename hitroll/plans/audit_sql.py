@@ -108,7 +108,7 @@ SELECT subject, count(DISTINCT cds) AS n_genes, count(*) AS n_lines FROM result_
 GROUP BY subject HAVING count(DISTINCT cds) >= 2"""
 
 GENE_SCORE_SUMMARY_SQL = BASE + """
-SELECT cds, count(*) AS hits, min(identity) AS min_identity, CAST(avg(CAST(identity AS DECIMAL(7,2))) AS DOUBLE) AS avg_identity,
+SELECT cds, count(*) AS hits, min(identity) AS min_identity, CAST(sum(CAST(identity AS DECIMAL(7,2))) AS DOUBLE) / count(identity) AS avg_identity,
        max(score) AS max_score, min(TRY_CAST(evalue AS DOUBLE)) FILTER (WHERE NOT isnan(TRY_CAST(evalue AS DOUBLE))) AS best_evalue
 FROM result_blast GROUP BY cds"""
 

@@ -294,9 +294,11 @@ def gene_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup.result_blast(spark, data_dir).groupBy("cds").agg(
         F.count("*").alias("hits"),
         F.min("identity").alias("min_identity"),
-        # Identities carry two decimals; a decimal mean is exact whatever the
-        # order rows are summed in, unlike a floating-point sum.
-        F.avg(F.col("identity").cast("decimal(7,2)")).cast("double").alias("avg_identity"),
+        # Identities carry two decimals: their decimal sum is exact whatever the
+        # order rows are added in, and one division gives a correctly rounded mean.
+        F.try_divide(
+            F.sum(F.col("identity").cast("decimal(7,2)")).cast("double"), F.count("identity").cast("double")
+        ).alias("avg_identity"),
         F.max("score").alias("max_score"),
         F.min(ev).alias("best_evalue"),
     )
