@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitroll.llm import packing, token_store
+from hitroll.llm import decontamination, language, packing, simhash, token_store, web_archive
 from hitroll.session import new_run_dir
 from hitroll.sources.tables import read_table
 
@@ -34,3 +34,35 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset",
     )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages with each payload stored once, and report the records read back from the archive."""
+    path = new_run_dir(spark, "web-archive")
+    web_archive.write_archive(read_table(spark, data_dir, "pages"), path)
+    records = web_archive.read_records(spark, path)
+    return records.select(
+        F.col("key").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the smallest document id of its near-duplicate group."""
+    found = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", simhash.hex_digits(F.col("fingerprint")).alias("fingerprint"), "component_id")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language from its text, holding a third of the documents out of training."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = language.train(docs.filter(~held_out))
+    return language.identify(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous"
+    )
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the documents that contain an item of the benchmark, with the item and how much of it they cover."""
+    return decontamination.find_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
