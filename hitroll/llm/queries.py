@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitroll.llm import decontamination, language, packing, simhash, token_store, web_archive
+from hitroll.llm import decontamination, language, packing, page_text, personal_data, simhash, token_store, web_archive
 from hitroll.session import new_run_dir
 from hitroll.sources.tables import read_table
 
@@ -66,3 +66,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the documents that contain an item of the benchmark, with the item and how much of it they cover."""
     return decontamination.find_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def personal_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and locate the personal data in every document."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    count = lambda kind: F.size(F.filter("fixed", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *map(count, personal_data.KINDS),
+        F.sha2(personal_data.listed("fixed"), 256).alias("base_sha256"), personal_data.listed("spans").alias("spans"),
+    )
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page and its length in characters."""
+    pages = page_text.extract_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
