@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitroll.llm import decontamination, language, packing, page_text, personal_data, simhash, token_store, web_archive
+from hitroll.llm import (
+    decontamination, language, packing, page_text, personal_data, simhash, suffix_tree, token_store, web_archive,
+)
 from hitroll.session import new_run_dir
 from hitroll.sources.tables import read_table
 
@@ -82,3 +84,11 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page and its length in characters."""
     pages = page_text.extract_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by a suffix tree and by word frequencies learned from nine tenths of the documents."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
+    scored = suffix_tree.score_texts(docs, docs.filter(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
