@@ -16,10 +16,12 @@ from __future__ import annotations
 import heapq
 import re
 from collections.abc import Iterator
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -146,39 +148,68 @@ def find_items(
     texts hold nothing. An item of fewer than ``min_match`` words is never found, as
     so short a run means little. Repeated documents and items each get their rows.
     """
-    items = benchmark.select(F.col(item_key).alias("item"), F.col(item_text).alias("text")).dropna(subset=["text"])
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    parts = size // PART_CHARACTERS + 1
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     types = docs.schema[key].dataType.simpleString(), benchmark.schema[item_key].dataType.simpleString()
     schema = f"key {types[0]}, item {types[1]}, covered double, tiles array<struct<item_start:int,doc_start:int,words:int>>"
-    spark = docs.sparkSession
-
-    def search(part: int) -> DataFrame:
-        own = items.filter(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()
-        known = spark.sparkContext.broadcast(_Items([tuple(r) for r in own], min_match))
-        tile = pa.struct([("item_start", pa.int32()), ("doc_start", pa.int32()), ("words", pa.int32())])
+    tile = pa.struct([("item_start", pa.int32()), ("doc_start", pa.int32()), ("words", pa.int32())])
 
+    def search(part: Broadcast) -> DataFrame:
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                texts = batch.column(1).to_pylist()
-                for a, b in blocks_of(texts, BLOCK_CHARACTERS):
-                    found = list(_found(texts[a:b], known.value, min_match, coverage))
-                    if found:
-                        where, item, covered, marked = zip(*found)
-                        yield pa.RecordBatch.from_arrays(
-                            [
-                                batch.column(0).take(pa.array([a + i for i in where])),
-                                pa.array([known.value.keys[i] for i in item]),
-                                pa.array(covered, pa.float64()),
-                                pa.array([[dict(zip(("item_start", "doc_start", "words"), t)) for t in m] for m in marked], pa.list_(tile)),
-                            ],
-                            names=["key", "item", "covered", "tiles"],
-                        )
+                found = list(_in_batch(batch.column(1), part.value, min_match, coverage))
+                if found:
+                    where, item, covered, marked = zip(*found)
+                    runs = [[dict(zip(("item_start", "doc_start", "words"), t)) for t in m] for m in marked]
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            batch.column(0).take(pa.array(where)), pa.array([part.value.keys[i] for i in item]),
+                            pa.array(covered, pa.float64()), pa.array(runs, pa.list_(tile)),
+                        ],
+                        names=["key", "item", "covered", "tiles"],
+                    )
 
         return rows.mapInArrow(scan, schema)
 
-    found = search(0)
-    for part in range(1, parts):
-        found = found.unionByName(search(part))
+    found = reduce(DataFrame.unionByName, map(search, _parts(benchmark, item_key, item_text, min_match)))
     return found.select(F.col("key").alias(key), F.col("item").alias(item_key), "covered", "tiles")
+
+
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    text: str = "text",
+    item_key: str = "item_id",
+    item_text: str = "text",
+    min_match: int = MIN_MATCH,
+    coverage: float = COVERAGE,
+) -> DataFrame:
+    """``docs`` without the rows in which ``find_items`` finds an item. Rows stay where they are read."""
+    at = docs.columns.index(text)
+
+    def clean(left: DataFrame, part: Broadcast) -> DataFrame:
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                kept = np.ones(len(batch), bool)
+                kept[[where for where, *_ in _in_batch(batch.column(at), part.value, min_match, coverage)]] = False
+                yield batch.filter(pa.array(kept))
+
+        return left.mapInArrow(keep, docs.schema)
+
+    return reduce(clean, _parts(benchmark, item_key, item_text, min_match), docs)
+
+
+def _in_batch(texts: pa.Array, known: _Items, min_match: int, coverage: float) -> Iterator[tuple]:
+    listed = texts.to_pylist()
+    for a, b in blocks_of(listed, BLOCK_CHARACTERS):
+        for where, *rest in _found(listed[a:b], known, min_match, coverage):
+            yield a + where, *rest
+
+
+def _parts(benchmark: DataFrame, item_key: str, item_text: str, min_match: int) -> Iterator[Broadcast]:
+    """The benchmark in parts of about ``PART_CHARACTERS``, one at least, each sent to all executors."""
+    items = benchmark.select(F.col(item_key).alias("item"), F.col(item_text).alias("text")).dropna(subset=["text"])
+    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    parts = size // PART_CHARACTERS + 1
+    for part in range(parts):
+        own = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).collect()
+        yield benchmark.sparkSession.sparkContext.broadcast(_Items([tuple(r) for r in own], min_match))

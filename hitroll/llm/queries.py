@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitroll.llm import (
-    decontamination, language, packing, page_text, personal_data, simhash, suffix_tree, token_store, web_archive,
+    decontamination, language, nearest, packing, page_text, personal_data, simhash, suffix_tree, token_store, web_archive,
 )
 from hitroll.session import new_run_dir
 from hitroll.sources.tables import read_table
@@ -92,3 +92,9 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
     scored = suffix_tree.score_texts(docs, docs.filter(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors, by cosine, of every fiftieth vector."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return nearest.search(nearest.build_index(vectors), vectors.filter(F.col("vec_id") % 50 == 0))
