@@ -25,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitroll.llm.shared import blocks_of
+from hitroll.llm.shared import arrow_types, blocks_of
 
 MIN_MATCH = 5
 COVERAGE = 0.8
@@ -151,6 +151,7 @@ def find_items(
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     types = docs.schema[key].dataType.simpleString(), benchmark.schema[item_key].dataType.simpleString()
     schema = f"key {types[0]}, item {types[1]}, covered double, tiles array<struct<item_start:int,doc_start:int,words:int>>"
+    item_type = arrow_types(benchmark.select(item_key).schema)[0]
     tile = pa.struct([("item_start", pa.int32()), ("doc_start", pa.int32()), ("words", pa.int32())])
 
     def search(part: Broadcast) -> DataFrame:
@@ -162,7 +163,7 @@ def find_items(
                     runs = [[dict(zip(("item_start", "doc_start", "words"), t)) for t in m] for m in marked]
                     yield pa.RecordBatch.from_arrays(
                         [
-                            batch.column(0).take(pa.array(where)), pa.array([part.value.keys[i] for i in item]),
+                            batch.column(0).take(pa.array(where)), pa.array([part.value.keys[i] for i in item], item_type),
                             pa.array(covered, pa.float64()), pa.array(runs, pa.list_(tile)),
                         ],
                         names=["key", "item", "covered", "tiles"],

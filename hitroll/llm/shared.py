@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from hitroll.session import new_run_dir
 
@@ -28,3 +31,8 @@ def blocks_of(texts: list[str | None], characters: int):
         held += size + 1
     if first < len(texts):
         yield first, len(texts)
+
+
+def arrow_types(schema: T.StructType) -> list[pa.DataType]:
+    """The Arrow types that Spark expects for the fields of ``schema``."""
+    return to_arrow_schema(schema).types

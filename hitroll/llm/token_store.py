@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from hitroll.llm import perfect_hash
 from hitroll.llm.encoder import definition, encoder
-from hitroll.llm.shared import blocks_of
+from hitroll.llm.shared import arrow_types, blocks_of
 
 #: Characters encoded, and written as one block, at a time.
 BLOCK_CHARACTERS = 1_000_000
@@ -72,23 +72,17 @@ def write_store(
                     [[len(c) // 4 + 1 for c in coded]], [kind.itemsize], [ids.tobytes()],
                 )
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(columns, arrow_types)], names=schema.names
+                    [pa.array(c, t) for c, t in zip(columns, types)], names=schema.names
                 )
                 documents, ids_before = documents + b - a, ids_before + len(ids)
 
-    arrow_types = _arrow_types(schema)
+    types = arrow_types(schema)
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     ordered = rows.repartitionByRange("key").sortWithinPartitions("key", "text")
     ordered.mapInArrow(blocks, schema).write.parquet(f"{path}/shards")
     _index(spark, path).write.parquet(f"{path}/index")
 
 
-def _arrow_types(schema: T.StructType) -> list[pa.DataType]:
-    from pyspark.sql.pandas.types import to_arrow_schema
-
-    return [f.type for f in to_arrow_schema(schema)]
-
-
 def _bucket(buckets: int):
     return F.pmod("hash", F.lit(buckets)).cast("int").alias("bucket")
 
@@ -163,7 +157,7 @@ def locate(spark: SparkSession, path: str, keys: DataFrame) -> DataFrame:
         T.StructType([T.StructField("key", key_type)])
         .add("shard", "integer").add("first", "long").add("documents", "long")
     )
-    out_schema = pa.schema(list(zip(schema.names, _arrow_types(schema))))
+    out_schema = pa.schema(list(zip(schema.names, arrow_types(schema))))
     found = asked.groupBy("bucket").cogroup(index.groupBy("bucket")).applyInArrow(look_up, schema)
     return found.select(
         "key", "shard", F.explode(F.expr("sequence(first, first + documents - 1)")).alias("document")
