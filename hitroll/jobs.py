@@ -64,6 +64,10 @@ JOBS: dict[str, Job] = {
     "run_gene_counts": audits.run_gene_counts,
     "gene_strand_balance": audits.gene_strand_balance,
     "gene_coverage_breadth": audits.gene_coverage_breadth,
+    "gene_coverage_depth": audits.gene_coverage_depth,
+    "gene_abundance_tpm": audits.gene_abundance_tpm,
+    "best_hit_ko_profile": audits.best_hit_ko_profile,
+    "saved_table_reports": pipeline.saved_table_reports,
     "distinct_reads_per_gene": audits.distinct_reads_per_gene,
     "multi_mapping_reads": audits.multi_mapping_reads,
     "gene_score_summary": audits.gene_score_summary,

@@ -1,52 +1,70 @@
 """Expectation-maximisation sharing of multi-mapping reads among genes.
 
 A read hit by several genes is split among them in proportion to the genes'
-current abundance estimates; abundances are then re-estimated from the split
-counts, until the largest change falls below a tolerance. Each round is two
-aggregations over the (read, gene) pairs plus a catalog-sized abundance table, and
-the abundance table is checkpointed per round.
+current hits, and the genes' hits are then summed up again, until they are stable.
+Only genes that share reads influence each other, so each group of genes connected
+by reads is solved on its own and its result doesn't depend on other data. Within a
+group all reads of the same set of genes are one row: what is solved grows with the
+gene catalog, not with the reads.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hitroll.operators.graph import connected_components
 from hitroll.session import cut_lineage
 
-MAX_ROUNDS = 100
-TOLERANCE = 1e-6  # largest change in any gene's share of all hits
+MAX_ROUNDS = 1_000_000
+#: Largest change of a gene's hits in a round, as a part of its group's hits, that counts as stable.
+TOLERANCE = 1e-9
 
 
-def em_shares(hits: DataFrame, max_rounds: int = MAX_ROUNDS, tol: float = TOLERANCE) -> DataFrame:
+def solve(sets: list[list[str]], mass: np.ndarray, max_rounds: int = MAX_ROUNDS, tol: float = TOLERANCE) -> tuple[list[str], np.ndarray, int]:
+    """Genes, their hits and the rounds taken, for gene sets with ``mass`` hits to share in each."""
+    genes = sorted({g for s in sets for g in s})
+    gene = np.searchsorted(genes, [g for s in sets for g in s])
+    of = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    hits = np.bincount(gene, mass[of], len(genes))
+    for rounds in range(1, max_rounds + 1):
+        share = hits[gene]
+        new = np.bincount(gene, mass[of] * share / np.bincount(of, share, len(sets))[of], len(genes))
+        change = np.abs(new - hits).max()
+        hits = new
+        if change <= tol * mass.sum():
+            return genes, hits, rounds
+    raise RuntimeError(f"hits of {len(genes)} genes still change after {max_rounds} rounds")
+
+
+def em_shares(hits: DataFrame) -> DataFrame:
     """(cds, hit_lines, unique_lines, em_hits, rounds) from rows of (cds, subject).
 
     Each read's mass is its number of hit lines; em_hits sums to the total line count.
+    A gene that shares no read keeps its hits and takes no round.
     """
-    pairs = cut_lineage(hits.groupBy("subject", "cds").agg(F.count("*").alias("n")))
-    reads = pairs.groupBy("subject").agg(F.sum("n").alias("mass"), F.count("*").alias("genes"))
-    pr = cut_lineage(pairs.join(reads, "subject"))
-    total = pr.agg(F.sum("n")).first()[0] or 0
-    base = pr.groupBy("cds").agg(
-        F.sum("n").alias("hit_lines"), F.sum(F.when(F.col("genes") == 1, F.col("n")).otherwise(0)).alias("unique_lines")
+    pairs = hits.groupBy("subject", "cds").agg(F.count("*").alias("n"))
+    reads = pairs.groupBy("subject").agg(F.sort_array(F.collect_list(F.struct("cds", "n"))).alias("g"))
+    sets = reads.groupBy(F.col("g.cds").alias("genes")).agg(
+        F.sum(F.aggregate("g.n", F.lit(0).cast("bigint"), lambda a, n: a + n)).alias("mass"),
     )
-    if total == 0:
-        return base.select("cds", "hit_lines", "unique_lines", F.col("hit_lines").cast("double").alias("em_hits"), F.lit(0).alias("rounds"))
-    theta = cut_lineage(base.select("cds", (F.col("hit_lines") / F.lit(float(total))).alias("theta")))
-    rounds = 0
-    for rounds in range(1, max_rounds + 1):
-        w = pr.join(theta, "cds")
-        norm = w.groupBy("subject").agg(F.sum("theta").alias("z"))
-        share = w.join(norm, "subject").select("cds", (F.col("mass") * F.col("theta") / F.col("z")).alias("x"))
-        new = cut_lineage(
-            share.groupBy("cds").agg((F.sum("x") / F.lit(float(total))).alias("theta")).join(
-                theta.withColumnRenamed("theta", "old"), "cds"
-            )
-        )
-        delta = new.agg(F.max(F.abs(F.col("theta") - F.col("old")))).first()[0] or 0.0
-        theta = new.select("cds", "theta")
-        if delta < tol:
-            break
-    return base.join(theta, "cds").select(
-        "cds", "hit_lines", "unique_lines", (F.col("theta") * F.lit(float(total))).alias("em_hits"), F.lit(rounds).alias("rounds")
+    lines = hits.groupBy("cds").agg(F.count("*").alias("hit_lines"))
+    sets = cut_lineage(sets)
+    own = sets.filter(F.size("genes") == 1).select(F.col("genes")[0].alias("cds"), F.col("mass").alias("unique_lines"))
+    shared = sets.filter(F.size("genes") > 1)
+    first = F.col("genes")[0]
+    edges = shared.select(F.explode("genes").alias("src"), first.alias("dst")).filter("src != dst").distinct()
+    groups = connected_components(edges.select(F.explode(F.array("src", "dst")).alias("id")), edges)
+    placed = sets.join(groups, first == F.col("id")).select("component", "genes", "mass")
+
+    def share(pdf: pd.DataFrame) -> pd.DataFrame:
+        genes, em, rounds = solve([list(s) for s in pdf["genes"]], pdf["mass"].to_numpy(float))
+        return pd.DataFrame({"cds": genes, "em_hits": em, "rounds": rounds})
+
+    solved = placed.groupBy("component").applyInPandas(share, "cds string, em_hits double, rounds int")
+    return lines.join(own, "cds", "left").join(solved, "cds", "left").select(
+        "cds", "hit_lines", F.coalesce("unique_lines", F.lit(0)).alias("unique_lines"),
+        F.coalesce("em_hits", F.col("hit_lines").cast("double")).alias("em_hits"), F.coalesce("rounds", F.lit(0)).alias("rounds"),
     )

@@ -1,7 +1,7 @@
 """Gapped similarity join: local alignment with insertions and deletions.
 
-Seeds are those of the ungapped join (broadcast catalog when it is small enough,
-shuffled seed join otherwise). Candidate diagonals of one (gene, read,
+Seeds are those of the ungapped join: diagonals on which gene and read share an
+identical word of its word length. Diagonals of one (gene, read,
 strand) that lie within ``BAND`` of each other are merged into one band (a window
 over the diagonals of that pair only, so the group is bounded by the two sequence
 lengths, never by the data size). For every band the read is aligned locally
@@ -23,7 +23,7 @@ import sys
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -34,9 +34,11 @@ from hitroll.operators.align import (
     bit_score,
     candidates,
     catalog_fits_broadcast,
-    local_seeds,
+    joined_overlaps,
+    local_candidates,
     read_strands,
     total_bases,
+    worded_diagonals,
 )
 
 BAND = 16
@@ -117,14 +119,16 @@ def _align_partition(batches):
         yield pd.DataFrame(out, columns=cols)
 
 
-def bands(cands: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Merge diagonals of one (cds, read, strand) that lie within BAND of each other.
+def band_width() -> Column:
+    """Diagonals that an alignment of a read can stray: as many gaps as the identity cut-off allows, ``BAND`` at least."""
+    return F.greatest(F.lit(BAND), F.ceil(F.col("rlen") * (1 - MIN_IDENTITY / 100)).cast("int"))
 
-    ``carry`` names columns constant per read (such as its sequence) to keep.
-    """
-    keys = ["cds", "read", "strand", *carry]
+
+def bands(diagonals: DataFrame) -> DataFrame:
+    """Merge diagonals of one (cds, read, strand) that lie within a band's width of each other."""
+    keys = ["cds", "read", "strand", "rlen"]
     w = Window.partitionBy(*keys).orderBy("diag")
-    starts = cands.withColumn("new", F.coalesce((F.col("diag") - F.lag("diag").over(w)) > BAND, F.lit(True)))
+    starts = diagonals.withColumn("new", F.coalesce((F.col("diag") - F.lag("diag").over(w)) > band_width(), F.lit(True)))
     ids = starts.withColumn("band", F.sum(F.col("new").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return ids.groupBy(*keys, "band").agg(F.min("diag").alias("lo"), F.max("diag").alias("hi"))
 
@@ -142,17 +146,11 @@ def gapped_alignments(genes: DataFrame, reads: DataFrame, broadcast_catalog: boo
     g = genes.select(F.col("id").alias("cds"), F.col("seq").alias("gseq"), F.col("length").alias("glen"))
     if broadcast_catalog is None:
         broadcast_catalog = catalog_fits_broadcast(genes)
-    if broadcast_catalog:
-        # Diagonals are found and de-duplicated where the reads are; the read
-        # sequence rides along, so the read table is never joined again.
-        diags = local_seeds(genes, strands).distinct()
-        j = bands(diags, ("rseq", "rlen")).join(F.broadcast(g), "cds")
-    else:
-        b = bands(candidates(genes, strands))
-        r = strands.select("read", "strand", F.col("seq").alias("rseq"), F.col("length").alias("rlen"))
-        j = b.join(r, ["read", "strand"]).join(g, "cds")
-    g_off = F.greatest(F.lit(0), F.col("lo") - BAND)
-    g_end = F.least(F.col("glen"), F.col("hi") + F.col("rlen") + BAND)
+    overlaps = local_candidates(genes, strands) if broadcast_catalog else joined_overlaps(candidates(genes, strands), genes, strands)
+    r = strands.select("read", "strand", F.col("seq").alias("rseq"))
+    j = bands(worded_diagonals(overlaps)).join(r, ["read", "strand"]).join(g, "cds")
+    g_off = F.greatest(F.lit(0), F.col("lo") - band_width())
+    g_end = F.least(F.col("glen"), F.col("hi") + F.col("rlen") + band_width())
     work = j.select(
         "cds", "read", "strand", "rlen", "glen", g_off.alias("g_off"),
         F.substring("gseq", g_off + 1, g_end - g_off).alias("gwin"), "rseq",

@@ -64,6 +64,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         adj, size = nxt, nxt_size
         if same:
             break
+    else:
+        raise RuntimeError(f"components still change after {max_rounds} rounds")
     root = adj.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("component"))
     return (
         nodes.select("id")

@@ -96,10 +96,31 @@ iv AS (SELECT c.t[1] AS cds, g.len,
        WHERE regexp_matches(c.t[7], '^\\+?[0-9]+$') AND regexp_matches(c.t[8], '^\\+?[0-9]+$')
          AND CAST(c.t[7] AS BIGINT) > 0 AND CAST(c.t[8] AS BIGINT) > 0),
 pos AS (SELECT DISTINCT cds, unnest(range(s, e + 1)) AS p FROM iv WHERE s <= e),
-present AS (SELECT DISTINCT cds, len FROM iv WHERE s <= e)
-SELECT present.cds, CAST(present.len AS INTEGER) AS length, count(p) AS covered, count(p) / present.len AS fraction
+present AS (SELECT DISTINCT cds, len FROM iv)
+SELECT present.cds, CAST(present.len AS INTEGER) AS length, count(p) AS covered, count(p) / nullif(present.len, 0) AS fraction
 FROM present LEFT JOIN pos ON present.cds = pos.cds GROUP BY present.cds, present.len"""
 
+GENE_COVERAGE_DEPTH_SQL = GENE_COVERAGE_BREADTH_SQL[: GENE_COVERAGE_BREADTH_SQL.index("pos AS")] + """
+bases AS (SELECT cds, p, count(*) AS depth FROM (SELECT cds, unnest(range(s, e + 1)) AS p FROM iv WHERE s <= e) GROUP BY cds, p),
+present AS (SELECT DISTINCT cds, len FROM iv)
+SELECT present.cds, CAST(present.len AS INTEGER) AS length, coalesce(CAST(sum(depth) AS BIGINT), 0) / nullif(present.len, 0) AS mean_depth,
+       coalesce(max(depth), 0) AS max_depth
+FROM present LEFT JOIN bases ON present.cds = bases.cds GROUP BY present.cds, present.len"""
+
+GENE_ABUNDANCE_TPM_SQL = BASE + f""",
+g AS (SELECT cds, length({_CLEAN}) AS len FROM cds_seqs),
+n AS (SELECT t[1] AS cds, count(*) AS hits FROM complete GROUP BY t[1]),
+r AS (SELECT g.cds, g.len, coalesce(n.hits, 0) AS hits, coalesce(n.hits, 0) / nullif(g.len, 0) AS rate FROM g LEFT JOIN n ON g.cds = n.cds)
+SELECT cds, CAST(len AS INTEGER) AS length, hits, 1e6 * rate / nullif((SELECT sum(rate) FROM r), 0) AS tpm FROM r"""
+
+BEST_HIT_KO_PROFILE_SQL = BASE + """,
+gk AS (SELECT DISTINCT left(cds, 15) AS cds, left(regexp_replace(ko, '\\r$', ''), 11) AS ko FROM gene_ko),
+best AS (SELECT DISTINCT b.subject, b.cds FROM result_blast b JOIN (SELECT subject, max(score) AS score FROM result_blast GROUP BY subject) m
+         ON b.subject = m.subject AND b.score = m.score),
+read_ko AS (SELECT DISTINCT best.subject, k.ko FROM best JOIN gk k ON best.cds = k.cds),
+n AS (SELECT subject, count(*) AS kos FROM read_ko GROUP BY subject)
+SELECT ko, count(*) AS reads, count(*) FILTER (WHERE kos = 1) AS sole_reads FROM read_ko JOIN n ON read_ko.subject = n.subject GROUP BY ko"""
+
 DISTINCT_READS_PER_GENE_SQL = BASE + """
 SELECT cds, count(*) AS hit_lines, count(DISTINCT subject) AS distinct_reads FROM result_blast GROUP BY cds"""
 

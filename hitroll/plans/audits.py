@@ -29,7 +29,7 @@ from hitroll.operators import tables as ops
 from hitroll.operators.stats import linear_fit
 from hitroll.operators.topk import top_n_per_group
 from hitroll.plans import rollup
-from hitroll.plans.database import _save
+from hitroll.plans.database import save_result
 from hitroll.sources.fasta import read_gene_fasta, read_read_fasta
 from hitroll.sources.hit_lines import LINE_KEY, complete_tokens, distinct_lines, with_tokens
 from hitroll.sources.tables import hit_lines, read_table
@@ -119,7 +119,7 @@ def bad_lines(lines: DataFrame) -> DataFrame:
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside unloadable lines in the side table quarantine_lines."""
-    return _save(spark, bad_lines(hit_lines(spark, data_dir)), "quarantine_lines")
+    return save_result(spark, bad_lines(hit_lines(spark, data_dir)), "quarantine_lines")
 
 
 def short_line_discrepancy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,47 +224,74 @@ def gene_strand_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.withColumn("minus_share", F.when(total > 0, F.col("minus") / total))
 
 
-def gene_coverage_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per catalog gene with hits: bases covered by at least one alignment.
+def _gene_depths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(cds, length, pos, next_pos, depth): stretches of equal read depth of every catalog gene with hits.
 
-    Interval union without sorting the lines of a gene: each alignment adds +1 at
-    its start and -1 after its end; deltas are summed per (gene, position), which
-    partial aggregation bounds by the gene's length whatever the hit count. A
-    running sum over the distinct boundary positions of each gene then measures
-    the covered stretches.
+    Each alignment adds +1 at its start and -1 after its end. The changes are summed
+    per (gene, position), which partial aggregation bounds by the gene's length
+    whatever the hit count, and a running sum over a gene's positions gives the
+    depth. A gene whose alignments all lie outside it has one row without a stretch.
     """
     pos_re = r"^\+?[0-9]+$"
-    q7, q8 = token("toks", 7), token("toks", 8)
     rows = _complete_lines(
-        spark, data_dir, token("toks", 1).alias("cds"), q7.alias("a"), q8.alias("b")
+        spark, data_dir, token("toks", 1).alias("cds"), token("toks", 7).alias("a"), token("toks", 8).alias("b")
     ).filter(F.col("a").rlike(pos_re) & F.col("b").rlike(pos_re))
-    rows = rows.select(
-        "cds", F.col("a").try_cast("bigint").alias("a"), F.col("b").try_cast("bigint").alias("b")
-    ).filter((F.col("a") > 0) & (F.col("b") > 0))
-    genes = gene_sequences(spark, data_dir).select(F.col("id").alias("cds"), "length")
-    iv = rows.join(genes, "cds").select(
-        "cds",
-        "length",
-        F.greatest(F.least("a", "b"), F.lit(1)).alias("s"),
-        F.least(F.greatest("a", "b"), F.col("length").cast("bigint")).alias("e"),
-    ).filter(F.col("s") <= F.col("e"))
-    events = iv.select(
-        "cds", F.explode(F.array(F.struct(F.col("s").alias("pos"), F.lit(1).alias("d")),
-                                 F.struct((F.col("e") + 1).alias("pos"), F.lit(-1).alias("d")))).alias("ev")
-    ).groupBy("cds", F.col("ev.pos").alias("pos")).agg(F.sum("ev.d").alias("d"))
+    # Positions beyond a long lie beyond every gene.
+    number = lambda c: F.coalesce(F.col(c).try_cast("bigint"), F.lit(2**62))
+    rows = rows.select("cds", number("a").alias("a"), number("b").alias("b")).filter("a > 0 and b > 0")
+    changes = rows.select(
+        "cds", F.explode(F.array(F.struct(F.least("a", "b").alias("pos"), F.lit(1).alias("d")),
+                                 F.struct((F.greatest("a", "b") + 1).alias("pos"), F.lit(-1).alias("d")))).alias("c")
+    ).groupBy("cds", F.col("c.pos").alias("pos")).agg(F.sum("c.d").alias("d"))
+    genes = gene_sequences(spark, data_dir).select(F.col("id").alias("cds"), F.col("length").cast("bigint").alias("length"))
+    inside = changes.join(genes, "cds").groupBy("cds", "length", F.least("pos", F.col("length") + 1).alias("pos")).agg(F.sum("d").alias("d"))
     w = Window.partitionBy("cds").orderBy("pos")
-    runs = events.withColumn("depth", F.sum("d").over(w.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
-        "next_pos", F.lead("pos").over(w)
-    )
-    covered = runs.filter((F.col("depth") > 0) & F.col("next_pos").isNotNull()).groupBy("cds").agg(
-        F.sum(F.col("next_pos") - F.col("pos")).alias("covered")
-    )
-    present = iv.select("cds", "length").distinct()
-    return present.join(covered, "cds", "left").select(
-        "cds",
-        F.col("length").cast("int").alias("length"),
-        F.coalesce("covered", F.lit(0)).cast("bigint").alias("covered"),
-        (F.coalesce("covered", F.lit(0)) / F.col("length")).alias("fraction"),
+    return inside.select(
+        "cds", "length", "pos", F.coalesce(F.lead("pos").over(w), F.col("pos")).alias("next_pos"),
+        F.sum("d").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("depth"),
+    )
+
+
+def gene_coverage_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalog gene with hits: bases covered by at least one alignment."""
+    bases = F.when(F.col("depth") > 0, F.col("next_pos") - F.col("pos")).otherwise(0)
+    covered = _gene_depths(spark, data_dir).groupBy("cds", "length").agg(F.sum(bases).alias("covered"))
+    return covered.select(
+        "cds", F.col("length").cast("int"), "covered", F.try_divide("covered", "length").alias("fraction")
+    )
+
+
+def gene_coverage_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalog gene with hits: mean and greatest read depth along its bases."""
+    width = F.col("next_pos") - F.col("pos")
+    depths = _gene_depths(spark, data_dir).groupBy("cds", "length").agg(
+        F.sum(F.col("depth") * width).alias("total"), F.max(F.when(width > 0, F.col("depth")).otherwise(0)).alias("max_depth")
+    )
+    return depths.select(
+        "cds", F.col("length").cast("int"), F.try_divide("total", "length").alias("mean_depth"), F.greatest("max_depth", F.lit(0)).alias("max_depth")
+    )
+
+
+def gene_abundance_tpm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits per gene corrected for gene length, scaled so that all genes sum to a million."""
+    counts = _complete_lines(spark, data_dir, token("toks", 1).alias("cds")).groupBy("cds").agg(F.count("*").alias("hits"))
+    genes = gene_sequences(spark, data_dir).select(F.col("id").alias("cds"), "length").join(counts, "cds", "left")
+    rated = genes.select(
+        "cds", F.col("length").cast("int"), F.coalesce("hits", F.lit(0)).alias("hits")
+    ).withColumn("rate", F.try_divide("hits", "length"))
+    tpm = F.try_divide(F.lit(1e6) * F.col("rate"), rated.agg(F.sum("rate")).scalar())
+    return rated.select("cds", "length", "hits", tpm.alias("tpm"))
+
+
+def best_hit_ko_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per KO: reads whose best-scoring genes belong to it, each read once, and those that belong to no other KO."""
+    scored = rollup.result_blast(spark, data_dir).filter("score is not null").groupBy("subject", "cds").agg(F.max("score").alias("score"))
+    best = scored.groupBy("subject").agg(F.max("score").alias("score"))
+    genes = scored.join(best, ["subject", "score"]).select("subject", "cds")
+    kos = rollup.gene_ko_list(spark, data_dir).select("cds", "ko").distinct()
+    read_kos = genes.join(kos, "cds").groupBy("subject").agg(F.collect_set("ko").alias("kos"))
+    return read_kos.select(F.explode("kos").alias("ko"), (F.size("kos") == 1).cast("bigint").alias("sole")).groupBy("ko").agg(
+        F.count("*").alias("reads"), F.sum("sole").alias("sole_reads")
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,24 +24,25 @@ def database_location(spark: SparkSession, database: str = DEFAULT_DATABASE) ->
     return f"{output_root(spark)}/warehouse/{spark.sparkContext.applicationId}/{database}.db"
 
 
-def _save(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def save_result(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write one table of the namespace, leave the others, and return a scan of it."""
     ensure_database(spark, database_location(spark))
     return save_table(df, name)
 
 
 def load_blast_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed hits of every distinct complete aligner line, written as result_blast."""
-    return _save(spark, rollup.result_blast(spark, data_dir), "result_blast")
+    return save_result(spark, rollup.result_blast(spark, data_dir), "result_blast")
 
 
 def gene_hit_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits per gene with one description, written as hsa_count."""
-    return _save(spark, rollup.hsa_count(spark, data_dir), "hsa_count")
+    return save_result(spark, rollup.hsa_count(spark, data_dir), "hsa_count")
 
 
 def load_gene_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every gene description row, cut to the table widths, written as hsa_description."""
-    return _save(spark, rollup.hsa_description(spark, data_dir), "hsa_description")
+    return save_result(spark, rollup.hsa_description(spark, data_dir), "hsa_description")
 
 
 def load_gene_ko_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,22 +52,22 @@ def load_gene_ko_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gene_ko_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """KO assignments of genes with hits, carrying the gene's hits, written as hsa_ko."""
-    return _save(spark, rollup.hsa_ko(spark, data_dir), "hsa_ko")
+    return save_result(spark, rollup.hsa_ko(spark, data_dir), "hsa_ko")
 
 
 def load_ko_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """KO descriptions keyed by KO, first listed row wins, written as ko_description."""
-    return _save(spark, rollup.ko_description(spark, data_dir), "ko_description")
+    return save_result(spark, rollup.ko_description(spark, data_dir), "ko_description")
 
 
 def ko_hit_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct genes and summed hits per KO with its description, written as ko_hits."""
-    return _save(spark, rollup.ko_hits(spark, data_dir), "ko_hits")
+    return save_result(spark, rollup.ko_hits(spark, data_dir), "ko_hits")
 
 
 def load_ko_pathways(spark: SparkSession, data_dir: str) -> DataFrame:
     """KO-to-pathway rows, replacing the KOmap table."""
-    return _save(spark, rollup.komap(spark, data_dir), "KOmap")
+    return save_result(spark, rollup.komap(spark, data_dir), "KOmap")
 
 
 def build_tables(spark: SparkSession, data_dir: str, lines: DataFrame | None = None) -> dict[str, DataFrame]:
@@ -87,9 +90,39 @@ def build_tables(spark: SparkSession, data_dir: str, lines: DataFrame | None = N
     out["ko_description"] = save_table(rollup.ko_description(spark, data_dir), "ko_description")
     out["ko_hits"] = save_table(ops.ko_hit_table(out["hsa_ko"], out["ko_description"]), "ko_hits")
     out["KOmap"] = save_table(rollup.komap(spark, data_dir), "KOmap")
+    if lines is None:
+        for name in TABLE_ORDER:
+            spark.sql(f"ALTER TABLE {DEFAULT_DATABASE}.{name} SET TBLPROPERTIES ('{SOURCE}' = '{_source(data_dir)}')")
     return out
 
 
+#: Table property that names the input a whole set of tables was built from.
+SOURCE = "hitroll.source"
+
+
+def _source(data_dir: str) -> str:
+    return hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()
+
+
+def saved_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The seven tables as an earlier run saved them for this input; they are built if they aren't there.
+
+    No other table of the namespace is touched.
+    """
+
+    def built(name: str) -> bool:
+        full = f"{DEFAULT_DATABASE}.{name}"
+        if not spark.catalog.tableExists(full):
+            return False
+        properties = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {full}").collect()}
+        return properties.get(SOURCE) == _source(data_dir)
+
+    if all(map(built, TABLE_ORDER)):
+        return {name: spark.table(f"{DEFAULT_DATABASE}.{name}") for name in TABLE_ORDER}
+    ensure_database(spark, database_location(spark))
+    return build_tables(spark, data_dir)
+
+
 def row_counts(tables: dict[str, DataFrame], names: list[str]) -> DataFrame:
     """(table_name, row_count) for each named table; an empty table counts 0."""
     parts = [tables[n].agg(F.count("*").cast("bigint").alias("row_count")).select(

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from hitroll.functions.text import to_count
 from hitroll.operators.align import similarity_join
 from hitroll.operators.stats import correlation_matrix
 from hitroll.operators.tables import ko_pathway_pairs
 from hitroll.plans import reports as R
 from hitroll.plans.audits import gene_sequences, read_sequences
-from hitroll.plans.database import build_tables, database_location
+from hitroll.plans.database import build_tables, database_location, saved_tables
 from hitroll.plans.parse import parse_alignment_output
 from hitroll.session import cut_lineage, new_run_dir
 from hitroll.sources.catalog import reset_database, save_table
@@ -71,10 +74,33 @@ def dashboard_rows(rep: dict[str, DataFrame]) -> DataFrame:
 
 
 def dashboard_report_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the seven tables, then return every dashboard table in long form."""
-    reset_database(spark, database_location(spark))
-    tables = build_tables(spark, data_dir)
-    return dashboard_rows(report_tables(tables))
+    """Every dashboard table in long form, from the saved tables of this input."""
+    return dashboard_rows(report_tables(saved_tables(spark, data_dir)))
+
+
+def saved_table_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All dashboard reports, each row under its report's job name, from saved tables alone."""
+    rep = report_tables(saved_tables(spark, data_dir))
+    genes = _ranked(rep["top_genes"], [F.desc("Hits"), F.asc("Gene")]).select("position", F.col("Gene").alias("name"), F.col("Hits").alias("hits"))
+    kos = _ranked(rep["top_kos"], R.ko_order()).select("position", F.col("ko").alias("name"), to_count("total_hits").alias("hits"))
+    pairs = lambda name: _ranked(rep[name], R.pair_order()).select(
+        "position", F.col("ko").alias("name"), to_count("total_hits").alias("hits"), F.col("ko_desc").alias("description"),
+        F.col("path").alias("pathway"), "path_desc",
+    )
+    corr = _ranked(rep["ko_correlation"], [F.asc("col_a"), F.asc("col_b")]).select("position", F.col("col_a").alias("name"), "col_b", "corr")
+    named = {
+        "top_genes": genes,
+        "top_kos": kos,
+        "top_pathways": pairs("top_pathways").drop("name", "description"),
+        "ko_pathways": pairs("ko_pathways"),
+        "keyword_ko_pathways": pairs("keyword_ko_pathways"),
+        "ko_correlation": corr,
+    }
+    parts = [df.withColumn("report", F.lit(name)) for name, df in named.items()]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return rows.select(
+        "report", F.col("position").cast("bigint"), "name", "hits", "description", "pathway", "path_desc", "col_b", "corr"
+    )
 
 
 def reports_from_lines(spark: SparkSession, lines: DataFrame, data_dir: str, out_dir: str) -> DataFrame:

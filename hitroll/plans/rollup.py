@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hitroll.operators import tables as ops
 from hitroll.sources import annotations as ann
-from hitroll.sources.hit_lines import load_blast_hits
+from hitroll.sources.hit_lines import load_blast_hits, load_hit_genes
 from hitroll.sources.tables import hit_lines, read_table
 
 
@@ -35,12 +35,17 @@ def komap(spark: SparkSession, data_dir: str) -> DataFrame:
     return ann.load_ko_pathways(read_table(spark, data_dir, "ko_paths"))
 
 
+def hit_genes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(file, line_no, cds) of every loaded hit: all that counting hits needs."""
+    return load_hit_genes(hit_lines(spark, data_dir))
+
+
 def hsa_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.gene_hit_table(result_blast(spark, data_dir), hsa_description(spark, data_dir))
+    return ops.gene_hit_table(hit_genes(spark, data_dir), hsa_description(spark, data_dir))
 
 
 def hsa_ko(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = ops.gene_hit_counts(result_blast(spark, data_dir))
+    counts = ops.gene_hit_counts(hit_genes(spark, data_dir))
     return ops.gene_ko_table(gene_ko_list(spark, data_dir), counts)
 
 

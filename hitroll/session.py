@@ -13,26 +13,26 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_CONF = "hitroll.output.dir"
+OUTPUT_CONF = "spark.hitroll.output.dir"
 
 
-def build_session(app: str = "hitroll", master: str | None = None, shuffle_partitions: int = 8) -> SparkSession:
-    """A session tuned for these jobs: AQE with skew handling, UTC, no web UI."""
-    builder = SparkSession.builder.appName(app)
+#: Settings of a single-machine session; a cluster keeps those it was submitted with.
+LOCAL_SETTINGS = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
+
+
+def build_session(app: str = "hitroll", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
+    """A session with UTC times and no web page; everything else is as submitted.
+
+    Only a session that is started here on a local ``master`` gets ``LOCAL_SETTINGS``.
+    """
+    builder = SparkSession.builder.appName(app).config("spark.sql.session.timeZone", "UTC")
     if master:
-        builder = builder.master(master)
-    spark = (
-        builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.driver.memory", "8g")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .getOrCreate()
-    )
+        builder = builder.master(master).config("spark.ui.enabled", "false")
+        if master.startswith("local"):
+            builder = builder.config(map=LOCAL_SETTINGS)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
@@ -60,7 +60,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 def output_root(spark: SparkSession) -> str:
     """Where jobs write tables, files and stream state.
 
-    ``hitroll.output.dir`` if set, else a folder under the configured
+    ``spark.hitroll.output.dir`` if set, else a folder under the configured
     ``spark.checkpoint.dir``. The configured base is used rather than the
     context's own checkpoint folder (which adds a fresh random subfolder per
     application), so a restarted application finds its stream checkpoints.

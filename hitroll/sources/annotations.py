@@ -35,13 +35,13 @@ def load_gene_descriptions(gene_desc: DataFrame) -> DataFrame:
     )
 
 
-def load_gene_ko_list(gene_ko: DataFrame) -> DataFrame:
-    """hsa_ko as loaded: (line_no, cds, ko, hits=0); the list has no hit field."""
+def load_gene_ko_list(gene_ko: DataFrame, keep_hits: bool = False) -> DataFrame:
+    """hsa_ko as loaded: (line_no, cds, ko, hits); hits are 0 unless the list has them and they are kept."""
     return gene_ko.select(
         "line_no",
         fit_width("cds", CDS_WIDTH).alias("cds"),
         _text("ko", KO_WIDTH).alias("ko"),
-        F.lit(0).cast("bigint").alias("hits"),
+        (F.col("hits") if keep_hits else F.lit(0)).cast("bigint").alias("hits"),
     )
 
 
@@ -98,8 +98,7 @@ def read_gene_ko_list(spark: SparkSession, path: str) -> DataFrame:
 
     raw = read_tsv(spark, path, ["cds", "ko", "hits"], keep_arity=True)
     hits = F.when(F.col("_arity") < 3, F.lit(0).cast("bigint")).otherwise(F.col("hits").try_cast("bigint"))
-    base = load_gene_ko_list(raw.select("line_no", "cds", "ko"))
-    return base.drop("hits").join(raw.select("line_no", hits.alias("hits")), "line_no")
+    return load_gene_ko_list(raw.withColumn("hits", hits), keep_hits=True)
 
 
 def read_ko_descriptions(spark: SparkSession, path: str) -> DataFrame:

@@ -85,6 +85,11 @@ def load_blast_hits(lines: DataFrame, keep_time: bool = False) -> DataFrame:
     )
 
 
+def load_hit_genes(lines: DataFrame) -> DataFrame:
+    """(file, line_no, cds) of every distinct complete line, without the fields that a count doesn't use."""
+    return distinct_lines(complete_tokens(lines).select(*LINE_KEY, typed_hit_columns()[0]))
+
+
 def hits_tsv_rows(lines: DataFrame) -> DataFrame:
     """Verbatim tokens 1, 2, 3, 11, 12 of each distinct complete line, as text."""
     return distinct_lines(

@@ -22,9 +22,8 @@ def hit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
-    """Read a table folder as a stream of new Parquet files named ``name``.parquet."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(data_dir.rstrip("/"))
-    )
+    """Read a table as a stream: its one file, or the files of its folder as they arrive.
+
+    A stream takes a plain path for a folder; only a pattern may also name a single file.
+    """
+    return spark.readStream.schema(schema).parquet(table_path(data_dir, f"{{{name}}}"))

@@ -26,12 +26,12 @@ def stream_align_reads(spark: SparkSession, data_dir: str, root: str | None = No
     broadcast to every batch, so arriving reads are aligned where they land;
     otherwise its word index is stored once for the shuffled seed join.
     """
-    root = root or _root(spark, "align_reads", data_dir)
+    root = root or _root(spark, "align_reads", data_dir, "read_seqs")
     genes_path, index_path = f"{root}/genes", f"{root}/gene_index"
-    if not merge.path_exists(spark, genes_path):
+    if not merge.is_written(spark, genes_path):
         gene_sequences(spark, data_dir).write.mode("overwrite").parquet(genes_path)
     fits = catalog_fits_broadcast(spark.read.parquet(genes_path))
-    if not fits and not merge.path_exists(spark, index_path):
+    if not fits and not merge.is_written(spark, index_path):
         gene_index(spark.read.parquet(genes_path)).write.mode("overwrite").parquet(index_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

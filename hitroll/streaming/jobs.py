@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitroll.operators import tables as ops
-from hitroll.plans import rollup
+from hitroll.plans import database, rollup
 from hitroll.session import output_root
-from hitroll.sources.tables import HIT_LINES_SCHEMA, stream_table
+from hitroll.sources.tables import HIT_LINES_SCHEMA, stream_table, table_path
 from hitroll.streaming import merge
 
 COUNTS_SCHEMA = "cds string, hits bigint"
@@ -27,12 +27,17 @@ HOUR_MICROS = 3_600_000_000
 
 # Layout version of the stream stores and checkpoints; a change of layout gets a
 # new number so state written by an older layout is never resumed.
-STATE_LAYOUT = "v1"
+STATE_LAYOUT = "v2"
 
 
-def _root(spark: SparkSession, job: str, data_dir: str) -> str:
-    """Stable folder for one job over one source, so a rerun resumes from its checkpoint."""
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+def _root(spark: SparkSession, job: str, data_dir: str, table: str = "hit_lines") -> str:
+    """Stable folder for one job over one source, so a rerun resumes from its checkpoint.
+
+    A table in a folder grows by new files. A table that is a single file can only
+    be replaced, and a replaced file is another source that is read from its start.
+    """
+    source = data_dir.rstrip("/") + merge.file_version(spark, table_path(data_dir, table))
+    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
     return f"{output_root(spark)}/streams/{STATE_LAYOUT}/{job}/{tag}"
 
 
@@ -127,39 +132,44 @@ def stream_hourly_gene_hits_watermark(
     return merge.read_all(spark, f"{root}/out", HOURLY_SCHEMA, batched=False)
 
 
+def _publish(spark: SparkSession, data_dir: str, counts: DataFrame, with_kos: bool) -> None:
+    """Write the gene counts, and the KO tables that follow from them, to their named tables."""
+    save = lambda df, name: database.save_result(spark, df, name)
+    genes = save(ops.describe_genes(counts, rollup.hsa_description(spark, data_dir)), "hsa_count")
+    if with_kos:
+        gene_ko = save(ops.gene_ko_table(rollup.gene_ko_list(spark, data_dir), genes), "hsa_ko")
+        save(ops.ko_hit_table(gene_ko, rollup.ko_description(spark, data_dir)), "ko_hits")
+
+
+def _refresh(spark: SparkSession, data_dir: str, root: str, with_kos: bool) -> None:
+    """Merge arriving lines into the gene counts and publish the named tables after every batch."""
+    count_step = _count_handler(root)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        count_step(batch, batch_id)
+        s = batch.sparkSession
+        _publish(s, data_dir, merge.batch_rows(s, f"{root}/gene_counts", COUNTS_SCHEMA, batch_id), with_kos)
+
+    _run(spark, data_dir, root, handle)
+    # A run without new lines still leaves the tables as the last batch had them.
+    _publish(spark, data_dir, merge.latest_snapshot(spark, f"{root}/gene_counts", COUNTS_SCHEMA), with_kos)
+
+
 def upsert_gene_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Merge each arriving batch into the gene hit table by cds instead of rebuilding it.
+    """Merge each arriving batch into table hsa_count by cds instead of rebuilding it.
 
     Lines already merged are skipped, so re-applying a batch changes nothing; the
     description is attached from the gene list as in the full rebuild.
     """
-    root = root or _root(spark, "upsert", data_dir)
-    _run(spark, data_dir, root, _count_handler(root))
-    counts = merge.latest_snapshot(spark, f"{root}/gene_counts", COUNTS_SCHEMA)
-    return ops.describe_genes(counts, rollup.hsa_description(spark, data_dir))
+    _refresh(spark, data_dir, root or _root(spark, "upsert", data_dir), with_kos=False)
+    return spark.table(f"{database.DEFAULT_DATABASE}.hsa_count")
 
 
 def incremental_ko_hits_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Refresh hsa_count, hsa_ko and ko_hits after every arriving batch.
+    """Refresh tables hsa_count, hsa_ko and ko_hits after every arriving batch.
 
     The line work is incremental (each line is parsed and counted once); hsa_ko and
-    ko_hits are catalog-sized and are recomputed from the updated gene counts and
-    written as per-batch snapshots.
+    ko_hits are catalog-sized and are recomputed from the updated gene counts.
     """
-    root = root or _root(spark, "ko_refresh", data_dir)
-    gene_ko = rollup.gene_ko_list(spark, data_dir)
-    ko_desc = rollup.ko_description(spark, data_dir)
-    gene_desc = rollup.hsa_description(spark, data_dir)
-    count_step = _count_handler(root)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        count_step(batch, batch_id)
-        counts = merge.batch_rows(s, f"{root}/gene_counts", COUNTS_SCHEMA, batch_id)
-        merge.write_batch(ops.describe_genes(counts, gene_desc), f"{root}/hsa_count", batch_id)
-        hsa_ko = ops.gene_ko_table(gene_ko, counts)
-        merge.write_batch(hsa_ko, f"{root}/hsa_ko", batch_id)
-        merge.write_batch(ops.ko_hit_table(hsa_ko, ko_desc), f"{root}/ko_hits", batch_id)
-
-    _run(spark, data_dir, root, handle)
-    return merge.latest_snapshot(spark, f"{root}/ko_hits", "ko string, total_cds bigint, total_hits bigint, ko_desc string")
+    _refresh(spark, data_dir, root or _root(spark, "ko_refresh", data_dir), with_kos=True)
+    return spark.table(f"{database.DEFAULT_DATABASE}.ko_hits")

@@ -17,10 +17,28 @@ from hitroll.sources.hit_lines import LINE_KEY, complete_tokens, typed_hit_colum
 BATCH = "batch_id"
 
 
+def _located(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    fs, p = _located(spark, path)
+    return fs.exists(p)
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a table at ``path`` was written to its end."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def file_version(spark: SparkSession, path: str) -> str:
+    """Size and time of a single file; empty for a folder, whose files arrive one by one."""
+    fs, p = _located(spark, path)
+    if not fs.exists(p) or fs.getFileStatus(p).isDirectory():
+        return ""
+    status = fs.getFileStatus(p)
+    return f"{status.getLen()}-{status.getModificationTime()}"
 
 
 FOLDER = "folder"

@@ -27,7 +27,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("hitroll.output.dir", tempfile.mkdtemp(prefix="hitroll-test-out-"))
+        .config("spark.hitroll.output.dir", tempfile.mkdtemp(prefix="hitroll-test-out-"))
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")

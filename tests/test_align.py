@@ -108,3 +108,21 @@ def test_gapped_output_has_no_contained_alignments(spark, sf_small):
                 inside = b.q_start <= a.q_start and a.q_end <= b.q_end and b_s[0] <= a_s[0] and a_s[1] <= b_s[1]
                 assert not (inside and b.raw_score >= a.raw_score and (a.q_start, a.q_end, a_s) != (b.q_start, b.q_end, b_s))
     assert len(rows) == len({tuple(r) for r in rows})
+
+
+def test_gapped_plans_need_an_identical_word(spark):
+    from hitroll.operators.gapped import gapped_alignments
+
+    rng = random.Random(5)
+    gene = "".join(rng.choice("ACGT") for _ in range(400))
+    other = {"A": "C", "C": "G", "G": "T", "T": "A"}
+    reads = []
+    for at in range(13):
+        piece = list(gene[100 + at : 200 + at])
+        for i in (25, 50, 75):  # no run of identical letters is longer than 25
+            piece[i] = other[piece[i]]
+        reads.append((f"r{at}", "", "".join(piece)))
+    reads.append(("whole", "", gene[50:150]))
+    for broadcast in (True, False):
+        found = gapped_alignments(_seqs(spark, [("g", "", gene)]), _seqs(spark, reads), broadcast_catalog=broadcast)
+        assert {r.subject for r in found.collect()} == {"whole"}

@@ -143,3 +143,23 @@ def test_components_on_a_long_chain_and_random_graphs(spark):
         e = spark.createDataFrame(edges, "src string, dst string")
         got = {r.id: r.component for r in connected_components(nodes, e).collect()}
         assert got == want
+
+
+def test_em_result_does_not_depend_on_unrelated_genes(spark):
+    rows = [("a", f"a{i}") for i in range(3)] + [("b", "b0")] + [(g, f"s{i}") for i in range(40) for g in "ab"]
+    other = [("z", f"z{i}") for i in range(5000)]
+    solved = [
+        {r.cds: r.em_hits for r in em_shares(spark.createDataFrame(x, "cds string, subject string")).collect()}
+        for x in (rows, rows + other)
+    ]
+    assert solved[1].pop("z") == 5000
+    assert solved[0] == pytest.approx(solved[1])
+    # At the fixed point the shared hits are split as the genes' own: three to one.
+    assert solved[0]["a"] == pytest.approx(84 * 3 / 4, rel=1e-4)
+
+
+def test_gene_counts_shuffle_only_the_line_and_its_gene(spark, sf_small):
+    from hitroll.plans import rollup
+
+    plan = rollup.hsa_count(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "DECIMAL" not in plan.upper() and "subject" not in plan

@@ -6,8 +6,8 @@ import pytest
 
 from hitroll.jobs import JOBS
 
-# Jobs whose work includes the alignment kernels (Arrow-batched Python).
-ALIGNMENT_JOBS = {"similarity_join_ungapped", "similarity_join_gapped", "align_reads_to_reports", "stream_align_reads"}
+# Jobs with Python work: the alignment kernels, and reads shared out per group of genes.
+PYTHON_JOBS = {"multimap_read_em", "similarity_join_ungapped", "similarity_join_gapped", "align_reads_to_reports", "stream_align_reads"}
 STREAMING = {n for n in JOBS if n.startswith("stream_")} | {"upsert_gene_counts", "incremental_ko_hits_refresh"}
 
 
@@ -20,7 +20,7 @@ def test_plan_shape(spark, sf_small, name):
     plan = _plan(JOBS[name](spark, sf_small))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     python = any(k in plan for k in ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas"))
-    if name not in ALIGNMENT_JOBS:
+    if name not in PYTHON_JOBS:
         assert not python
 
 

@@ -22,3 +22,14 @@ def test_output_root_is_stable(spark):
             spark.conf.set(OUTPUT_CONF, saved)
         else:
             spark.conf.unset(OUTPUT_CONF)
+
+
+def test_a_submitted_session_keeps_its_settings(spark):
+    from hitroll.session import build_session
+
+    saved = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "400")
+        assert build_session().conf.get("spark.sql.shuffle.partitions") == "400"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", saved)

@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from hitroll.operators.align import ALIGNMENT_COLUMNS, similarity_join
+from hitroll.operators.tables import gene_hit_counts
 from hitroll.plans import rollup
 from hitroll.plans.audits import gene_sequences, read_sequences
 from hitroll.streaming import jobs, merge
@@ -65,3 +66,20 @@ def test_running_counts_over_partial_repeated_and_replayed_batches(spark, sf_sma
     got = rows_of(merge.latest_snapshot(spark, f"{root}/gene_counts", jobs.COUNTS_SCHEMA))
     want = rows_of(rollup.hsa_count(spark, sf_small).select("cds", "hits"))
     assert got == want
+
+
+def test_parts_that_arrive_later_are_counted_once(spark, sf_small, tmp_path):
+    root = tempfile.mkdtemp(prefix="hitroll-parts-")
+    lines = spark.read.parquet(f"{sf_small}/hit_lines.parquet")
+    for part in range(2):
+        own = lines.filter(F.pmod(F.xxhash64("file", "line_no"), F.lit(2)) == part)
+        own.write.mode("append").parquet(f"{tmp_path}/hit_lines.parquet")
+        got = rows_of(jobs.stream_gene_hit_counts(spark, str(tmp_path), root=root))
+        assert got == rows_of(gene_hit_counts(rollup.hit_genes(spark, str(tmp_path))))
+    assert got == rows_of(rollup.hsa_count(spark, sf_small).select("cds", "hits"))
+
+
+def test_named_tables_hold_the_merged_rows(spark, sf_small):
+    got = rows_of(jobs.incremental_ko_hits_refresh(spark, sf_small, root=tempfile.mkdtemp(prefix="hitroll-named-")))
+    assert got == rows_of(rollup.ko_hits(spark, sf_small)) == rows_of(spark.table("hitroll.ko_hits"))
+    assert rows_of(spark.table("hitroll.hsa_count")) == rows_of(rollup.hsa_count(spark, sf_small))
