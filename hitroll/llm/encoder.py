@@ -20,8 +20,10 @@ from tokenizers import Tokenizer
 DEFAULT_FILE = "byte_bpe_50k.json"
 #: Words remembered by a worker before it starts afresh (about 220 MB).
 KNOWN_WORDS = 1_000_000
-#: Words sent to the tokenizer in one string, parted by a character that is always a token of its own.
-JOINED_WORDS, PART = 2_000, "\t"
+#: Words sent to the tokenizer in one string.
+JOINED_WORDS = 100
+#: How a byte-level vocabulary writes a space.
+SPACE = "\u0120"
 
 
 def default_tokenizer() -> str:
@@ -67,7 +69,10 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         self.by_word = _splits_at_spaces(json.loads(spec))
         self.known: dict[str, bytes] = {}
-        self.part_id = self._ids([PART])[0] if self.by_word else None
+        # Only the first token of a word starts with the space before it.
+        vocabulary = self.tokenizer.get_vocab() if self.by_word else {}
+        self.starts_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.starts_word[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -77,15 +82,15 @@ class Encoder:
 
     def _learn(self, words: list[str]) -> None:
         """Remember the ids of each word with a space before it."""
-        plain = [w for w in words if PART not in w and not w[0].isspace()]
+        plain = [w for w in words if " " not in w and not w[0].isspace()]
         for i in range(0, len(plain), JOINED_WORDS):
             some = plain[i : i + JOINED_WORDS]
-            ids = np.array(self._ids(["".join(f"{PART} {w}" for w in some)])[0], "<u4")
+            ids = np.array(self._ids([" " + " ".join(some)])[0], "<u4")
             raw = ids.tobytes()
-            cuts = [*(4 * np.flatnonzero(ids == self.part_id[0])).tolist(), len(raw)]
-            self.known.update(zip(some, (raw[a + 4 : b] for a, b in zip(cuts, cuts[1:]))))
+            cuts = [*(4 * np.flatnonzero(self.starts_word[ids])).tolist(), len(raw)]
+            self.known.update(zip(some, (raw[a:b] for a, b in zip(cuts, cuts[1:]))))
         if len(plain) < len(words):
-            odd = [w for w in words if PART in w or w[0].isspace()]
+            odd = [w for w in words if " " in w or w[0].isspace()]
             self.known.update(zip(odd, self._alone([f" {w}" for w in odd])))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
