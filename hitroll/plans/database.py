@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from hitroll.operators import tables as ops
 from hitroll.plans import rollup
 from hitroll.session import output_root
-from hitroll.sources.hit_lines import load_blast_hits as load_hits_of
 from hitroll.sources.catalog import DEFAULT_DATABASE, TABLE_ORDER, ensure_database, reset_database, save_table
 
 
@@ -70,29 +69,43 @@ def load_ko_pathways(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_result(spark, rollup.komap(spark, data_dir), "KOmap")
 
 
-def build_tables(spark: SparkSession, data_dir: str, lines: DataFrame | None = None) -> dict[str, DataFrame]:
+def annotation_lists(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The four loaded annotation lists of a data folder, by the table that each goes into."""
+    return {
+        "hsa_description": rollup.hsa_description(spark, data_dir),
+        "hsa_ko": rollup.gene_ko_list(spark, data_dir),
+        "ko_description": rollup.ko_description(spark, data_dir),
+        "KOmap": rollup.komap(spark, data_dir),
+    }
+
+
+def write_tables(hits: DataFrame, lists: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Write all seven tables in dependency order and return scans of the written tables.
 
+    ``hits`` are typed hits and ``lists`` the loaded annotation lists.
+
     The aligner lines are parsed once: hsa_count is computed from the stored
     result_blast, hsa_ko from the stored hsa_count, and so on, so each stage reads
     a compact typed table instead of re-tokenising text.
     """
     out: dict[str, DataFrame] = {}
-    hits = rollup.result_blast(spark, data_dir) if lines is None else load_hits_of(lines)
     out["result_blast"] = save_table(hits, "result_blast")
-    out["hsa_description"] = save_table(rollup.hsa_description(spark, data_dir), "hsa_description")
+    out["hsa_description"] = save_table(lists["hsa_description"], "hsa_description")
     out["hsa_count"] = save_table(
         ops.gene_hit_table(out["result_blast"], out["hsa_description"]), "hsa_count"
     )
-    out["hsa_ko"] = save_table(
-        ops.gene_ko_table(rollup.gene_ko_list(spark, data_dir), out["hsa_count"]), "hsa_ko"
-    )
-    out["ko_description"] = save_table(rollup.ko_description(spark, data_dir), "ko_description")
+    out["hsa_ko"] = save_table(ops.gene_ko_table(lists["hsa_ko"], out["hsa_count"]), "hsa_ko")
+    out["ko_description"] = save_table(lists["ko_description"], "ko_description")
     out["ko_hits"] = save_table(ops.ko_hit_table(out["hsa_ko"], out["ko_description"]), "ko_hits")
-    out["KOmap"] = save_table(rollup.komap(spark, data_dir), "KOmap")
-    if lines is None:
-        for name in TABLE_ORDER:
-            spark.sql(f"ALTER TABLE {DEFAULT_DATABASE}.{name} SET TBLPROPERTIES ('{SOURCE}' = '{_source(data_dir)}')")
+    out["KOmap"] = save_table(lists["KOmap"], "KOmap")
+    return out
+
+
+def build_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Write the seven tables of a data folder and mark them as made from it."""
+    out = write_tables(rollup.result_blast(spark, data_dir), annotation_lists(spark, data_dir))
+    for name in TABLE_ORDER:
+        spark.sql(f"ALTER TABLE {DEFAULT_DATABASE}.{name} SET TBLPROPERTIES ('{SOURCE}' = '{_source(data_dir)}')")
     return out
 
 

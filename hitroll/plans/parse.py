@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from hitroll.operators.topk import global_rank
 from hitroll.session import new_run_dir
 from hitroll.sources.files import write_count_file, write_hits_tsv
-from hitroll.sources.hit_lines import counted_lines, hits_tsv_rows
+from hitroll.sources.hit_lines import (
+    COMPLETE_FIELDS, LINE_KEY, counted_lines, data_lines, hits_tsv_rows, verbatim_hit_columns,
+)
 from hitroll.sources.tables import hit_lines
 
 
@@ -20,7 +22,12 @@ def raw_hit_counts(lines: DataFrame) -> DataFrame:
     aggregation as the count, so no per-line sort is needed; the ranking sorts only
     one row per distinct token.
     """
-    counts = counted_lines(lines).groupBy(F.col("first").alias("cds")).agg(
+    return first_token_counts(counted_lines(lines))
+
+
+def first_token_counts(counted: DataFrame) -> DataFrame:
+    """(rank, hits, cds) from distinct data lines (file, line_no, first)."""
+    counts = counted.groupBy(F.col("first").alias("cds")).agg(
         F.count("*").alias("hits"), F.min(F.struct("file", "line_no")).alias("seen")
     )
     ranked = global_rank(counts, [F.desc("hits"), F.asc("seen")])
@@ -43,16 +50,24 @@ def hits_tsv_file(spark: SparkSession, data_dir: str, out_path: str | None = Non
     return rows
 
 
-def parse_alignment_output(lines: DataFrame, out_dir: str) -> DataFrame:
-    """Write both parse outputs under ``out_dir`` and return a summary of what was written.
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """The distinct data lines with their tokens, written once for all outputs of a run."""
+    spark = lines.sparkSession
+    path = new_run_dir(spark, "data_lines")
+    data_lines(lines).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def write_parse_files(parsed: DataFrame, out_dir: str) -> DataFrame:
+    """Write the count file and the hit file of ``parsed_lines`` under ``out_dir``.
 
     Returns (output, path, rows): the count file and the hit file.
     """
-    spark = lines.sparkSession
-    counts = raw_hit_counts(lines)
+    spark = parsed.sparkSession
+    counts = first_token_counts(parsed.withColumn("first", F.col("toks")[0]))
     count_path = f"{out_dir}/gene_hit_counts.txt"
     write_count_file(counts, count_path)
-    rows = hits_tsv_rows(lines)
+    rows = parsed.filter(F.col("n_tok") >= COMPLETE_FIELDS).select(*LINE_KEY, *verbatim_hit_columns())
     tsv_path = f"{out_dir}/hits.tsv"
     write_hits_tsv(rows, tsv_path)
     return spark.createDataFrame(
@@ -66,4 +81,4 @@ def parse_alignment_output(lines: DataFrame, out_dir: str) -> DataFrame:
 
 def parse_alignment_output_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Entry point of the parse step over a data folder's aligner lines."""
-    return parse_alignment_output(hit_lines(spark, data_dir), out_dir or new_run_dir(spark, "parse"))
+    return write_parse_files(parsed_lines(hit_lines(spark, data_dir)), out_dir or new_run_dir(spark, "parse"))

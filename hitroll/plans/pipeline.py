@@ -14,10 +14,16 @@ from hitroll.operators.stats import correlation_matrix
 from hitroll.operators.tables import ko_pathway_pairs
 from hitroll.plans import reports as R
 from hitroll.plans.audits import gene_sequences, read_sequences
-from hitroll.plans.database import build_tables, database_location, saved_tables
-from hitroll.plans.parse import parse_alignment_output
+from hitroll.plans.database import annotation_lists, database_location, saved_tables, write_tables
+from hitroll.plans.parse import parsed_lines, write_parse_files
 from hitroll.session import cut_lineage, new_run_dir
-from hitroll.sources.catalog import reset_database, save_table
+from hitroll.sources.annotations import (
+    read_gene_descriptions, read_gene_ko_list, read_ko_descriptions, read_ko_pathways,
+)
+from hitroll.sources.catalog import DEFAULT_DATABASE, ensure_database, save_table
+from hitroll.sources.fasta import read_fasta
+from hitroll.sources.files import read_alignment_text
+from hitroll.sources.hit_lines import COMPLETE_FIELDS, LINE_KEY, typed_hit_columns
 from hitroll.sources.tables import hit_lines
 
 DASHBOARD_COLUMNS = "report string, position int, name string, hits bigint, description string, pathway string, path_desc string, col_b string, corr double"
@@ -80,7 +86,11 @@ def dashboard_report_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_table_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """All dashboard reports, each row under its report's job name, from saved tables alone."""
-    rep = report_tables(saved_tables(spark, data_dir))
+    return report_rows(report_tables(saved_tables(spark, data_dir)))
+
+
+def report_rows(rep: dict[str, DataFrame]) -> DataFrame:
+    """The dashboard reports in one table, each row under its report's job name."""
     genes = _ranked(rep["top_genes"], [F.desc("Hits"), F.asc("Gene")]).select("position", F.col("Gene").alias("name"), F.col("Hits").alias("hits"))
     kos = _ranked(rep["top_kos"], R.ko_order()).select("position", F.col("ko").alias("name"), to_count("total_hits").alias("hits"))
     pairs = lambda name: _ranked(rep[name], R.pair_order()).select(
@@ -103,20 +113,48 @@ def saved_table_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reports_from_lines(spark: SparkSession, lines: DataFrame, data_dir: str, out_dir: str) -> DataFrame:
-    """Parse files, the seven tables and the saved reports from aligner lines."""
-    parse_alignment_output(lines, out_dir)
-    reset_database(spark, database_location(spark))
-    tables = build_tables(spark, data_dir, lines=lines)
-    rep = report_tables(tables)
-    for name, df in rep.items():
-        save_table(df, f"report_{name}")
-    return dashboard_rows({n: spark.table(f"hitroll.report_{n}") for n in rep})
+def reports_from_lines(lines: DataFrame, lists: dict[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
+    """Write the parse files, the seven tables and the reports of aligner lines; return the saved reports.
+
+    ``lists`` are the loaded annotation lists. The lines are parsed once.
+    """
+    spark = lines.sparkSession
+    parsed = parsed_lines(lines)
+    write_parse_files(parsed, out_dir)
+    ensure_database(spark, database_location(spark))
+    hits = parsed.filter(F.col("n_tok") >= COMPLETE_FIELDS).select(*LINE_KEY, *typed_hit_columns())
+    rep = report_tables(write_tables(hits, lists))
+    return {name: save_table(df, f"report_{name}") for name, df in rep.items()}
+
+
+def read_lists(spark: SparkSession, gene_desc: str, gene_ko: str, ko_desc: str, ko_paths: str) -> dict[str, DataFrame]:
+    """The four annotation lists from tab-separated text, each a file or a folder of files."""
+    return {
+        "hsa_description": read_gene_descriptions(spark, gene_desc),
+        "hsa_ko": read_gene_ko_list(spark, gene_ko),
+        "ko_description": read_ko_descriptions(spark, ko_desc),
+        "KOmap": read_ko_pathways(spark, ko_paths),
+    }
+
+
+def text_files_to_reports(spark: SparkSession, alignments: str, lists: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Whole run from aligner text files and annotation lists: parse files, seven tables, reports."""
+    return report_rows(reports_from_lines(read_alignment_text(spark, alignments), lists, out_dir))
+
+
+def fasta_files_to_ko_hits(
+    spark: SparkSession, genes: str, reads: str, lists: dict[str, DataFrame], out_dir: str
+) -> DataFrame:
+    """Whole run from FASTA files: align reads to genes, write text, tables and reports; return hits per KO."""
+    lines = written_alignments(read_fasta(spark, genes), read_fasta(spark, reads), out_dir)
+    reports_from_lines(lines, lists, out_dir)
+    return spark.table(f"{DEFAULT_DATABASE}.ko_hits")
 
 
 def alignment_text_to_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole run from ready aligner output: files, tables, reports."""
-    return reports_from_lines(spark, hit_lines(spark, data_dir), data_dir, out_dir or new_run_dir(spark, "run_text"))
+    out_dir = out_dir or new_run_dir(spark, "run_text")
+    return dashboard_rows(reports_from_lines(hit_lines(spark, data_dir), annotation_lists(spark, data_dir), out_dir))
 
 
 def _evalue_text(e: F.Column) -> F.Column:
@@ -150,16 +188,19 @@ def alignment_lines(alignments: DataFrame, prefix: str = "similarity_join") -> D
     )
 
 
-def align_reads_to_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Whole run from sequences: align reads to genes, write the aligner text, then as from text."""
-    out_dir = out_dir or new_run_dir(spark, "run_sequences")
-    aln = similarity_join(gene_sequences(spark, data_dir), read_sequences(spark, data_dir))
-    stored = spark.read.parquet(_store(alignment_lines(aln), f"{out_dir}/alignment_lines"))
+def written_alignments(genes: DataFrame, reads: DataFrame, out_dir: str) -> DataFrame:
+    """Align reads to genes and write the alignments as aligner text under ``out_dir``; returns the lines."""
+    spark = genes.sparkSession
+    path = f"{out_dir}/alignment_lines"
+    alignment_lines(similarity_join(genes, reads)).write.mode("overwrite").parquet(path)
+    stored = spark.read.parquet(path)
     # One text chunk per stored partition, lines in order within each chunk.
     stored.sortWithinPartitions("file", "line_no").select("line").write.mode("overwrite").text(f"{out_dir}/alignments.tab")
-    return reports_from_lines(spark, stored, data_dir, out_dir)
+    return stored
 
 
-def _store(df: DataFrame, path: str) -> str:
-    df.write.mode("overwrite").parquet(path)
-    return path
+def align_reads_to_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole run from sequences: align reads to genes, write the aligner text, then as from text."""
+    out_dir = out_dir or new_run_dir(spark, "run_sequences")
+    lines = written_alignments(gene_sequences(spark, data_dir), read_sequences(spark, data_dir), out_dir)
+    return dashboard_rows(reports_from_lines(lines, annotation_lists(spark, data_dir), out_dir))

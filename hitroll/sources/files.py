@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from hitroll.functions.text import CDS_WIDTH, EVALUE_WIDTH, SUBJECT_WIDTH, fit_width, strip_cr, to_identity, to_score
 
-
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str, as_one: bool = False) -> DataFrame:
     """Read text files as (file, line_no, line) with exact 1-based line numbers.
 
+    Files in folders called ``file=<name>`` carry that name; all others their path.
+    With ``as_one`` the files under ``path`` follow each other in name order and are
+    numbered as one. Only a newline ends a line, so a carriage return stays.
+
     Each split is read in order by one task. A line's number is the count of lines
     in earlier splits of the same file plus its index within its split. The ids
     are a function of the split plan and the position in the split, so the scan
@@ -18,16 +22,20 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     task re-reads the same split) and the text is not copied. The per-split count
     table has one row per split, so it stays small whatever the data size.
     """
-    tagged = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"),
+    text = spark.read.text(path, lineSep="\n")
+    part = F.col("_metadata.file_path")
+    name = F.lit(path) if as_one else F.col("file").cast("string") if "file" in text.columns else part
+    tagged = text.select(
+        name.alias("file"),
+        part.alias("part"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("mid"),
         F.col("value").alias("line"),
     )
-    splits = tagged.groupBy("file", "block").agg(F.count("*").alias("n"), F.min("mid").alias("first_mid"))
-    w = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.withColumn("offset", F.coalesce(F.sum("n").over(w), F.lit(0)))
-    return tagged.join(offsets.select("file", "block", "offset", "first_mid"), ["file", "block"]).select(
+    splits = tagged.groupBy("file", "part", "block").agg(F.count("*").alias("n"), F.min("mid").alias("first_mid"))
+    w = Window.partitionBy("file").orderBy("part", "block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.withColumn("offset", F.coalesce(F.sum("n").over(w), F.lit(0))).drop("file", "n")
+    return tagged.join(offsets, ["part", "block"]).select(
         "file",
         (F.col("offset") + F.col("mid") - F.col("first_mid") + 1).cast("bigint").alias("line_no"),
         "line",
@@ -43,43 +51,58 @@ def read_alignment_text(spark: SparkSession, path: str) -> DataFrame:
     return lines.select("file", "line_no", F.lit(None).cast("timestamp").alias("aligned_at"), "line")
 
 
+def _fields(lines: DataFrame) -> DataFrame:
+    """Add ``fields``, the tab-separated parts of each line that isn't blank."""
+    return lines.filter(~F.col("line").isin("", "\r")).withColumn("fields", F.split("line", "\t", -1))
+
+
+def _unescaped(value: Column) -> Column:
+    """Resolve backslash escapes: tab, newline, carriage return, and any other character for itself."""
+
+    def plain(part: Column) -> Column:
+        for letter, character in (("t", "\t"), ("n", "\n"), ("r", "\r"), ("", "")):
+            part = F.replace(part, F.lit("\\" + letter), F.lit(character))
+        return part
+
+    # What lies between escaped backslashes can't contain one.
+    whole = F.array_join(F.transform(F.split(value, r"\\\\", -1), plain), "\\")
+    return F.when(F.contains(value, F.lit("\\")), whole).otherwise(value)
+
+
 def read_tsv(spark: SparkSession, path: str, names: list[str], keep_arity: bool = False) -> DataFrame:
     """Headerless tab-separated text with load semantics, as (line_no, *names).
 
-    No quoting: a quote is a literal character. ``\\N`` is NULL, an empty field
-    stays empty, missing fields are NULL, extra fields are dropped, blank lines are
-    skipped and a trailing carriage return stays for the loads to strip. With
-    ``keep_arity`` the number of fields on the line is kept as ``_arity``, so a
+    No quoting: a quote is a literal character. ``\\N`` is NULL, other backslash
+    escapes are resolved, an empty field stays empty, missing fields are NULL, extra
+    fields are dropped, blank lines are skipped and a trailing carriage return stays
+    for the loads to strip. Several files under ``path`` make one list in name order.
+    With ``keep_arity`` the number of fields on the line is kept as ``_arity``, so a
     load can tell an absent field (column default) from an explicit NULL.
     """
-    lines = read_text_lines(spark, path).filter(F.length(F.regexp_replace("line", r"\r\z", "")) > 0)
-    fields = F.split(F.col("line"), "\t", -1)
     cols = []
     for i, name in enumerate(names):
-        v = F.get(fields, i)
-        cols.append(F.when(v == r"\N", F.lit(None)).otherwise(v).alias(name))
+        v = F.get("fields", F.lit(i))
+        cols.append(F.when(~v.isin(r"\N", "\\N\r"), _unescaped(v)).alias(name))
     if keep_arity:
-        cols.append(F.size(fields).alias("_arity"))
-    return lines.select("line_no", *cols)
+        cols.append(F.size("fields").alias("_arity"))
+    return _fields(read_text_lines(spark, path, as_one=True)).select("line_no", *cols)
 
 
 def load_hits_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """The typed hits table from a five-field hit file (cds, subject, identity, evalue, score).
+    """The typed hits table from five-field hit files (cds, subject, identity, evalue, score).
 
-    Widths and numeric conversions are those of the aligner-line load; the file's
-    path and line number stand in for the source line.
+    Widths and numeric conversions are those of the aligner-line load; each file's
+    name and line number stand in for the source line. Fields are taken as written.
     """
-    from hitroll.functions.text import CDS_WIDTH, EVALUE_WIDTH, SUBJECT_WIDTH, fit_width, strip_cr, to_identity, to_score
-
-    t = read_tsv(spark, path, ["cds", "subject", "identity", "evalue", "score"])
-    return t.select(
-        F.lit(path).alias("file"),
+    field = lambda i: F.get("fields", F.lit(i))
+    return _fields(read_text_lines(spark, path)).select(
+        "file",
         "line_no",
-        fit_width("cds", CDS_WIDTH).alias("cds"),
-        fit_width("subject", SUBJECT_WIDTH).alias("subject"),
-        to_identity("identity").alias("identity"),
-        fit_width("evalue", EVALUE_WIDTH).alias("evalue"),
-        to_score(strip_cr("score")).alias("score"),
+        fit_width(field(0), CDS_WIDTH).alias("cds"),
+        fit_width(field(1), SUBJECT_WIDTH).alias("subject"),
+        to_identity(field(2)).alias("identity"),
+        fit_width(field(3), EVALUE_WIDTH).alias("evalue"),
+        to_score(strip_cr(field(4))).alias("score"),
     )
 
 

@@ -63,6 +63,15 @@ def complete_tokens(lines: DataFrame) -> DataFrame:
     return t.filter(is_complete(t))
 
 
+def data_lines(lines: DataFrame) -> DataFrame:
+    """Distinct lines that are neither comments nor blank: (file, line_no, toks, n_tok).
+
+    ``toks`` holds the first twelve tokens, from which every output of a run can be made.
+    """
+    t = with_tokens(lines).filter(~F.col("comment") & (F.col("n_tok") > 0))
+    return distinct_lines(t.select(*LINE_KEY, F.slice("toks", 1, COMPLETE_FIELDS).alias("toks"), "n_tok"))
+
+
 def typed_hit_columns() -> list[Column]:
     """The five typed hit fields from a ``toks`` column, cut and coerced as loaded."""
     return [
@@ -90,18 +99,15 @@ def load_hit_genes(lines: DataFrame) -> DataFrame:
     return distinct_lines(complete_tokens(lines).select(*LINE_KEY, typed_hit_columns()[0]))
 
 
+def verbatim_hit_columns() -> list[Column]:
+    """The five hit fields from a ``toks`` column as they were written."""
+    places = {"cds": 1, "subject": 2, "identity": 3, "evalue": 11, "score": 12}
+    return [token("toks", n).alias(name) for name, n in places.items()]
+
+
 def hits_tsv_rows(lines: DataFrame) -> DataFrame:
     """Verbatim tokens 1, 2, 3, 11, 12 of each distinct complete line, as text."""
-    return distinct_lines(
-        complete_tokens(lines).select(
-            *LINE_KEY,
-            token("toks", 1).alias("cds"),
-            token("toks", 2).alias("subject"),
-            token("toks", 3).alias("identity"),
-            token("toks", 11).alias("evalue"),
-            token("toks", 12).alias("score"),
-        )
-    )
+    return distinct_lines(complete_tokens(lines).select(*LINE_KEY, *verbatim_hit_columns()))
 
 
 def counted_lines(lines: DataFrame) -> DataFrame:

@@ -73,3 +73,33 @@ def test_save_table_overwrite_and_append(spark, tmp_path):
     save_table(df, "hsa_description", mode="append")
     assert spark.table("hitroll.hsa_description").count() == 2
     assert save_table(df, "hsa_description").count() == 1
+
+
+def test_list_over_several_files_with_escapes(spark, tmp_path):
+    # Made-up list values with escaped tabs, newlines and backslashes.
+    one, several = tmp_path / "one", tmp_path / "several"
+    rows = ["g1\ta\\tb", "g2\tc\\\\td", "g3\t\\N", "g4\te\\nf", "g5\t\\\\\\\\N", "g6\tC:\\\\\\n"]
+    one.mkdir()
+    several.mkdir()
+    (one / "list.tsv").write_text("\n".join(rows) + "\n")
+    for i in range(3):
+        (several / f"part-{i}.tsv").write_text("\n".join(rows[2 * i : 2 * i + 2]) + "\n")
+    want = [(1, "g1", "a\tb"), (2, "g2", "c\\td"), (3, "g3", None), (4, "g4", "e\nf"), (5, "g5", "\\\\N"), (6, "g6", "C:\\\n")]
+    for path in (one, several):
+        got = ann.read_gene_descriptions(spark, str(path)).orderBy("line_no").collect()
+        assert [tuple(r) for r in got] == want
+
+
+def test_gene_ko_list_over_several_files_keeps_each_row_once(spark, tmp_path):
+    for i in range(4):
+        (tmp_path / f"part-{i}.tsv").write_text(f"g{i}\tK{i}\n")
+    got = ann.read_gene_ko_list(spark, str(tmp_path)).orderBy("line_no").collect()
+    assert [tuple(r) for r in got] == [(i + 1, f"g{i}", f"K{i}", 0) for i in range(4)]
+
+
+def test_hit_rows_of_several_files_have_keys_of_their_own(spark, tmp_path):
+    for name in ("a", "b"):
+        (tmp_path / f"{name}.tsv").write_text("g1\tr1\t99.0\t1e-5\t150\ng2\tr\\t\t98.0\t1e-5\t90\n")
+    got = load_hits_tsv(spark, str(tmp_path))
+    assert got.count() == got.select("file", "line_no").distinct().count() == 4
+    assert {r.subject for r in got.collect()} == {"r1", "r\\t"}

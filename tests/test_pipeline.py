@@ -72,3 +72,22 @@ def test_alignment_lines_are_unique_and_ordered_per_chunk(spark, sf_small):
     for f, n in keys:
         by_file.setdefault(f, []).append(n)
     assert all(sorted(v) == list(range(1, len(v) + 1)) for v in by_file.values())
+
+
+def test_run_from_text_files(spark, tmp_path):
+    # Made-up aligner output and lists.
+    hits = tmp_path / "hits" / "run1"
+    hits.mkdir(parents=True)
+    line = "{}\t{}\t99.0\t100\t1\t0\t1\t100\t1\t100\t1e-5\t150\n"
+    (hits / "a.tab").write_text("# comment\n" + line.format("g1", "r1") + line.format("g1", "r2") + "g2\tcut short\n")
+    (hits / "b.tab").write_text(line.format("g2", "r1"))
+    texts = {"gene_desc": "g1\tfirst\\tgene\n", "gene_ko": "g1\tK1\ng2\tK1\n", "ko_desc": "K1\tTumor growth\n", "ko_paths": "m1\tK1\t\\N\n"}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    lists = pipeline.read_lists(spark, **{name: str(tmp_path / name) for name in texts})
+    rows = pipeline.text_files_to_reports(spark, str(hits), lists, str(tmp_path / "out")).collect()
+    assert [(r.name, r.hits) for r in rows if r.report == "top_genes"] == [("g1", 2), ("g2", 1)]
+    assert [(r.name, r.hits, r.pathway, r.path_desc) for r in rows if r.report == "keyword_ko_pathways"] == [("K1", 3, "m1", None)]
+    assert rows_of(spark.table("hitroll.hsa_count")) == [("g1", 2, "first\tgene"), ("g2", 1, None)]
+    counts = "".join(open(f).read() for f in sorted(glob.glob(f"{tmp_path}/out/gene_hit_counts.txt/part-*")))
+    assert sorted(counts.splitlines()) == ["2 g1", "2 g2"]
