@@ -10,6 +10,7 @@ window in between holds ``ENOUGH`` characters; if none does, the longest stretch
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
@@ -33,6 +34,10 @@ ASIDE_WORDS = {
     "comment", "comments", "commentlist", "disqus", "respond", "replies", "reply",
     "complementary", "contentinfo", "dialog", "hidden",
 }
+#: Words that say no more than where an aside stands or what it is built of, as in "site-footer".
+FRAME_WORDS = {"site", "box", "bar", "list", "item", "items", "links", "buttons", "container", "wrapper", "area", "block", "top", "bottom"}
+#: Elements whose id can mark an aside. On others, such as headings and sections, it is a place to link to.
+BOXES = {"div", "ul", "ol", "table", "td"} | ASIDE
 #: Elements that the words above don't apply to, as they hold the whole page or article.
 WHOLE = {"html", "body", "main", "article"}
 #: Elements that stand within a line.
@@ -46,27 +51,50 @@ EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 
 TAG = re.compile(r"<(?:(!--)|(/?)([a-zA-Z][^\s/>]*)|[!?/])")
 TAG_END = re.compile(r"""(?:[^>"'<]++|"[^"<]*+"|'[^'<]*+')*+>""")
-NAMED = re.compile(r"""(?i)(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*))""")
+NAMED = re.compile(r"""(?i)(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*))""")
 
 
 @lru_cache(maxsize=10_000)
-def _marked_aside(attributes: str) -> bool:
-    values = (next(filter(None, m.groups()), "") for m in NAMED.finditer(attributes))
-    return any(not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", v.lower())) for v in values)
-
-
-def lines_of(html: str) -> Iterator[tuple[str, bool, bool]]:
+def _marked_aside(attributes: str, box: bool) -> bool:
+    """Whether a whole class, role or, on a ``box``, id is made up of words for asides ("cookie-notice", not "no-sidebar")."""
+    for m in NAMED.finditer(attributes):
+        kind, *values = m.groups()
+        if box or kind.lower() != "id":
+            for value in next(filter(None, values), "").lower().split():
+                words = set(re.split(r"[^a-z]+", value)) - {""}
+                if words <= ASIDE_WORDS | FRAME_WORDS and words & ASIDE_WORDS:
+                    return True
+    return False
+
+
+def lines_of(html: str) -> list[tuple[str, bool, bool]]:
     """Each block's text with white space settled, whether it can be article text, and whether it is in an article element."""
     held: list[str] = []
-    dropped, depth, articles, at = None, 0, 0, 0
-
-    def line() -> tuple[str, bool, bool]:
+    #: Each line's text, innermost aside (or -1), whether it is in an article, and characters outside links.
+    lines: list[tuple[str, int, bool, int]] = []
+    #: Each aside's outer one (or -1), and whether it is one whatever it holds.
+    asides: list[tuple[int, bool]] = []
+    #: Asides not yet closed: number, element, and how many elements of that name were open with it.
+    inside: list[tuple[int, str, int]] = []
+    opened: Counter[str] = Counter()
+    latest: defaultdict[str, list[int]] = defaultdict(list)
+    articles, at, plain, link = 0, 0, 0, False
+
+    def line() -> None:
+        nonlocal plain
         text = " ".join(unescape("".join(held)).split())
+        if text:
+            lines.append((text, inside[-1][0] if inside else -1, articles > 0, min(plain, len(text))))
         held.clear()
-        return text, dropped is None, articles > 0
+        plain = 0
+
+    def hold(text: str) -> None:
+        nonlocal plain
+        held.append(text)
+        plain += 0 if link else len(text.strip())
 
     while tag := TAG.search(html, at):
-        held.append(html[at : tag.start()])
+        hold(html[at : tag.start()])
         comment, closing, name = tag.groups()
         if comment:
             end = html.find("-->", tag.end())
@@ -83,32 +111,54 @@ def lines_of(html: str) -> Iterator[tuple[str, bool, bool]]:
                 close = re.compile(rf"(?i)</{re.escape(name)}\b[^>]*>").search(html, at)
                 at = close.end() if close else len(html)
             continue
-        if name in INLINE:
-            if name == "br":
-                held.append(" ")
-            if dropped is None and (closing or name in EMPTY or not _marked_aside(attributes)):
-                continue
-        if dropped is None or name == dropped or name in WHOLE:
-            yield line()
-        if name == "article" or name == "main":
-            articles = max(0, articles + (-1 if closing else 1))
-        if dropped is not None and name in WHOLE:
-            dropped = None  # it was never closed
-        elif dropped == name:
-            depth += -1 if closing else 1
-            if not depth:
-                dropped = None
-        elif dropped is None and not closing and name not in WHOLE | EMPTY and (name in ASIDE or _marked_aside(attributes)):
-            dropped, depth = name, 1
-        elif dropped is not None and name not in INLINE:
-            yield line()
-    held.append(html[at:])
-    yield line()
+        if name == "a":
+            link = not closing
+        if name == "br":
+            held.append(" ")
+        if name in WHOLE:
+            line()
+            if name == "article" or name == "main":
+                articles = max(0, articles + (-1 if closing else 1))
+            inside.clear()  # what is still open was never closed
+            latest.clear()
+            continue
+        if name in EMPTY:
+            if name not in INLINE:
+                line()
+            continue
+        opened[name] += -1 if closing else 1
+        ends = closing and latest[name] and opened[name] < inside[latest[name][-1]][2]
+        starts = not closing and (name in ASIDE or _marked_aside(attributes, name in BOXES))
+        if ends or starts or name not in INLINE:
+            line()
+        if ends:
+            first = latest[name][-1]
+            for _, other, _ in inside[first:]:
+                latest[other].pop()
+            del inside[first:]
+        elif starts:
+            latest[name].append(len(inside))
+            asides.append((inside[-1][0] if inside else -1, name in ASIDE and name != "form"))
+            inside.append((len(asides) - 1, name, opened[name]))
+    hold(html[at:])
+    line()
+
+    # An aside that holds most of the page's text is no aside; what its element's name tells is sure.
+    sizes = [0] * (len(asides) + 1)
+    for _, aside, _, size in lines:
+        sizes[aside] += size
+    for i in reversed(range(len(asides))):
+        outer, sure = asides[i]
+        sizes[outer] += 0 if sure else sizes[i]
+    dropped = [False] * (len(asides) + 1)
+    for i, (outer, sure) in enumerate(asides):
+        dropped[i] = dropped[outer] or sure or 2 * sizes[i] <= sizes[-1]
+    return [(text, not dropped[aside], within) for text, aside, within, _ in lines]
 
 
 def main_text(html: str | None, window: int = WINDOW, enough: int = ENOUGH) -> str:
     """The page's main text, its blocks parted by an empty line; empty if there is none."""
-    lines = [(text, own, within) for text, own, within in lines_of(html or "") if text]
+    lines = lines_of(html or "")
     if any(own and within for _, own, within in lines):
         lines = [(text, own and within, within) for text, own, within in lines]
     sizes = [len(text) * own for text, own, _ in lines]

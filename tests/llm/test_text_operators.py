@@ -195,6 +195,16 @@ def test_main_text_is_the_article():
     assert page_text.main_text("<p>unclosed <a href='x") == "unclosed"
 
 
+def test_names_that_only_contain_a_word_for_asides_keep_their_text():
+    words = "A sentence that is long enough to count as text of its own, with a few words more. "
+    page = f"""<div class="wrap no-sidebar"><h2 id="search">Search trees</h2><p>{words}</p><section id="related-work"><p>{words}</p>
+    </section><div class="cookie-notice"><p>We use them</div><div class="site-footer">Imprint</div></div>"""
+    assert page_text.main_text(page).split("\n\n") == ["Search trees", words.strip(), words.strip()]
+    # An element that holds most of the page is kept, but a menu in it is not.
+    page = f"<form><div class=widget><ul class=menu><li><a href=/>Home</a></ul><p>{words}</p></div></form><p>End"
+    assert page_text.main_text(page) == f"{words.strip()}\n\nEnd"
+
+
 def test_text_column_is_replaced(spark):
     pages = spark.createDataFrame([(1, "<p>a", "old"), (None, None, None)], "page_id long, html string, text string")
     got = page_text.extract_text(pages)
