@@ -1,7 +1,8 @@
 """Main text of web pages by the distribution of text over their lines.
 
 Markup is stripped so that each block of a page is a line. Menus, footers, forms,
-adverts, comments and the like are lines without length. Text lengths are summed over
+adverts, comments and the like are lines without length. If the page has an article or
+main element with text, every other line in it is kept. Else text lengths are summed over
 windows of ``WINDOW`` lines: where the sum rises from zero the text surges, where it
 falls back to zero it dives. Everything between a surge and its dive is kept if a
 window in between holds ``ENOUGH`` characters; if none does, the longest stretch is.
@@ -159,8 +160,8 @@ def lines_of(html: str) -> list[tuple[str, bool, bool]]:
 def main_text(html: str | None, window: int = WINDOW, enough: int = ENOUGH) -> str:
     """The page's main text, its blocks parted by an empty line; empty if there is none."""
     lines = lines_of(html or "")
-    if any(own and within for _, own, within in lines):
-        lines = [(text, own and within, within) for text, own, within in lines]
+    if article := [text for text, own, within in lines if own and within]:
+        return "\n\n".join(article)
     sizes = [len(text) * own for text, own, _ in lines]
     stretches, surge, peak, total = [], None, 0, 0
     for i in range(len(sizes) + 1):

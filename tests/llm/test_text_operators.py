@@ -205,6 +205,12 @@ def test_names_that_only_contain_a_word_for_asides_keep_their_text():
     assert page_text.main_text(page) == f"{words.strip()}\n\nEnd"
 
 
+def test_short_lines_of_an_article_are_kept_beside_long_ones():
+    box = "<div class=toc><p>One<p>Two<p>Three</div>"
+    page = f"<p>Elsewhere<article><h1>Title</h1>{box}<p>{'long ' * 100}</p>{box}<p>Last words.</article>"
+    assert page_text.main_text(page) == f"Title\n\n{('long ' * 100).strip()}\n\nLast words."
+
+
 def test_text_column_is_replaced(spark):
     pages = spark.createDataFrame([(1, "<p>a", "old"), (None, None, None)], "page_id long, html string, text string")
     got = page_text.extract_text(pages)
