@@ -1,12 +1,13 @@
 """Personal data in texts: fixed forms first, then what stands where such data stand.
 
 Every text is searched for e-mail addresses, IP addresses, card numbers and phone
-numbers in their usual forms. These are the seeds. The words before a seed are a
-lexical pattern ("call me at"), and patterns and the identifiers found after them
+numbers in their usual forms. These are the seeds. The last word before a seed, the last
+two and the last three are lexical patterns ("at", "me at", "call me at"), and patterns and the identifiers found after them
 form a graph that Spark scores in turns: a pattern is as sure of a kind as the
 identifiers it stands before, an identifier as its patterns. Patterns that stand
 before enough seeds and are sure enough then tell identifiers in forms that the
-fixed search misses, such as a phone number without a country code.
+fixed search misses, such as a phone number without a country code or an IP address
+with brackets around its dots.
 
 Spans are counted in code points, with the end exclusive.
 """
@@ -14,7 +15,9 @@ Spans are counted in code points, with the end exclusive.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from ipaddress import AddressValueError, IPv6Address
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -24,8 +27,8 @@ from pyspark.sql import functions as F
 from hitroll.llm.shared import written
 
 KINDS = ("email", "ip", "card", "phone")
-#: Words of a pattern, and the characters looked at for them.
-CONTEXT_WORDS, CONTEXT_CHARACTERS = 2, 60
+#: Words of the longest pattern, and the characters looked at for them.
+CONTEXT_WORDS, CONTEXT_CHARACTERS = 3, 90
 #: Turns of scoring, distinct seeds that a pattern needs, and the score from which it is believed.
 TURNS, ENOUGH_SEEDS, SURE = 3, 5, 0.8
 
@@ -38,6 +41,8 @@ NOT_DIGIT = re.compile(r"[^0-9]+")
 #: Looser forms that only a pattern can confirm. Each kind's digits must be this many.
 LOOSE_NUMBER = re.compile(r"(?<![\w.+-])\(?[0-9](?:[ ().-]{0,2}[0-9]){6,18}(?![\w-])")
 LOOSE_EMAIL = re.compile(r"(?<!\S)[^\s@<>()\[\],;:]{1,64}(?:@|\(at\)|\[at\])[^\s@<>()\[\],;:]{1,255}")
+LOOSE_IP = re.compile(r"(?<![\w.])[0-9]{1,3}(?: ?(?:\.|[\[(](?:\.|dot)[\])]) ?[0-9]{1,3}){3}(?!\w|\.[0-9])")
+IP_6 = re.compile(r"(?<![\w:.])[0-9A-Fa-f]{0,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w:])")
 LOOSE_DIGITS = {"card": (13, 19), "phone": (7, 15)}
 
 Span = tuple[str, int, int]
@@ -79,24 +84,46 @@ def fixed_forms(text: str) -> list[Span]:
     return out
 
 
-def _loose_forms(text: str, taken: list[Span]) -> Iterator[tuple[int, int]]:
-    """Spans that may be personal data and touch none of those already found."""
-    for form in (LOOSE_NUMBER, LOOSE_EMAIL) if "@" in text or "at)" in text or "at]" in text else (LOOSE_NUMBER,):
-        for m in form.finditer(text):
-            if all(m.end() <= a or m.start() >= b for _, a, b in taken):
-                yield m.span()
-
-
-def _pattern(text: str, start: int) -> str:
-    """The words before a span, in lower case and without the ends that punctuation makes."""
-    words = text[max(0, start - CONTEXT_CHARACTERS) : start].lower().split()
-    return " ".join(words[-CONTEXT_WORDS:])
+def _is_ip_6(address: str) -> bool:
+    try:
+        return IPv6Address(address).packed != bytes(16)
+    except AddressValueError:
+        return False
+
+
+def _loose_forms(text: str, taken: list[Span]) -> dict[tuple[int, int], list[str]]:
+    """Spans that may be personal data and touch none of those already found, with the kinds that they may be."""
+    found = defaultdict(list)
+    for m in LOOSE_NUMBER.finditer(text):
+        digits = len(NOT_DIGIT.sub("", m.group()))
+        found[m.span()] += [kind for kind, (least, most) in LOOSE_DIGITS.items() if least <= digits <= most]
+    if "@" in text or "at)" in text or "at]" in text:
+        for m in LOOSE_EMAIL.finditer(text):
+            found[m.span()].append("email")
+    for m in LOOSE_IP.finditer(text):
+        if all(int(part) <= 255 for part in NOT_DIGIT.split(m.group())):
+            found[m.span()].append("ip")
+    if text.count(":") > 1:
+        for m in IP_6.finditer(text):
+            if _is_ip_6(m.group()):
+                found[m.span()].append("ip")
+    return {(start, end): kinds for (start, end), kinds in found.items() if all(end <= a or start >= b for _, a, b in taken)}
+
+
+def _patterns(text: str, start: int) -> list[str]:
+    """The last word before a span, the last two and so on, in lower case."""
+    first = max(0, start - CONTEXT_CHARACTERS)
+    words = text[first:start].lower().split()
+    if first and words and not text[first - 1].isspace() and not text[first].isspace():
+        del words[0]  # only its end was looked at
+    return [" ".join(words[-n:]) for n in range(1, min(CONTEXT_WORDS, len(words)) + 1)]
 
 
 def _mentions(docs: DataFrame, text: str) -> DataFrame:
-    """Each row's number and key with what stands in its text: (kind or null, start, end, pattern, identifier)."""
+    """Each row's number and key with what stands in its text: (kind or null, kinds that it may be, start, end, patterns, identifier)."""
+    names = pa.list_(pa.string())
     mention = pa.list_(
-        pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("pattern", pa.string()), ("identifier", pa.string())])
+        pa.struct([("kind", pa.string()), ("may", names), ("start", pa.int32()), ("end", pa.int32()), ("patterns", names), ("identifier", pa.string())])
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,12 +132,13 @@ def _mentions(docs: DataFrame, text: str) -> DataFrame:
             found = []
             for value in batch.column(1):
                 whole = value.as_py() or ""
-                spans = fixed_forms(whole)
-                spans += [(None, a, b) for a, b in _loose_forms(whole, spans)]
+                fixed = fixed_forms(whole)
+                spans = [(k, [k], a, b) for k, a, b in fixed]
+                spans += [(None, may, a, b) for (a, b), may in _loose_forms(whole, fixed).items()]
                 found.append(
                     [
-                        {"kind": k, "start": a, "end": b, "pattern": _pattern(whole, a), "identifier": whole[a:b].lower()}
-                        for k, a, b in spans
+                        {"kind": k, "may": may, "start": a, "end": b, "patterns": _patterns(whole, a), "identifier": whole[a:b].lower()}
+                        for k, may, a, b in spans
                     ]
                 )
             rows = pa.array(range(row, row + len(found)), pa.int64())
@@ -118,16 +146,16 @@ def _mentions(docs: DataFrame, text: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([rows, batch.column(0), pa.array(found, mention)], names=["row", "key", "mentions"])
 
     key_type = docs.schema[0].dataType.simpleString()
-    item = "struct<kind:string,start:int,end:int,pattern:string,identifier:string>"
+    item = "struct<kind:string,may:array<string>,start:int,end:int,patterns:array<string>,identifier:string>"
     return docs.mapInArrow(search, f"row long, key {key_type}, mentions array<{item}>")
 
 
 def sure_patterns(mentions: DataFrame) -> DataFrame:
     """(pattern, kind, score) of the patterns that tell a kind.
 
-    ``mentions`` has one row for each mention: (pattern, identifier, kind or null).
+    ``mentions`` has one row for each mention and pattern: (pattern, identifier, kind or null).
     """
-    edges = mentions.filter("pattern != ''").groupBy("pattern", "identifier").agg(F.max("kind").alias("seed"))
+    edges = mentions.groupBy("pattern", "identifier").agg(F.max("kind").alias("seed"))
     sizes = edges.groupBy("pattern").agg(F.count("*").alias("identifiers"))
     seeds = edges.filter("seed is not null").select("identifier", F.col("seed").alias("kind"), F.lit(1.0).alias("score")).distinct()
     # Only patterns with enough seeds can be believed, so only they are scored.
@@ -155,15 +183,11 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     by start. Null and empty texts have none. Repeated rows each get their own.
     """
     rows = written(_mentions(docs.select(F.col(key), F.col(text)), text), "mentions")
-    single = rows.select("row", F.explode("mentions").alias("m")).select("row", "m.*")
+    single = rows.select("row", F.explode("mentions").alias("m")).select("row", "m.*", F.explode("m.patterns").alias("pattern"))
     patterns = sure_patterns(single.select("pattern", "identifier", "kind"))
-    digits = F.length(F.regexp_replace("identifier", "[^0-9]", ""))
-    fits = (F.col("p.kind") == "email") & F.col("identifier").rlike(r"@|[(\[]at[)\]]")
-    for kind, (least, most) in LOOSE_DIGITS.items():
-        fits |= (F.col("p.kind") == kind) & digits.between(least, most) & ~F.col("identifier").contains("@")
     added = (
-        single.filter("kind is null").drop("kind").join(patterns.alias("p"), "pattern").filter(fits)
-        .groupBy("row", "start", "end").agg(F.max_by("p.kind", "p.score").alias("kind"))
+        single.filter("kind is null").drop("kind").join(patterns.alias("p"), "pattern").filter(F.array_contains("may", F.col("p.kind")))
+        .groupBy("row", "start", "end").agg(F.max_by("p.kind", F.struct("p.score", F.length("pattern"), "p.kind")).alias("kind"))
         .groupBy("row").agg(F.collect_list(F.struct("kind", "start", "end")).alias("added"))
     )
     kinds = F.array(*map(F.lit, KINDS))

@@ -185,6 +185,17 @@ def test_patterns_find_numbers_without_the_usual_form(spark, odd):
     assert spark.range(1).select(personal_data.redacted(F.lit("abcdefg"), spans)).first()[0] == "ab[PHONE]fg"
 
 
+def test_labels_after_changing_words_are_learned(spark):
+    # Made-up names, phone numbers and addresses.
+    rows = [(i, f"Name{i} phone: +1 (555) 010-{1000 + i}, Host{i} address 10.0.0.{i}") for i in range(12)]
+    rows += [(20, "Jones phone: 555 010 7788"), (21, "Spare address 10.0.0[.]77 and"), (22, "Other address 2001:db8::7, up"),
+             (23, "at 12:30:45 or 10[.]0[.]0[.]9")]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, DOCS)).filter("doc_id >= 20").collect()
+    texts = dict(rows)
+    got = {r.doc_id: [(s.kind, texts[r.doc_id][s.start : s.end]) for s in r.spans] for r in found}
+    assert got == {20: [("phone", "555 010 7788")], 21: [("ip", "10.0.0[.]77")], 22: [("ip", "2001:db8::7")], 23: []}
+
+
 def test_main_text_is_the_article():
     page = """<html><head><title>T</title><style>p{}</style></head><body class="has-sidebar"><nav><a href=/>Home</a><li>News</nav>
     <div class="ad">Buy &amp; save now, today only, all of it must go</div><article><h1>Head&shy;line</h1><p>First   <b>bold</b>
