@@ -24,8 +24,16 @@ def _identity() -> Column:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no language: those without a text or without any letter."""
-    told = language.identify(docs, language.train(docs))
+    """Drop documents in no language: those without a text or without any letter.
+
+    Only the prediction ``und`` rejects a document. Every predicted language is kept, also
+    an ambiguous one. If no document has a language to learn from, nothing is predicted,
+    and all texts with a letter are kept.
+    """
+    model = language.train(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    told = language.identify(docs, model)
     return told.filter(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
 
 

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from hitroll.llm import decontamination, language, packing, page_text, personal_data, suffix_tree, token_store
 from hitroll.llm.encoder import Encoder, default_tokenizer, definition
 
@@ -105,6 +106,13 @@ def test_language_of_held_out_sentences(spark, odd, none):
     assert language.identify(none, model).count() == 0
 
 
+def test_texts_are_kept_if_no_language_is_known(spark, odd):
+    docs = odd.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    lettered = [t for _, t in ODD if any(map(str.isalpha, t or ""))]
+    assert kept.columns == docs.columns and sorted(r.text for r in kept.collect()) == sorted(lettered)
+
+
 @pytest.mark.parametrize("n", [1, 2, 4, 7, 30])
 def test_codewords_are_apart(n):
     code = language.codewords(n)
