@@ -2,14 +2,14 @@
 
 The tree predicts each byte of a text from the longest run of bytes before it that
 the tree has as a state (Ron, Singer and Tishby, "The Power of Amnesia", 1996). A
-context becomes a state if it makes up at least ``LEAST_SHARE`` of the training text
-and what follows it diverges from what follows the next shorter context, or if a
-longer state needs it. Each state's distribution is smoothed with that of its parent,
-and the first with an even one. The share bounds the number of states, so the tree
-fits in every task however large the corpus is.
+context becomes a state if it stands in the training text ``LEAST`` times and what
+follows it diverges from what follows the next shorter context, or if a longer state
+needs it. Each state's distribution is smoothed with that of its parent, and the first
+with an even one.
 
-Word frequencies have no such bound. Words that make up at least ``FREQUENT_SHARE`` of
-the training text are few and go to the tasks; all other words are looked up by a join.
+The tree and the word frequencies grow with the corpus, so they stay tables. Words, and
+bytes with their contexts, that make up a certain share of the training text are few
+and go to the tasks with their probabilities; all others are looked up by a join.
 
 Texts are taken in lower case (A to Z) as words parted by single spaces, with an end.
 """
@@ -22,20 +22,21 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.core.broadcast import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitroll.llm.perfect_hash import mixed
 from hitroll.llm.shared import blocks_of, written
 
-#: Bytes of the longest context.
-DEPTH = 5
-LEAST_SHARE = 2e-6
+#: Bytes of the longest context. With the byte that follows they fill a 64-bit number.
+DEPTH = 7
+#: Times that a context must stand in the training text to be a state.
+LEAST = 10
 #: Divergence, in nats a byte, from which a context is worth a state.
 DIVERGENCE = 0.01
-#: What follows a context more rarely than this share of the training text is left to smoothing.
-LEAST_PAIR_SHARE = 1e-7
-FREQUENT_SHARE = 1e-6
+#: Shares of the training text from which states, byte runs and words go to the tasks.
+FREQUENT_STATE_SHARE, FREQUENT_RUN_SHARE, FREQUENT_SHARE = 1e-5, 5e-8, 1e-6
 #: Added to each word's count in the frequency score.
 ADDED = 0.1
 
@@ -132,15 +133,17 @@ def _counts(docs: DataFrame) -> DataFrame:
 
 
 @dataclass
-class SuffixTree:
+class TreeTop:
+    """The frequent states of a suffix tree. All shorter contexts of a frequent one are frequent too."""
+
     #: For each depth the states' contexts in ascending order, how often each stands, and how many bytes follow it.
     contexts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
     #: For each depth the runs of context and next byte in ascending order, and their counts.
     pairs: list[tuple[np.ndarray, np.ndarray]]
 
-    def log10(self, runs: np.ndarray) -> np.ndarray:
-        """log10 of the probability of each run's last byte after the bytes before it."""
-        p = np.full(len(runs), 1 / 256)
+    def reach(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each run's depth of the longest frequent state (-1 for none), and the probability of its last byte there."""
+        p, deepest = np.full(len(runs), 1 / 256), np.full(len(runs), -1, np.int32)
         state = np.ones(len(runs), bool)
         for depth, ((contexts, totals, kinds), (pairs, counts)) in enumerate(zip(self.contexts, self.pairs)):
             pair = runs & np.uint64(256 ** (depth + 1) - 1)
@@ -151,7 +154,8 @@ class SuffixTree:
             n_at, seen = _find(pairs, pair)
             n = np.where(seen, counts[n_at], 0)
             p = np.where(state, (n + kinds[at] * p) / (totals[at] + kinds[at]), p)
-        return np.log10(p)
+            deepest[state] = depth
+        return deepest, p
 
 
 def _find(sorted_: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -159,67 +163,113 @@ def _find(sorted_: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return at, sorted_[at] == wanted
 
 
-def grow(runs: DataFrame) -> SuffixTree:
-    """The tree of ``runs`` (code, n): DEPTH bytes of context and the byte that follows, with their counts."""
-    total = runs.agg(F.sum("n")).first()[0] or 0
-    if not total:
-        return SuffixTree([], [])
-    masks = F.array(*[F.lit(256 ** (d + 1) - 1) for d in range(DEPTH + 1)])
+def _last_bytes(code: Column, n: Column) -> Column:
+    """The last ``n`` bytes of a run, 0 to 8."""
+    masks = F.array(*[F.lit(256**k - 1 if k < 8 else -1).cast("long") for k in range(DEPTH + 2)])
+    return code.bitwiseAND(F.element_at(masks, n + 1))
+
+
+def _columns(df: DataFrame) -> list[np.ndarray]:
+    """The columns of a small table, without an object for each row."""
+    return [column.to_numpy() for column in df.toArrow().columns]
+
+
+def grow(runs: DataFrame) -> DataFrame:
+    """The states (depth, context, total, kinds, follows) of the tree of ``runs`` (code, n).
+
+    A run is DEPTH bytes of context and the byte that follows. ``follows`` maps each byte
+    that follows a state to its count; there are ``kinds`` of them, ``total`` times together.
+    """
     pairs = (
-        runs.select(F.posexplode(masks).alias("depth", "mask"), "code", "n")
-        .groupBy("depth", F.col("code").bitwiseAND(F.col("mask")).alias("pair"))
-        .agg(F.sum("n").alias("n"))
-        .filter((F.col("depth") == 0) | (F.col("n") >= LEAST_PAIR_SHARE * total))
-        .withColumn("context", F.shiftrightunsigned("pair", 8))
+        runs.select(F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("depth"), "code", "n")
+        .groupBy("depth", _last_bytes(F.col("code"), F.col("depth") + 1).alias("pair")).agg(F.sum("n").alias("n"))
+    )
+    contexts = (
+        pairs.groupBy("depth", F.shiftrightunsigned("pair", 8).alias("context"))
+        .agg(F.sum("n").alias("total"), F.collect_list(F.struct(F.col("pair").bitwiseAND(F.lit(255)).cast("int").alias("byte"), "n")).alias("follows"))
+        .filter((F.col("depth") == 0) | (F.col("total") >= LEAST))
+        .select("depth", "context", "total", F.size("follows").alias("kinds"), F.map_from_entries("follows").alias("follows"))
     )
-    pairs = written(pairs, "suffix-pairs")
-    contexts = pairs.groupBy("depth", "context").agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
-    shares = pairs.join(contexts, ["depth", "context"]).select("depth", "context", "pair", "n", "total", (F.col("n") / F.col("total")).alias("p"))
+    contexts = written(contexts, "suffix-contexts")
     # The next shorter context has lost its farthest byte.
-    shorter = F.element_at(masks, F.col("depth"))
-    parent = shares.select((F.col("depth") + 1).alias("depth"), F.col("pair").alias("parent"), F.col("p").alias("parent_p"))
+    parents = contexts.select((F.col("depth") + 1).alias("depth"), F.col("context").alias("parent"), F.col("total").alias("parent_total"), F.col("follows").alias("parent_follows"))
+    shares = (
+        contexts.filter("depth > 0").withColumn("parent", _last_bytes(F.col("context"), F.col("depth") - 1)).join(parents, ["depth", "parent"])
+        .select("depth", "context", "total", "parent_total", "parent_follows", F.explode("follows").alias("byte", "n"))
+        .select("depth", "context", (F.col("n") / F.col("total")).alias("p"), (F.element_at("parent_follows", F.col("byte")) / F.col("parent_total")).alias("parent_p"))
+    )
     diverging = (
-        shares.filter("depth > 0").withColumn("parent", F.col("pair").bitwiseAND(shorter)).join(parent, ["depth", "parent"])
-        .groupBy("depth", "context", "total").agg(F.sum(F.col("p") * F.log(F.col("p") / F.col("parent_p"))).alias("divergence"))
-        .filter((F.col("total") >= LEAST_SHARE * total) & (F.col("divergence") >= DIVERGENCE))
+        shares.groupBy("depth", "context").agg(F.sum(F.col("p") * F.log(F.col("p") / F.col("parent_p"))).alias("divergence"))
+        .filter(F.col("divergence") >= DIVERGENCE)
     )
     # A state's shorter contexts are states too; one of no length is the root.
-    states = diverging.select(
-        F.explode(F.sequence(F.lit(0), "depth")).alias("short"), "context"
-    ).select(F.col("short").alias("depth"), F.expr(f"context & element_at(array({', '.join(str(256**d - 1) + 'L' for d in range(DEPTH + 1))}), short + 1)").alias("context"))
+    states = diverging.select(F.explode(F.sequence(F.lit(0), "depth")).alias("short"), "context").select(
+        F.col("short").alias("depth"), _last_bytes(F.col("context"), F.col("short")).alias("context")
+    )
     root = contexts.filter("depth = 0").select("depth", "context")
-    kept = states.unionByName(root).distinct()
-    nodes = contexts.join(kept, ["depth", "context"]).toPandas().sort_values(["depth", "context"])
-    edges = pairs.join(kept, ["depth", "context"]).select("depth", "pair", "n").toPandas().sort_values(["depth", "pair"])
-    at = lambda table, d, *names: tuple(table.loc[table["depth"] == d, c].to_numpy() for c in names)
-    depths = sorted(nodes["depth"].unique())
-    unsigned = lambda first, *rest: (first.astype(np.uint64), *rest)
-    return SuffixTree(
-        [unsigned(*at(nodes, d, "context", "total", "kinds")) for d in depths],
-        [unsigned(*at(edges, d, "pair", "n")) for d in depths],
+    return written(contexts.join(states.unionByName(root).distinct(), ["depth", "context"]), "suffix-states")
+
+
+def top_of(states: DataFrame, total: int) -> TreeTop:
+    """The states that make up at least ``FREQUENT_STATE_SHARE`` of the ``total`` bytes, and the root."""
+    top = states.filter((F.col("depth") == 0) | (F.col("total") >= FREQUENT_STATE_SHARE * total))
+    nodes = _columns(top.select("depth", "context", "total", "kinds"))
+    edges = _columns(top.select("depth", "context", F.explode("follows").alias("byte", "n")).select(
+        "depth", F.shiftleft("context", 8).bitwiseOR(F.col("byte").cast("long")).alias("pair"), "n"
+    ))
+
+    def at(table: list[np.ndarray], depth: int) -> tuple[np.ndarray, ...]:
+        code, *rest = (column[table[0] == depth] for column in table[1:])
+        order = np.argsort(code.view(np.uint64))
+        return code.view(np.uint64)[order], *(column[order] for column in rest)
+
+    depths = np.unique(nodes[0])
+    return TreeTop([at(nodes, d) for d in depths], [at(edges, d) for d in depths])
+
+
+def run_scores(runs: DataFrame, states: DataFrame, top: Broadcast) -> DataFrame:
+    """(code, log): log10 of the probability of each distinct run's last byte after the bytes before it."""
+
+    def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            depth, p = top.value.reach(batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(depth), pa.array(p)], names=["code", "reached", "p"])
+
+    # The last depth has no state, so that every run has a row.
+    deeper = runs.select("code").mapInArrow(reach, "code long, reached int, p double").select(
+        "code", "p", F.explode(F.sequence(F.col("reached") + 1, F.lit(DEPTH + 1))).alias("depth")
+    )
+    context = F.when(F.col("depth") <= DEPTH, _last_bytes(F.shiftrightunsigned("code", 8), F.least("depth", F.lit(DEPTH)))).otherwise(F.col("code"))
+    byte = F.col("code").bitwiseAND(F.lit(255)).cast("int")
+    step = F.struct("depth", F.coalesce(F.try_element_at("follows", byte), F.lit(0)).alias("n"), "total", "kinds")
+    smoothed = lambda p, s: (s["n"] + s["kinds"] * p) / (s["total"] + s["kinds"])
+    return (
+        deeper.withColumn("context", context).join(states, ["depth", "context"], "left")
+        .groupBy("code").agg(F.first("p").alias("p"), F.collect_list(F.when(F.col("total").isNotNull(), step)).alias("steps"))
+        .select("code", F.log10(F.aggregate(F.array_sort("steps"), F.col("p"), smoothed)).alias("log"))
     )
 
 
 class _Memory:
-    """Probabilities of byte runs met before; most runs of a text are frequent ones."""
+    """log10 of the probabilities of frequent byte runs, with those met last at hand; NaN for all other runs."""
 
-    def __init__(self, tree: SuffixTree):
-        self.tree = tree
+    def __init__(self, frequent: np.ndarray, logs: np.ndarray):
+        self.frequent, self.logs = frequent, logs
         self.runs = np.full(REMEMBERED, ~np.uint64(0))
-        self.values = np.zeros(REMEMBERED)
+        self.values = np.full(REMEMBERED, np.nan)
 
     def log10(self, runs: np.ndarray) -> np.ndarray:
+        if not len(self.frequent):
+            return np.full(len(runs), np.nan)
         slot = (runs * np.uint64(BASE)) >> np.uint64(64 - REMEMBERED.bit_length() + 1)
         out = self.values[slot]
         new = np.flatnonzero(self.runs[slot] != runs)
         if len(new):
-            distinct, at = np.unique(runs[new], return_inverse=True)
-            values = self.tree.log10(distinct)
-            out[new] = values[at]
-            slots = (distinct * np.uint64(BASE)) >> np.uint64(64 - REMEMBERED.bit_length() + 1)
+            at, known = _find(self.frequent, runs[new])
+            out[new] = np.where(known, self.logs[at], np.nan)
             # Of several runs with one slot the last stays, in both arrays.
-            last = len(slots) - 1 - np.unique(slots[::-1], return_index=True)[1]
-            self.runs[slots[last]], self.values[slots[last]] = distinct[last], values[last]
+            self.runs[slot[new]] = runs[new]
+            self.values[slot[new]] = out[new]
         return out
 
 
@@ -233,22 +283,34 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
     """
     counts = written(_counts(training.select(F.col(text))), "corpus-counts")
     words = counts.filter("kind = 'w'").select(F.col("code").alias("word"), "n")
-    tree = grow(counts.filter("kind = 'r'"))
+    runs = counts.filter("kind = 'r'").select("code", "n")
+    states = grow(runs)
+    size = runs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    top = docs.sparkSession.sparkContext.broadcast(top_of(states, size))
+    codes, run_logs = _columns(run_scores(runs.filter(F.col("n") >= max(1, FREQUENT_RUN_SHARE * size)), states, top))
+    codes = codes.view(np.uint64)
+    by_code = np.argsort(codes)
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    often = words.filter(F.col("n") >= max(1, FREQUENT_SHARE * tokens)).toPandas()
-    hashes = often["word"].to_numpy(np.int64).view(np.uint64)
+    hashes, often = _columns(words.filter(F.col("n") >= max(1, FREQUENT_SHARE * tokens)))
+    hashes = hashes.view(np.uint64)
     order = np.argsort(hashes)
-    shipped = docs.sparkSession.sparkContext.broadcast((tree, hashes[order], np.log10(often["n"].to_numpy(float) + ADDED)[order]))
+    shipped = docs.sparkSession.sparkContext.broadcast(
+        (codes[by_code], run_logs[by_code], hashes[order], np.log10(often + ADDED)[order])
+    )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, frequent, logs = shipped.value
-        reader, memory = Reader(), _Memory(tree)
+        *common, frequent, logs = shipped.value
+        reader, memory = Reader(), _Memory(*common)
         row = TaskContext.get().partitionId() << 36
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for a, b in blocks_of(texts, BLOCK_CHARACTERS):
                 reader.read(texts[a:b])
-                told = np.where(reader.bytes == BEFORE[0], 0.0, memory.log10(reader.runs()))
+                runs = reader.runs()
+                told = np.where(reader.bytes == BEFORE[0], 0.0, memory.log10(runs))
+                rare_runs = np.flatnonzero(np.isnan(told))
+                told[rare_runs] = 0.0
+                run_cuts = np.append(np.searchsorted(rare_runs, reader.starts), len(rare_runs)).astype(np.int32)
                 tokens, starts = reader.words()
                 at, known = _find(frequent, tokens) if len(frequent) else (np.zeros(len(tokens), int), np.zeros(len(tokens), bool))
                 base = np.where(known, logs[at], 0.0) if len(frequent) else np.zeros(len(tokens))
@@ -260,13 +322,14 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
                         pa.array(np.diff(np.append(starts, len(tokens)))), pa.array(np.add.reduceat(known, starts, dtype=np.int64)),
                         pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(told, reader.starts)),
                         pa.ListArray.from_arrays(cuts, tokens[rare].view(np.int64)),
+                        pa.ListArray.from_arrays(run_cuts, runs[rare_runs].view(np.int64)),
                     ],
-                    names=["row", "key", "n_tokens", "frequent", "base", "score", "rare"],
+                    names=["row", "key", "n_tokens", "frequent", "base", "score", "rare", "rare_runs"],
                 )
                 row += b - a
 
     key_type = docs.schema[key].dataType.simpleString()
-    schema = f"row long, key {key_type}, n_tokens long, frequent long, base double, score double, rare array<long>"
+    schema = f"row long, key {key_type}, n_tokens long, frequent long, base double, score double, rare array<long>, rare_runs array<long>"
     scored = written(docs.select(F.col(key), F.col(text)).mapInArrow(score, schema), "text-scores")
     looked_up = (
         scored.select("row", F.explode("rare").alias("word"))
@@ -274,12 +337,17 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
         .groupBy("row")
         .agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + ADDED)).alias("rare_base"), F.count("n").alias("rare_known"))
     )
+    rare_runs = scored.select("row", F.explode("rare_runs").alias("code"))
+    told = (
+        rare_runs.join(run_scores(rare_runs.select("code").distinct(), states, top), "code")
+        .groupBy("row").agg(F.sum("log").alias("rare_score"))
+    )
     norm = float(np.log10(tokens + ADDED * (distinct + 1)))
-    return scored.drop("rare").join(looked_up, "row", "left").select(
+    return scored.drop("rare", "rare_runs").join(looked_up, "row", "left").join(told, "row", "left").select(
         F.col("key").alias(key),
         "n_tokens",
         (F.col("frequent") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("rare_base", F.lit(0.0)) - F.col("n_tokens") * norm).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"),
     )

@@ -260,6 +260,21 @@ def test_word_scores_equal_direct_counts_and_the_tree_knows_contexts(spark, odd,
     assert all(r.n_known == 0 for r in suffix_tree.score_texts(odd, none).collect())
 
 
+def test_long_and_rare_contexts_count_and_may_be_looked_up(spark, monkeypatch):
+    rng = random.Random(8)
+    filler = [(i, "".join(rng.choices("abcdefgh ", k=4000))) for i in range(100)]
+    endings = [(1000 + i, text) for i in range(12) for text in ("qlophon1", "zlophon2")]
+    docs = spark.createDataFrame([(1, "qlophon1"), (2, "qlophon2")], DOCS)
+    training = spark.createDataFrame(filler + endings, DOCS)
+    score = lambda: {r.doc_id: r.score for r in suffix_tree.score_texts(docs, training).collect()}
+    got = score()
+    assert got[1] > got[2] + 0.5
+    # What goes to the tasks changes no score.
+    for name in ("FREQUENT_STATE_SHARE", "FREQUENT_RUN_SHARE"):
+        monkeypatch.setattr(suffix_tree, name, 0.01)
+    assert score() == pytest.approx(got)
+
+
 def test_checksum_of_ids_is_little_endian(spark):
     ids = np.array([1, 70000], "<u4").tobytes()
     assert spark.createDataFrame([(bytearray(ids),)], "ids binary").select(F.crc32("ids")).first()[0] == zlib.crc32(ids)
