@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitroll.llm import (
-    decontamination, language, nearest, packing, page_text, personal_data, simhash, suffix_tree, token_store, web_archive,
+    decontamination, language, mixing, nearest, packing, page_text, personal_data, simhash, suffix_tree, token_store, web_archive,
 )
 from hitroll.session import new_run_dir
 from hitroll.sources.tables import read_table
@@ -98,3 +98,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors, by cosine, of every fiftieth vector."""
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
     return nearest.search(nearest.build_index(vectors), vectors.filter(F.col("vec_id") % 50 == 0))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix takes in which the sources weigh 3, 1, 2, 3, 1, 2 and so on."""
+    return mixing.mix_sources(read_table(spark, data_dir, "documents"))
