@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitroll.llm import (
-    decontamination, language, mixing, nearest, packing, page_text, personal_data, simhash, suffix_tree, token_store, web_archive,
+    decontamination, language, mixing, nearest, packing, page_text, personal_data, ranked_search, simhash, suffix_tree, token_store, web_archive,
 )
 from hitroll.session import new_run_dir
 from hitroll.sources.tables import read_table
@@ -103,3 +103,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix takes in which the sources weigh 3, 1, 2, 3, 1, 2 and so on."""
     return mixing.mix_sources(read_table(spark, data_dir, "documents"))
+
+
+def documents_for_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that fit the words of each benchmark item best."""
+    index = ranked_search.build_index(read_table(spark, data_dir, "documents"))
+    return ranked_search.search(index, read_table(spark, data_dir, "benchmark"))
