@@ -119,3 +119,18 @@ def clean_sequence(c: Column | str) -> Column:
 def reverse_complement(c: Column | str) -> Column:
     """Reverse complement of an upper-case sequence: A<->T, C<->G, others kept."""
     return F.reverse(F.translate(_col(c), "ACGT", "TGCA"))
+
+
+#: Amino acids of the standard genetic code, by codon in the order TTT, TTC, TTA, TTG, TCT, ..., GGG; * ends a protein.
+AMINO_ACIDS = "FFLLSSSSYY**CC*WLLLLPPPPHHQQRRRRIIIMTTTTNNKKSSRRVVVVAAAADDEEGGGG"
+
+
+def is_base(c: Column | str) -> Column:
+    """Whether a letter is A, C, G or T."""
+    return _col(c).isin("A", "C", "G", "T")
+
+
+def amino_acid(codon: Column | str) -> Column:
+    """The amino acid of a codon in the standard genetic code; NULL unless it is three of A, C, G and T."""
+    number = F.conv(F.translate(_col(codon), "TCAG", "0123"), 4, 10).cast("int")
+    return F.when(_col(codon).rlike("^[ACGT]{3}$"), F.substring(F.lit(AMINO_ACIDS), number + 1, F.lit(1)))

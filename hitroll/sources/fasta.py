@@ -35,15 +35,20 @@ def read_fasta(spark: SparkSession, path: str) -> DataFrame:
     """Parse FASTA files into (id, header, seq, length).
 
     Records are split on "\\n>" by the text reader, so a file splits across tasks and
-    no record is assembled on one machine; only the very first record keeps its
-    leading '>'. The id is the header's first token; a '>' inside a header stays.
+    no record is assembled on one machine. Only a file's first record keeps the '>' that
+    starts it; any other '>' belongs to the header. The id is the header's first token.
     """
-    raw = spark.read.text(path, lineSep="\n>")
-    rec = F.regexp_replace(F.col("value"), r"^>", "")
-    header = F.regexp_replace(F.regexp_extract(rec, r"^([^\n]*)", 1), r"\r\z", "")
-    body = F.regexp_replace(rec, r"^[^\n]*\n?", "")
+    raw = spark.read.text(path, lineSep="\n>").select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("nth"), "value",
+    )
+    first = raw.filter("block = 0").groupBy("file").agg(F.min("nth").alias("nth")).withColumn("first", F.lit(True))
+    rec = F.when(F.col("first"), F.regexp_replace("value", r"^>", "")).otherwise(F.col("value"))
+    header = F.regexp_replace(F.regexp_extract("rec", r"^([^\n]*)", 1), r"\r\z", "")
+    body = F.regexp_replace("rec", r"^[^\n]*\n?", "")
     return (
-        raw.filter(F.length(F.trim(F.col("value"))) > 0)
+        raw.join(first, ["file", "nth"], "left").filter(F.length(F.trim("value")) > 0)
+        .select(rec.alias("rec"))
         .select(header.alias("header"), body.alias("seq"))
         .select(
             F.regexp_extract("header", TOKEN_PATTERN, 0).alias("id"),
@@ -54,9 +59,9 @@ def read_fasta(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_fasta(records: DataFrame, path: str, width: int = 60) -> None:
-    """Write (header, seq) records as FASTA text, sequences wrapped at ``width``."""
-    wrapped = F.regexp_replace("seq", f"(.{{{width}}})(?!$)", "$1\n")
-    records.select(F.concat(F.lit(">"), "header", F.lit("\n"), wrapped).alias("value")).write.mode(
+def write_fasta(records: DataFrame, path: str, width: int | None = 60) -> None:
+    """Write (header, seq) records as FASTA text, sequences wrapped at ``width`` or, without it, on one line."""
+    seq = F.regexp_replace("seq", f"(.{{{width}}})(?!$)", "$1\n") if width else F.col("seq")
+    records.select(F.concat(F.lit(">"), "header", F.lit("\n"), seq).alias("value")).write.mode(
         "overwrite"
     ).text(path)

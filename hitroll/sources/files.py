@@ -23,8 +23,11 @@ def read_text_lines(spark: SparkSession, path: str, as_one: bool = False) -> Dat
     table has one row per split, so it stays small whatever the data size.
     """
     text = spark.read.text(path, lineSep="\n")
+    if "file" in text.columns:
+        # A declared type keeps names such as 007 as they are.
+        text = spark.read.schema("value string, file string").text(path, lineSep="\n")
     part = F.col("_metadata.file_path")
-    name = F.lit(path) if as_one else F.col("file").cast("string") if "file" in text.columns else part
+    name = F.lit(path) if as_one else F.col("file") if "file" in text.columns else part
     tagged = text.select(
         name.alias("file"),
         part.alias("part"),
