@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -76,3 +76,48 @@ def linear_fit(df: DataFrame, x: str, y: str) -> DataFrame:
         (F.col("my") - slope * F.col("mx")).alias("intercept"),
         r2.alias("r2"),
     )
+
+
+def _upto(first: Column, last: Column) -> Column:
+    """The whole numbers from ``first`` to ``last``, none if that is smaller."""
+    return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<long>"))
+
+
+def _log_choose(n: Column, k: Column) -> Column:
+    """log of the number of ways to choose ``k`` of ``n``."""
+    return F.aggregate(_upto(F.lit(1).cast("long"), k), F.lit(0.0), lambda s, i: s + F.log((n - k + i) / i))
+
+
+def hypergeometric_tail(population: Column, marked: Column, drawn: Column, found: Column) -> Column:
+    """Chance of ``found`` or more marked items when ``drawn`` are drawn from ``population`` without replacement.
+
+    The outcomes on one side of ``found`` are summed from the likeliest on, relative to it, and
+    that one is computed as a logarithm. So the smallest chances are as precise as large ones.
+    """
+    n, m, d, k = (c.cast("long") for c in (population, marked, drawn, found))
+    above = k * (n + 2) > (d + 1) * (m + 1)  # beyond the likeliest outcome the upper side falls
+    first = F.when(above, k).otherwise(k - 1)
+    likelihood = _log_choose(m, first) + _log_choose(n - m, d - first) - _log_choose(n, d)
+    start = F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("sum"))
+
+    def summed(steps: Column, ratio) -> Column:
+        def add(s: Column, i: Column) -> Column:
+            term = s["term"] * ratio(i)
+            return F.struct(term.alias("term"), (s["sum"] + term).alias("sum"))
+
+        return F.exp(likelihood + F.log(F.aggregate(steps, start, add, lambda s: s["sum"])))
+
+    up = summed(_upto(k, F.least(m, d) - 1), lambda i: (m - i).cast("double") * (d - i) / ((i + 1).cast("double") * (n - m - d + i + 1)))
+    least = F.greatest(F.lit(0).cast("long"), d - (n - m))
+    down = summed(F.reverse(_upto(least + 1, k - 1)), lambda i: i.cast("double") * (n - m - d + i) / ((m - i + 1).cast("double") * (d - i + 1)))
+    return F.when(k <= least, 1.0).when(k > F.least(m, d), 0.0).when(above, F.least(up, F.lit(1.0))).otherwise(1 - down)
+
+
+def with_corrected_p(tests: DataFrame, p: str = "p_value", name: str = "q_value") -> DataFrame:
+    """Add ``p`` corrected for the number of tests (Benjamini and Hochberg 1995).
+
+    All tests are ordered in one task, so there should be no more than a catalog has entries.
+    """
+    ranked = tests.withColumn("_rank", F.row_number().over(Window.orderBy(p))).withColumn("_n", F.count("*").over(Window.partitionBy()))
+    onwards = Window.orderBy(p).rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    return ranked.withColumn(name, F.min(F.col(p) * F.col("_n") / F.col("_rank")).over(onwards)).drop("_rank", "_n")

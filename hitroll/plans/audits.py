@@ -26,6 +26,7 @@ from hitroll.functions.text import (
     token,
 )
 from hitroll.operators import tables as ops
+from hitroll.operators.cover import greedy_cover
 from hitroll.operators.stats import linear_fit
 from hitroll.operators.topk import top_n_per_group
 from hitroll.plans import rollup
@@ -386,6 +387,17 @@ def pathway_hit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def minimal_pathway_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Few pathways that together explain every KO with hits and a pathway, in the order of their choice."""
+    kmap = rollup.komap(spark, data_dir)
+    hit = rollup.hsa_ko(spark, data_dir).select("ko").distinct()
+    names = kmap.groupBy("path").agg(F.min("path_desc").alias("path_desc"))
+    chosen = greedy_cover(kmap.select("path", "ko").join(hit, "ko", "left_semi"), "path", "ko")
+    return chosen.join(names, "path").select(
+        "step", "path", F.col("new_items").alias("new_kos"), F.col("n_items").alias("n_kos"), "path_desc"
+    )
+
+
 def ko_hits_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares line of total_hits on total_cds across KOs."""
     return linear_fit(rollup.ko_hits(spark, data_dir), "total_cds", "total_hits")

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitroll.operators import tables as ops
 from hitroll.plans import rollup
-from hitroll.session import output_root
-from hitroll.sources.catalog import DEFAULT_DATABASE, TABLE_ORDER, ensure_database, reset_database, save_table
+from hitroll.session import new_run_dir, output_root
+from hitroll.sources.catalog import DEFAULT_DATABASE, TABLE_ORDER, TABLE_SCHEMAS, ensure_database, reset_database, save_table
+from hitroll.sources.tables import table_path
 
 
 def database_location(spark: SparkSession, database: str = DEFAULT_DATABASE) -> str:
@@ -82,58 +83,122 @@ def annotation_lists(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]
 def write_tables(hits: DataFrame, lists: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Write all seven tables in dependency order and return scans of the written tables.
 
-    ``hits`` are typed hits and ``lists`` the loaded annotation lists.
+    ``hits`` are typed hits and ``lists`` the loaded annotation lists. The aligner lines are
+    parsed once: everything after result_blast starts from the stored table.
+    """
+    stored = save_table(hits, "result_blast")
+    return {"result_blast": stored} | annotated_tables(ops.gene_hit_counts(stored), lists, save_table)
+
+
+def annotated_tables(
+    counts: DataFrame, lists: dict[str, DataFrame], save: Callable[[DataFrame, str], DataFrame]
+) -> dict[str, DataFrame]:
+    """Make the six tables that follow from the hits per gene and the lists, each with ``save``.
 
-    The aligner lines are parsed once: hsa_count is computed from the stored
-    result_blast, hsa_ko from the stored hsa_count, and so on, so each stage reads
-    a compact typed table instead of re-tokenising text.
+    Each is computed from those stored before it: hsa_ko from hsa_count, ko_hits from hsa_ko.
     """
-    out: dict[str, DataFrame] = {}
-    out["result_blast"] = save_table(hits, "result_blast")
-    out["hsa_description"] = save_table(lists["hsa_description"], "hsa_description")
-    out["hsa_count"] = save_table(
-        ops.gene_hit_table(out["result_blast"], out["hsa_description"]), "hsa_count"
-    )
-    out["hsa_ko"] = save_table(ops.gene_ko_table(lists["hsa_ko"], out["hsa_count"]), "hsa_ko")
-    out["ko_description"] = save_table(lists["ko_description"], "ko_description")
-    out["ko_hits"] = save_table(ops.ko_hit_table(out["hsa_ko"], out["ko_description"]), "ko_hits")
-    out["KOmap"] = save_table(lists["KOmap"], "KOmap")
+    out = {"hsa_description": save(lists["hsa_description"], "hsa_description")}
+    out["hsa_count"] = save(ops.describe_genes(counts, out["hsa_description"]), "hsa_count")
+    out["hsa_ko"] = save(ops.gene_ko_table(lists["hsa_ko"], out["hsa_count"]), "hsa_ko")
+    out["ko_description"] = save(lists["ko_description"], "ko_description")
+    out["ko_hits"] = save(ops.ko_hit_table(out["hsa_ko"], out["ko_description"]), "ko_hits")
+    out["KOmap"] = save(lists["KOmap"], "KOmap")
     return out
 
 
+#: Table properties: the aligner lines and the lists that a table was made from, and a set of
+#: tables that is complete but not yet in place. Replacing a table removes them.
+HITS, LISTS, NEXT = "hitroll.hits", "hitroll.lists", "hitroll.next"
+
+
+def _version(spark: SparkSession, data_dir: str, names: list[str]) -> str:
+    """A digest of the names, sizes and times of the files that hold the tables ``names``."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([table_path(data_dir, name) for name in names])
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return "-".join(map(str, files.select("path", "length", "modificationTime").agg(F.count("*"), digest).first()))
+
+
+def _versions(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    return {HITS: _version(spark, data_dir, ["hit_lines"]), LISTS: _version(spark, data_dir, ["gene_desc", "gene_ko", "ko_desc", "ko_paths"])}
+
+
+def _properties(spark: SparkSession, name: str) -> dict[str, str]:
+    full = f"{DEFAULT_DATABASE}.{name}"
+    return {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {full}").collect()} if spark.catalog.tableExists(full) else {}
+
+
+def _mark(spark: SparkSession, name: str, properties: dict[str, str]) -> None:
+    listed = ", ".join(f"'{key}' = '{value}'" for key, value in properties.items())
+    spark.sql(f"ALTER TABLE {DEFAULT_DATABASE}.{name} SET TBLPROPERTIES ({listed})")
+
+
 def build_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Write the seven tables of a data folder and mark them as made from it."""
+    """Write the seven tables of a data folder and mark them as made from its files."""
+    versions = _versions(spark, data_dir)
     out = write_tables(rollup.result_blast(spark, data_dir), annotation_lists(spark, data_dir))
     for name in TABLE_ORDER:
-        spark.sql(f"ALTER TABLE {DEFAULT_DATABASE}.{name} SET TBLPROPERTIES ('{SOURCE}' = '{_source(data_dir)}')")
+        _mark(spark, name, versions)
     return out
 
 
-#: Table property that names the input a whole set of tables was built from.
-SOURCE = "hitroll.source"
+def finish_refresh(spark: SparkSession) -> None:
+    """Put a complete new set of tables in place if an earlier refresh was stopped while it did so."""
+    state = _properties(spark, "result_blast")
+    if not state.get(NEXT):
+        return
+    path, lists = state[NEXT].rsplit("#", 1)
+    for name in TABLE_ORDER:
+        if name != "result_blast":
+            save_table(spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{path}/{name}"), name)
+        _mark(spark, name, {HITS: state[HITS], LISTS: lists})
+    _mark(spark, "result_blast", {NEXT: ""})
 
 
-def _source(data_dir: str) -> str:
-    return hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()
+def refresh_tables(spark: SparkSession, lists: dict[str, DataFrame], version: str) -> None:
+    """Replace the annotation lists and all that follows from them; the saved hits stay.
 
+    The new tables are first written beside the old ones. Then one change of a table property
+    makes them the valid set. A run that stops before it leaves the old tables; after it, the
+    next one that opens the tables through ``saved_tables`` puts the rest in place.
+    """
+    path = new_run_dir(spark, "refreshed_tables")
 
-def saved_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The seven tables as an earlier run saved them for this input; they are built if they aren't there.
+    def store(df: DataFrame, name: str) -> DataFrame:
+        schema = TABLE_SCHEMAS[name]
+        df.select(*[F.col(f.name).cast(f.dataType) for f in schema]).write.parquet(f"{path}/{name}")
+        return spark.read.schema(schema).parquet(f"{path}/{name}")
 
-    No other table of the namespace is touched.
-    """
+    annotated_tables(spark.table(f"{DEFAULT_DATABASE}.hsa_count").select("cds", "hits"), lists, store)
+    _mark(spark, "result_blast", {NEXT: f"{path}#{version}"})
+    finish_refresh(spark)
 
-    def built(name: str) -> bool:
-        full = f"{DEFAULT_DATABASE}.{name}"
-        if not spark.catalog.tableExists(full):
-            return False
-        properties = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {full}").collect()}
-        return properties.get(SOURCE) == _source(data_dir)
 
-    if all(map(built, TABLE_ORDER)):
-        return {name: spark.table(f"{DEFAULT_DATABASE}.{name}") for name in TABLE_ORDER}
-    ensure_database(spark, database_location(spark))
-    return build_tables(spark, data_dir)
+def saved_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The seven tables as an earlier run saved them for these input files.
+
+    If only the annotation lists have changed since, the tables are refreshed from the saved
+    hits; if the aligner lines have, or tables are missing, all are built anew.
+    """
+    versions = _versions(spark, data_dir)
+    finish_refresh(spark)
+    made = {name: _properties(spark, name) for name in TABLE_ORDER}
+    same = lambda name, *keys: all(made[name].get(key) == versions[key] for key in keys)
+    if not all(same(name, HITS, LISTS) for name in TABLE_ORDER):
+        if same("result_blast", HITS) and same("hsa_count", HITS):
+            refresh_tables(spark, annotation_lists(spark, data_dir), versions[LISTS])
+        else:
+            ensure_database(spark, database_location(spark))
+            build_tables(spark, data_dir)
+    return {name: spark.table(f"{DEFAULT_DATABASE}.{name}") for name in TABLE_ORDER}
+
+
+def refresh_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the saved tables up to date with new annotation lists; returns the KO-pathway pairs.
+
+    The hits per gene come from the saved tables. Applying the same lists again changes nothing.
+    """
+    tables = saved_tables(spark, data_dir)
+    return ops.ko_pathway_pairs(tables["ko_hits"], tables["KOmap"])
 
 
 def row_counts(tables: dict[str, DataFrame], names: list[str]) -> DataFrame:
