@@ -27,6 +27,7 @@ JOBS: dict[str, Job] = {
     "ko_hit_table": database.ko_hit_table,
     "load_ko_pathways": database.load_ko_pathways,
     "rebuild_database": database.rebuild_database,
+    "refresh_annotations": database.refresh_annotations,
     # Parse outputs.
     "raw_hit_count_file": parse.raw_hit_count_file,
     "hits_tsv_file": parse.hits_tsv_file,
@@ -52,6 +53,13 @@ JOBS: dict[str, Job] = {
     "read_read_fasta": audits.read_sequences,
     "similarity_join_ungapped": sequences.similarity_join_ungapped,
     "similarity_join_gapped": sequences.similarity_join_gapped,
+    "read_substitutions": sequences.read_substitutions,
+    "tumour_coding_sequences": sequences.tumour_coding_sequences,
+    "unaligned_reads": sequences.unaligned_reads,
+    "assemble_unaligned_reads": sequences.assemble_unaligned_reads,
+    "nonredundant_gene_catalog": sequences.nonredundant_gene_catalog,
+    "short_read_places": sequences.short_read_places,
+    "sequences_to_enriched_pathways": sequences.sequences_to_enriched_pathways,
     # Audits and analyses.
     "sequence_quality_audit": audits.sequence_quality_audit,
     "alignment_line_audit": audits.alignment_line_audit,
@@ -83,6 +91,9 @@ JOBS: dict[str, Job] = {
     "gene_pathway_membership": audits.gene_pathway_membership,
     "run_gene_count_drift": audits.run_gene_count_drift,
     "pathway_enrichment": audits.pathway_enrichment,
+    "minimal_pathway_set": audits.minimal_pathway_set,
+    "chained_alignments": audits.chained_alignments,
+    "ko_hit_ranges": audits.ko_hit_ranges,
     # Estimates, graphs, EM.
     "approx_distinct_reads_per_gene": analytics.approx_distinct_reads_per_gene,
     "approx_distinct_subjects": analytics.approx_distinct_subjects,
@@ -95,6 +106,7 @@ JOBS: dict[str, Job] = {
     "stream_gene_hit_counts": streams.stream_gene_hit_counts,
     "stream_hourly_gene_hits": streams.stream_hourly_gene_hits,
     "stream_hourly_gene_hits_watermark": streams.stream_hourly_gene_hits_watermark,
+    "stream_gene_share_alarms": streams.stream_gene_share_alarms,
     "upsert_gene_counts": streams.upsert_gene_counts,
     "incremental_ko_hits_refresh": streams.incremental_ko_hits_refresh,
     "stream_align_reads": align_stream.stream_align_reads,

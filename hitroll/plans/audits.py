@@ -26,7 +26,9 @@ from hitroll.functions.text import (
     token,
 )
 from hitroll.operators import tables as ops
+from hitroll.operators.chains import best_chains
 from hitroll.operators.cover import greedy_cover
+from hitroll.operators.resample import redrawn_ranges
 from hitroll.operators.stats import linear_fit
 from hitroll.operators.topk import top_n_per_group
 from hitroll.plans import rollup
@@ -296,6 +298,24 @@ def best_hit_ko_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chained_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per gene and read the best series of alignments that follow each other, so that a read split by gaps counts once."""
+    places = {"q_start": 7, "q_end": 8, "s_start": 9, "s_end": 10}
+    number = {name: F.when(token("toks", n).rlike(r"^\+?[0-9]+$"), token("toks", n).try_cast("bigint")).alias(name) for name, n in places.items()}
+    lines = _complete_lines(
+        spark, data_dir, token("toks", 1).alias("cds"), token("toks", 2).alias("subject"), *number.values(), to_score(token("toks", 12)).alias("score")
+    )
+    return best_chains(lines.filter(" and ".join(f"{name} > 0" for name in places)).filter("score is not null"))
+
+
+def ko_hit_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per KO its hits and the range in which they would be in 95 of 100 cases if the reads were drawn anew."""
+    hits = rollup.result_blast(spark, data_dir).groupBy("subject", "cds").agg(F.count("*").alias("hits"))
+    reads = hits.join(rollup.gene_ko_list(spark, data_dir).select("cds", "ko"), "cds").groupBy("ko", "subject").agg(F.sum("hits").alias("weight"))
+    weights = reads.groupBy(F.col("ko").alias("name"), "weight").agg(F.count("*").alias("reads"))
+    return redrawn_ranges(weights).select(F.col("name").alias("ko"), F.col("total").alias("total_hits"), "low", "high")
+
+
 # Hit-table analyses.
 
 def distinct_reads_per_gene(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,9 +19,11 @@ from hitroll.plans import database, rollup
 from hitroll.session import output_root
 from hitroll.sources.tables import HIT_LINES_SCHEMA, stream_table, table_path
 from hitroll.streaming import merge
+from hitroll.streaming.alarms import share_alarms
 
 COUNTS_SCHEMA = "cds string, hits bigint"
 HOURLY_SCHEMA = "window_start timestamp, cds string, lines bigint"
+DAILY_SCHEMA = "day date, cds string, hits bigint"
 HOUR_MICROS = 3_600_000_000
 
 
@@ -98,6 +100,26 @@ def stream_hourly_gene_hits(spark: SparkSession, data_dir: str, root: str | None
     return merge.latest_snapshot(spark, f"{root}/hourly", HOURLY_SCHEMA)
 
 
+def stream_gene_share_alarms(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Alarms for genes whose share of the hits rises lastingly, renewed after every batch.
+
+    Hits per gene and UTC day are merged exactly once. The alarms follow from them, so late
+    lines correct those of their day and after. Each batch's alarms are kept in ``root``/alarms.
+    """
+    root = root or _root(spark, "share_alarms", data_dir)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        fresh = merge.ingest_batch(s, batch, batch_id, root).filter(F.col("aligned_at").isNotNull())
+        day = F.date_from_unix_date(F.floor(F.unix_micros("aligned_at") / (24 * HOUR_MICROS)).cast("int"))
+        delta = fresh.groupBy(day.alias("day"), "cds").agg(F.count("*").alias("hits"))
+        merge.add_to_snapshot(s, delta, ["day", "cds"], "hits", f"{root}/daily", batch_id, DAILY_SCHEMA)
+        merge.write_batch(share_alarms(merge.batch_rows(s, f"{root}/daily", DAILY_SCHEMA, batch_id)), f"{root}/alarms", batch_id)
+
+    _run(spark, data_dir, root, handle)
+    return share_alarms(merge.latest_snapshot(spark, f"{root}/daily", DAILY_SCHEMA))
+
+
 def stream_hourly_gene_hits_watermark(
     spark: SparkSession, data_dir: str, lateness: str = "2 hours", root: str | None = None
 ) -> DataFrame:

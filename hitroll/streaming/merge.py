@@ -103,11 +103,20 @@ def earlier_keys(spark: SparkSession, path: str, schema: str, batch: DataFrame,
     return stored.filter(F.col(FOLDER).isin(folders) & (F.col(BATCH) < batch_id)).select(*LINE_KEY)
 
 
-def latest_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The snapshot written by the highest batch id."""
-    snaps = scan(spark, path, schema)
-    top = snaps.agg(F.max(BATCH).alias("_top"))
-    return snaps.join(F.broadcast(top), snaps[BATCH] == top["_top"]).drop(BATCH, "_top")
+def newest_batch(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """The highest batch id of a store, or of those below ``before``, from the names of its folders."""
+    if not path_exists(spark, path):
+        return None
+    fs, p = _located(spark, path)
+    names = [status.getPath().getName() for status in fs.listStatus(p)]
+    ids = [int(name.split("=")[1]) for name in names if name.startswith(f"{BATCH}=")]
+    return max((i for i in ids if before is None or i < before), default=None)
+
+
+def latest_snapshot(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """The snapshot written by the highest batch id (below ``before``); no other is read."""
+    newest = newest_batch(spark, path, before)
+    return scan(spark, path, schema).filter(F.col(BATCH) == F.lit(-1 if newest is None else newest)).drop(BATCH)
 
 
 TYPED_SCHEMA = (
@@ -155,8 +164,6 @@ def add_to_snapshot(
     spark: SparkSession, delta: DataFrame, keys: list[str], value: str, path: str, batch_id: int, schema: str
 ) -> None:
     """Snapshot(batch) = snapshot(latest earlier batch) + delta, summed per key."""
-    prev_all = earlier(spark, path, batch_id, schema)
-    top = prev_all.agg(F.max(BATCH).alias("_top"))
-    prev = prev_all.join(F.broadcast(top), prev_all[BATCH] == top["_top"]).select(*keys, value)
+    prev = latest_snapshot(spark, path, schema, before=batch_id).select(*keys, value)
     merged = prev.unionByName(delta.select(*keys, value)).groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
     write_batch(merged, path, batch_id)
