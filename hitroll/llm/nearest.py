@@ -1,10 +1,10 @@
 """Nearest neighbours by cosine over a sharded vector graph.
 
-Equal vectors are one node, so a vector that very many rows share costs no more than
-any other; the smallest ids of its rows stand for all, as no other row can be among
-the nearest. Nodes are dealt out by a hash to shards of bounded size. Each shard
-builds its own graph, and every query searches every shard. Found rows are scored
-again in double precision on the original vectors.
+Of equal vectors only the rows with the smallest ids are kept, as no other can be among the
+nearest; so a vector that very many rows share costs no more than any other. Vectors are
+dealt out by a hash to shards of bounded size. Each shard builds its own graph, in which all
+vectors of about one direction are a single node, and every query searches every shard. All
+vectors of the nodes that it finds are scored in double precision as they were given.
 """
 
 from __future__ import annotations
@@ -23,8 +23,10 @@ NEIGHBOURS = 5
 SHARD_VECTORS, BLOCK_QUERIES = 8_192, 16_384
 #: Nodes that a query keeps in view.
 QUERY_BEAM = 128
-#: Nodes of a shard that are scored again for each neighbour wanted.
+#: Nodes of a shard whose vectors are scored for each neighbour wanted.
 RESCORED = 3
+#: Directions are one if their unit vectors' parts are equal in multiples of this.
+SAME = 1e-3
 
 
 def _usable(vector: str):
@@ -62,20 +64,26 @@ def build_index(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddin
     placed = nodes.select(F.pmod(F.xxhash64("vector"), F.lit(shards)).cast("int").alias("shard"), F.size("vector").alias("size"), "ids", "vector")
 
     def build(table: pa.Table) -> pa.Table:
-        edges, entry = vector_graph.build(_unit(_matrix(table["vector"])))
+        unit = _unit(_matrix(table["vector"]))
+        _, first, node = np.unique(np.rint(unit / SAME), axis=0, return_index=True, return_inverse=True)
+        edges, entry = vector_graph.build(unit[first])
+        # Vectors of one node lie together.
+        order = np.argsort(node.ravel(), kind="stable")
+        table = table.take(order)
         return pa.table(
             {
                 "shard": table["shard"][:1],
                 "size": table["size"][:1],
                 "ids": pa.array([table["ids"].to_pylist()], pa.list_(pa.list_(pa.int64()))),
                 "vectors": pa.array([_matrix(table["vector"]).tobytes()], pa.binary()),
+                "sizes": pa.array([np.bincount(node.ravel()).astype("<i4").tobytes()], pa.binary()),
                 "edges": pa.array([edges.astype("<i4").tobytes()], pa.binary()),
                 "entry": pa.array([entry], pa.int32()),
             }
         )
 
     graphs = placed.repartition(4 * shards, "shard", "size").groupBy("shard", "size").applyInArrow(
-        build, "shard int, size int, ids array<array<long>>, vectors binary, edges binary, entry int"
+        build, "shard int, size int, ids array<array<long>>, vectors binary, sizes binary, edges binary, entry int"
     )
     return written(graphs, "vector-graphs")
 
@@ -102,21 +110,24 @@ def search(index: DataFrame, queries: DataFrame, key: str = "vec_id", vector: st
             return schema.empty_table()
         g = graph.to_pylist()[0]
         x = np.frombuffer(g["vectors"]).reshape(-1, g["size"])
-        edges = np.frombuffer(g["edges"], "<i4").reshape(len(x), -1)
+        sizes = np.frombuffer(g["sizes"], "<i4").astype(np.int64)
+        starts = np.cumsum(sizes) - sizes
+        edges = np.frombuffer(g["edges"], "<i4").reshape(len(sizes), -1)
         q, ids = _matrix(table["query"]), table["query_id"].to_numpy()
-        unit, unit_q = _unit(x), _unit(q)
+        unit, unit_q = _unit(x[starts]), _unit(q)
         out = []
         for i in range(0, len(q), vector_graph.TOGETHER):
             near = vector_graph.beam_search(unit, edges, g["entry"], unit_q[i : i + vector_graph.TOGETHER], QUERY_BEAM)[0][:, :wanted]
-            row, at = np.nonzero(near >= 0)
-            node = near[row, at]
-            score = cosines(q[i + row], x[node])
-            size = np.array([len(g["ids"][n]) for n in node])
-            members = np.array([m for n in node for m in g["ids"][n]], np.int64)
-            out.append((np.repeat(ids[i + row], size), members, np.repeat(score, size)))
+            for row, nodes in enumerate(near, i):
+                at = np.concatenate([np.arange(starts[n], starts[n] + sizes[n]) for n in nodes if n >= 0])
+                score = cosines(q[row : row + 1], x[at])
+                # Any row that can be among the nearest is one of the best vectors, or ties with the last of them.
+                last = np.partition(score, -neighbours - 1)[-neighbours - 1] if len(score) > neighbours else -2.0
+                kept = np.flatnonzero(score >= last)
+                found = sorted((-score[k], m) for k in kept for m in g["ids"][at[k]] if m != ids[row])[:neighbours]
+                out.append((np.full(len(found), ids[row]), np.array([m for _, m in found], np.int64), np.array([-s for s, _ in found], float)))
         columns = [np.concatenate(c) for c in zip(*out)]
-        other = columns[0] != columns[1]
-        return pa.table([c[other] for c in columns], schema=schema)
+        return pa.table(columns, schema=schema)
 
     key_columns = ["shard", "size", "block"]
     found = left.groupBy(*key_columns).cogroup(right.groupBy(*key_columns)).applyInArrow(look, "query_id long, vec_id long, score double")

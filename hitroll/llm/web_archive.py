@@ -77,7 +77,8 @@ def write_archive(
 
 def _field(name: str, before: str = "", after: str = "") -> Column:
     """The value of a header field, empty if it isn't there."""
-    return F.regexp_extract("header", f"(?m)^{name}: {before}(.*?){after}$", 1)
+    # Only CRLF ends a line; other line breaks, also those beyond ASCII, are part of a value.
+    return F.regexp_extract("header", f"(?s)\\r\\n{name}: {before}(.*?){after}\\r\\n", 1)
 
 
 def _reference(name: str) -> Column:

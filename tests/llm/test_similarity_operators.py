@@ -93,6 +93,38 @@ def test_nearest_rows_with_ties_and_unusable_vectors(spark):
     assert nearest.build_index(vectors.filter("false")).count() == 0
 
 
+def test_nearest_equals_brute_force_among_parallel_vectors(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "SHARD_VECTORS", 1_500)
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(4000, 8)).round(2)
+    at = 0
+    for size in (10, 60, 2000):  # multiples of one direction each, some of them rounded
+        x[at : at + size] = (rng.integers(1, 9, (size, 1)) / rng.choice([1, 3], (size, 1))) * x[at]
+        at += size
+    ids = rng.permutation(len(x))
+    vectors = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, x)], "vec_id long, embedding array<double>")
+    asked = {int(i): v for i, v in zip(ids, x) if i % 50 == 0}
+    found = {i: [] for i in asked}
+    for r in nearest.search(nearest.build_index(vectors), vectors.filter("vec_id % 50 = 0")).orderBy("query_id", "rank").collect():
+        found[r.query_id].append((r.vec_id, r.score))
+    right = 0
+    for i, q in asked.items():
+        score = nearest.cosines(q[None], x)
+        best = sorted((-s, j) for s, j in zip(score, ids) if j != i)[:5]
+        assert len(found[i]) == 5
+        right += sum(a == b for (a, _), (_, b) in zip(found[i], best))
+        if -best[4][0] > 1 - 1e-12:  # among parallel vectors nothing may be missed
+            assert [s for _, s in found[i]] == pytest.approx([-s for s, _ in best], abs=1e-15)
+    assert right >= 0.95 * 5 * len(asked)
+
+
+def test_line_breaks_in_urls_are_no_header_fields(spark, tmp_path):
+    url = "http://a/\u2028WARC-Refers-To: <urn:record:77>\u0085x"
+    web_archive.write_archive(spark.createDataFrame([(1, url, "p")], "page_id long, url string, html string"), str(tmp_path))
+    got = web_archive.read_records(spark, str(tmp_path)).collect()[0]
+    assert (got.url, got.refers_to, got.record_type) == (url, None, "response")
+
+
 def test_archive_restores_every_record(spark, tmp_path):
     rows = [(1, "http://a", "<p>é"), (2, "http://b", "<p>é"), (3, None, None), (4, "http://d", ""), (4, "http://d", ""), (None, "x", "y")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
