@@ -1,11 +1,12 @@
 """Main text of web pages by the distribution of text over their lines.
 
 Markup is stripped so that each block of a page is a line. Menus, footers, forms,
-adverts, comments and the like are lines without length. If the page has an article or
-main element with text, every other line in it is kept. Else text lengths are summed over
-windows of ``WINDOW`` lines: where the sum rises from zero the text surges, where it
-falls back to zero it dives. Everything between a surge and its dive is kept if a
-window in between holds ``ENOUGH`` characters; if none does, the longest stretch is.
+adverts, comments and the like are lines without length. Text lengths are summed over
+windows of ``WINDOW`` lines: where the sum rises from zero the text surges, where it falls
+back to zero it dives. Lines inside and outside of article and main elements are looked at
+apart. The stretches inside are the text, unless much more surges outside, as on a page with
+a long story beside a teaser. Of the stretches outside those are kept that have a window of
+``ENOUGH`` characters, or else the longest.
 """
 
 from __future__ import annotations
@@ -21,9 +22,11 @@ from pyspark.sql import DataFrame
 
 WINDOW = 3
 ENOUGH = 80
+#: Characters outside an article element, at least and as a multiple of those inside, that make them the text.
+STORY, LONGER = 400, 4
 
 #: Elements whose content is never text, and elements that hold no part of an article.
-RAW = {"script", "style", "template", "noscript", "svg", "math", "iframe", "object", "canvas", "textarea", "title"}
+RAW = {"script", "style", "template", "noscript", "svg", "annotation", "iframe", "object", "canvas", "textarea", "title"}
 ASIDE = {"nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"}
 #: Words in class, id or role that mark such elements.
 ASIDE_WORDS = {
@@ -46,11 +49,15 @@ INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "input",
     "ins", "kbd", "label", "mark", "q", "ruby", "rp", "rt", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
     "time", "tt", "u", "var", "wbr",
+    "math", "semantics", "mrow", "mi", "mn", "mo", "ms", "mtext", "mspace", "msup", "msub", "msubsup", "mfrac", "msqrt", "mroot",
 }
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements without content, which never end.
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 TAG = re.compile(r"<(?:(!--)|(/?)([a-zA-Z][^\s/>]*)|[!?/])")
+#: The rest of a comment; one may also end right where it starts.
+COMMENT_END = re.compile(r"-?>|(?s:.*?)--!?>")
 TAG_END = re.compile(r"""(?:[^>"'<]++|"[^"<]*+"|'[^'<]*+')*+>""")
 NAMED = re.compile(r"""(?i)(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*))""")
 
@@ -79,13 +86,15 @@ def lines_of(html: str) -> list[tuple[str, bool, bool]]:
     inside: list[tuple[int, str, int]] = []
     opened: Counter[str] = Counter()
     latest: defaultdict[str, list[int]] = defaultdict(list)
-    articles, at, plain, link = 0, 0, 0, False
+    articles, at, plain, link, heading = 0, 0, 0, False, False
 
     def line() -> None:
         nonlocal plain
         text = " ".join(unescape("".join(held)).split())
         if text:
-            lines.append((text, inside[-1][0] if inside else -1, articles > 0, min(plain, len(text))))
+            # The headings in an article's own header are part of it.
+            around = inside[:-1] if heading and articles and inside and inside[-1][1] == "header" else inside
+            lines.append((text, around[-1][0] if around else -1, articles > 0, min(plain, len(text))))
         held.clear()
         plain = 0
 
@@ -98,8 +107,8 @@ def lines_of(html: str) -> list[tuple[str, bool, bool]]:
         hold(html[at : tag.start()])
         comment, closing, name = tag.groups()
         if comment:
-            end = html.find("-->", tag.end())
-            at = len(html) if end < 0 else end + 3
+            end = COMMENT_END.match(html, tag.end())
+            at = end.end() if end else len(html)
             continue
         stop = TAG_END.match(html, tag.end())
         end = stop.end() if stop else html.find(">", tag.end()) + 1
@@ -132,6 +141,8 @@ def lines_of(html: str) -> list[tuple[str, bool, bool]]:
         starts = not closing and (name in ASIDE or _marked_aside(attributes, name in BOXES))
         if ends or starts or name not in INLINE:
             line()
+        if name in HEADINGS:
+            heading = not closing
         if ends:
             first = latest[name][-1]
             for _, other, _ in inside[first:]:
@@ -157,24 +168,30 @@ def lines_of(html: str) -> list[tuple[str, bool, bool]]:
     return [(text, not dropped[aside], within) for text, aside, within, _ in lines]
 
 
-def main_text(html: str | None, window: int = WINDOW, enough: int = ENOUGH) -> str:
-    """The page's main text, its blocks parted by an empty line; empty if there is none."""
-    lines = lines_of(html or "")
-    if article := [text for text, own, within in lines if own and within]:
-        return "\n\n".join(article)
-    sizes = [len(text) * own for text, own, _ in lines]
-    stretches, surge, peak, total = [], None, 0, 0
+def stretches(sizes: list[int], window: int = WINDOW) -> list[tuple[int, int, int, int]]:
+    """(surge, dive, peak, total) of each stretch of text: its lines, its fullest window and its length."""
+    out, surge, peak, total = [], None, 0, 0
     for i in range(len(sizes) + 1):
         block = sum(sizes[i : i + window])
         if block and surge is None:
             surge, peak, total = i, 0, 0
         elif not block and surge is not None:
-            stretches.append((surge, i, peak, total))
+            out.append((surge, i, peak, total))
             surge = None
         peak = max(peak, block)
         total += sizes[i] if i < len(sizes) else 0
-    kept = [s for s in stretches if s[2] >= enough] or sorted(stretches, key=lambda s: -s[3])[:1]
-    return "\n\n".join(text for a, b, *_ in kept for text, own, _ in lines[a:b] if own)
+    return out
+
+
+def main_text(html: str | None, window: int = WINDOW, enough: int = ENOUGH) -> str:
+    """The page's main text, its blocks parted by an empty line; empty if there is none."""
+    lines = lines_of(html or "")
+    inside, outside = (stretches([len(text) * (own and within == side) for text, own, within in lines], window) for side in (True, False))
+    length = lambda found: sum(total for *_, total in found)
+    stories = [s for s in outside if s[2] >= enough]
+    in_article = bool(inside) and length(stories) < max(STORY, LONGER * length(inside))
+    kept = inside if in_article else stories or sorted(outside, key=lambda s: -s[3])[:1]
+    return "\n\n".join(text for a, b, *_ in kept for text, own, within in lines[a:b] if own and within == in_article)
 
 
 def extract_text(pages: DataFrame, html: str = "html", into: str = "text") -> DataFrame:

@@ -230,6 +230,46 @@ def test_short_lines_of_an_article_are_kept_beside_long_ones():
     assert page_text.main_text(page) == f"Title\n\n{('long ' * 100).strip()}\n\nLast words."
 
 
+def test_article_elements_are_a_hint_only():
+    story = " ".join(["A long story."] * 60)
+    page = f"<div><p>{story}</p><p>Its end.</p></div><article><p>Read this next.</p></article>"
+    assert page_text.main_text(page) == f"{story}\n\nIts end."
+    assert page_text.main_text("<p>Some words beside it.</p><article><p>Short.</p></article>") == "Short."
+    assert page_text.main_text("<article><header><h1>Title</h1><p>by someone</p></header><p>Text.</p></article><header><h1>Site</h1></header>") == "Title\n\nText."
+
+
+def test_formulas_and_short_comments_lose_no_text():
+    assert page_text.main_text("<p>If <math><mi>x</mi><mo>=</mo><mn>2</mn></math> then.</p>") == "If x=2 then."
+    assert page_text.main_text("<p>One</p><!--><p>two</p><!---><p>three</p><!-- > --!><p>four</p>") == "One\n\ntwo\n\nthree\n\nfour"
+
+
+def _kept_lines(sizes, window, enough):
+    """Lines of each run of windows with text that has a full one, else of the longest run, found window by window."""
+    full = [sum(sizes[i : i + window]) for i in range(len(sizes))]
+    runs, i = [], 0
+    while i < len(full):
+        if full[i]:
+            j = i
+            while j < len(full) and full[j]:
+                j += 1
+            runs.append(range(i, j))
+            i = j
+        i += 1
+    good = [r for r in runs if max(full[i] for i in r) >= enough] or sorted(runs, key=lambda r: -sum(sizes[i] for i in r))[:1]
+    return [i for r in good for i in r if sizes[i]]
+
+
+@pytest.mark.parametrize("tag", ["div", "article"])
+def test_windows_equal_a_slow_version(tag):
+    rng = random.Random(9)
+    for _ in range(300):
+        sizes = [rng.choice([0, 0, 0, 5, 30, 90]) for _ in range(rng.randrange(1, 25))]
+        lines = [f"<p>{i:02}{'x' * (n - 2)}</p>" if n else "<nav>menu</nav>" for i, n in enumerate(sizes)]
+        kept = _kept_lines(sizes, page_text.WINDOW, page_text.ENOUGH) if tag == "div" else [i for i, n in enumerate(sizes) if n]
+        got = page_text.main_text(f"<{tag}>{''.join(lines)}</{tag}>")
+        assert [int(line[:2]) for line in got.split("\n\n") if line] == kept
+
+
 def test_text_column_is_replaced(spark):
     pages = spark.createDataFrame([(1, "<p>a", "old"), (None, None, None)], "page_id long, html string, text string")
     got = page_text.extract_text(pages)
