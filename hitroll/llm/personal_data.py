@@ -7,7 +7,8 @@ form a graph that Spark scores in turns: a pattern is as sure of a kind as the
 identifiers it stands before, an identifier as its patterns. Patterns that stand
 before enough seeds and are sure enough then tell identifiers in forms that the
 fixed search misses, such as a phone number without a country code or an IP address
-with brackets around its dots.
+with brackets around its dots. What they tell are seeds in turn: where these identifiers
+stand again, further patterns are learned, until none are new.
 
 Spans are counted in code points, with the end exclusive.
 """
@@ -31,6 +32,8 @@ KINDS = ("email", "ip", "card", "phone")
 CONTEXT_WORDS, CONTEXT_CHARACTERS = 3, 90
 #: Turns of scoring, distinct seeds that a pattern needs, and the score from which it is believed.
 TURNS, ENOUGH_SEEDS, SURE = 3, 5, 0.8
+#: Times that what patterns tell is used to learn further ones, at most.
+GENERATIONS = 10
 
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -150,32 +153,43 @@ def _mentions(docs: DataFrame, text: str) -> DataFrame:
     return docs.mapInArrow(search, f"row long, key {key_type}, mentions array<{item}>")
 
 
-def sure_patterns(mentions: DataFrame) -> DataFrame:
-    """(pattern, kind, score) of the patterns that tell a kind.
-
-    ``mentions`` has one row for each mention and pattern: (pattern, identifier, kind or null).
-    """
-    edges = mentions.groupBy("pattern", "identifier").agg(F.max("kind").alias("seed"))
-    sizes = edges.groupBy("pattern").agg(F.count("*").alias("identifiers"))
-    seeds = edges.filter("seed is not null").select("identifier", F.col("seed").alias("kind"), F.lit(1.0).alias("score")).distinct()
+def _scored_patterns(graph: DataFrame, seeds: DataFrame) -> DataFrame:
+    """(pattern, kind, score) of the patterns that are sure of a kind, given ``seeds`` (identifier, kind, score)."""
     # Only patterns with enough seeds can be believed, so only they are scored.
-    able = (
-        edges.groupBy("pattern", F.col("seed").alias("kind")).agg(F.count("*").alias("seeds"))
-        .filter(F.col("kind").isNotNull() & (F.col("seeds") >= ENOUGH_SEEDS)).join(sizes, "pattern")
-    )
-    graph = written(edges.join(able, "pattern").select("pattern", "kind", "identifiers", "identifier"), "pattern-graph")
+    able = graph.join(seeds, "identifier").groupBy("pattern", "kind").agg(F.count("*").alias("seeds")).filter(F.col("seeds") >= ENOUGH_SEEDS)
+    edges = written(graph.join(able, "pattern").select("pattern", "kind", "identifiers", "identifier"), "pattern-graph")
     known = seeds
     for _ in range(TURNS):
         scored = (
-            graph.join(known, ["identifier", "kind"])
+            edges.join(known, ["identifier", "kind"])
             .groupBy("pattern", "kind")
             .agg((F.sum("score") / F.first("identifiers")).alias("pattern_score"))
         )
-        reached = graph.join(scored, ["pattern", "kind"]).groupBy("identifier", "kind").agg(F.avg("pattern_score").alias("score"))
+        reached = edges.join(scored, ["pattern", "kind"]).groupBy("identifier", "kind").agg(F.avg("pattern_score").alias("score"))
         known = reached.unionByName(seeds).groupBy("identifier", "kind").agg(F.max("score").alias("score"))
     return scored.filter(F.col("pattern_score") >= SURE).select("pattern", "kind", F.col("pattern_score").alias("score"))
 
 
+def sure_patterns(mentions: DataFrame) -> DataFrame:
+    """(pattern, kind, score) of the patterns that tell a kind.
+
+    ``mentions`` has one row for each mention and pattern: (pattern, identifier, kind or null,
+    kinds that it ``may`` be).
+    """
+    edges = mentions.groupBy("pattern", "identifier").agg(F.max("kind").alias("seed"), F.max("may").alias("may"))
+    sizes = edges.groupBy("pattern").agg(F.count("*").alias("identifiers")).filter(F.col("identifiers") >= ENOUGH_SEEDS)
+    seeds = written(edges.filter("seed is not null").select("identifier", F.col("seed").alias("kind"), F.lit(1.0).alias("score")).distinct(), "seeds")
+    graph = written(edges.join(sizes, "pattern"), "mention-graph")
+    for _ in range(GENERATIONS):
+        sure = written(_scored_patterns(graph, seeds), "sure-patterns")
+        told = graph.join(sure, "pattern").filter(F.array_contains("may", F.col("kind"))).groupBy("identifier", "kind").agg(F.max("score").alias("score"))
+        new = written(told.join(seeds, ["identifier", "kind"], "left_anti"), "new-seeds")
+        if new.isEmpty():
+            break
+        seeds = seeds.unionByName(new)
+    return sure
+
+
 def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, fixed, spans) of every row: spans in fixed form, and those with what the patterns add.
 
@@ -184,7 +198,7 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     """
     rows = written(_mentions(docs.select(F.col(key), F.col(text)), text), "mentions")
     single = rows.select("row", F.explode("mentions").alias("m")).select("row", "m.*", F.explode("m.patterns").alias("pattern"))
-    patterns = sure_patterns(single.select("pattern", "identifier", "kind"))
+    patterns = sure_patterns(single.select("pattern", "identifier", "kind", "may"))
     added = (
         single.filter("kind is null").drop("kind").join(patterns.alias("p"), "pattern").filter(F.array_contains("may", F.col("p.kind")))
         .groupBy("row", "start", "end").agg(F.max_by("p.kind", F.struct("p.score", F.length("pattern"), "p.kind")).alias("kind"))

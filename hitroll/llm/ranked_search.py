@@ -184,7 +184,10 @@ def search(index: DataFrame, queries: DataFrame, key: str = "item_id", text: str
     documents, length = index.filter("term is null").agg(F.coalesce(F.sum("holding"), F.lit(0)), F.coalesce(F.sum("occurrences"), F.lit(0))).first()
     held = index.join(single.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.sum("holding").alias("df"))
     weight = F.floor(1000 * F.log((2.0 * documents + 2) / (2 * F.col("df") + 1)))
-    wanted = single.groupBy("term", "block").agg(F.collect_list("query").alias("queries")).join(held.select("term", weight.alias("weight")), "term")
+    # Stored, its size is known; if it is small, the index stays where it is read.
+    wanted = written(
+        single.groupBy("term", "block").agg(F.collect_list("query").alias("queries")).join(held.select("term", weight.alias("weight")), "term"), "search-terms"
+    )
     columns = ["shard", "block", "weight", "queries", "documents", "counts", "keys"]
     shards = index.filter("term is null").select(
         "*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(None).cast("long").alias("weight"), F.lit(None).cast("array<long>").alias("queries")

@@ -204,6 +204,37 @@ def test_labels_after_changing_words_are_learned(spark):
     assert got == {20: [("phone", "555 010 7788")], 21: [("ip", "10.0.0[.]77")], 22: [("ip", "2001:db8::7")], 23: []}
 
 
+def test_found_identifiers_teach_further_patterns(spark):
+    # Made-up phone numbers and order numbers.
+    number = lambda i: f"555 010 {2000 + i}"
+    rows = [(i, f"my phone +1 (555) 010-{1000 + i} ok") for i in range(60)]
+    rows += [(100 + i, f"her phone {number(i)} ok") for i in range(12)]
+    rows += [(200 + i, f"then dial {number(i)} ok") for i in range(13)]
+    rows += [(300 + i, f"an order {number(i if i < 6 else 500 + i)} ok") for i in range(30)]
+    got = {r.doc_id: [s.kind for s in r.spans] for r in personal_data.find_personal_data(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got[100] == got[200] == got[212] == ["phone"]
+    assert got[300] == got[329] == []
+
+
+def test_cards_and_phones_equal_the_plain_patterns():
+    # Made-up digits.
+    def luhn(digits):
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    rng = random.Random(6)
+    parts = ["4111 1111 1111 1111", "5500-0000-0000-0004", "+1 (555) 010-1234", "+49.30.1234567", *"0123456789", " ", "-", "+", "(", ".", "x"]
+    found = 0
+    for _ in range(4000):
+        text = "".join(rng.choices(parts, k=rng.randrange(1, 12)))
+        digits = lambda m: re.sub("[^0-9]", "", m.group())
+        cards = [m.span() for m in re.finditer("[0-9]([ -]?[0-9])+", text) if 13 <= len(digits(m)) <= 19 and luhn(digits(m))]
+        phones = [m.span() for m in re.finditer(r"\+[0-9][ ().0-9-]+[0-9]", text) if 9 <= len(digits(m)) <= 15]
+        got = personal_data.fixed_forms(text)
+        assert [(a, b) for k, a, b in got if k == "card"] == cards and [(a, b) for k, a, b in got if k == "phone"] == phones, text
+        found += len(cards) + len(phones)
+    assert found > 500
+
+
 def test_main_text_is_the_article():
     page = """<html><head><title>T</title><style>p{}</style></head><body class="has-sidebar"><nav><a href=/>Home</a><li>News</nav>
     <div class="ad">Buy &amp; save now, today only, all of it must go</div><article><h1>Head&shy;line</h1><p>First   <b>bold</b>
