@@ -90,7 +90,7 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by a suffix tree and by word frequencies learned from nine tenths of the documents."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
-    scored = suffix_tree.score_texts(docs, docs.filter(~held_out))
+    scored = suffix_tree.score_texts(docs, ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
 
 

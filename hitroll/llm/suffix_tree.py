@@ -1,52 +1,47 @@
 """Scores texts with a probabilistic suffix tree and with plain word frequencies.
 
-The tree predicts each byte of a text from the longest run of bytes before it that
-the tree has as a state (Ron, Singer and Tishby, "The Power of Amnesia", 1996). A
-context becomes a state if it stands in the training text ``LEAST`` times and what
-follows it diverges from what follows the next shorter context, or if a longer state
-needs it. Each state's distribution is smoothed with that of its parent, and the first
+The tree predicts each byte of a word from the longest run of bytes before it that the tree
+has as a state (Ron, Singer and Tishby, "The Power of Amnesia", 1996). A run may reach back
+to the space before the word. It becomes a state if it stands in the training text ``LEAST``
+times and what follows it diverges from what follows the next shorter run, or if a longer
+state needs it. Each state's distribution is smoothed with that of its parent, and the first
 with an even one.
 
-The tree and the word frequencies grow with the corpus, so they stay tables. Words, and
-bytes with their contexts, that make up a certain share of the training text are few
-and go to the tasks with their probabilities; all others are looked up by a join.
+A word has the same probability wherever it stands, so each distinct word is scored once.
+Its bytes go, with the bytes before them, to the tasks that hold all runs with the same last
+three bytes. There the tree grows a byte at a time, only where runs are still frequent.
 
-Texts are taken in lower case (A to Z) as words parted by single spaces, with an end.
+Texts are taken in lower case (A to Z) as words parted by single spaces, with an end, which
+is a word without letters.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitroll.llm.perfect_hash import mixed
 from hitroll.llm.shared import blocks_of, written
 
-#: Bytes of the longest context. With the byte that follows they fill a 64-bit number.
-DEPTH = 7
 #: Times that a context must stand in the training text to be a state.
 LEAST = 10
 #: Divergence, in nats a byte, from which a context is worth a state.
 DIVERGENCE = 0.01
-#: Shares of the training text from which states, byte runs and words go to the tasks.
-FREQUENT_STATE_SHARE, FREQUENT_RUN_SHARE, FREQUENT_SHARE = 1e-5, 5e-8, 1e-6
+#: Part of the training text from which words go to the tasks with their probabilities.
+FREQUENT_SHARE = 1e-6
 #: Added to each word's count in the frequency score.
 ADDED = 0.1
 
 BLOCK_CHARACTERS = 1_000_000
-#: Blocks whose counts are put together before they leave a task.
-BLOCKS_TOGETHER = 16
-#: White space never stands in a word, so these two bytes are free for the end and for what lies before a text.
-END, BEFORE = b"\n", b"\v"
-#: Entries of the memory of byte runs that were scored before.
-REMEMBERED = 2**20
+#: Bytes to predict that one task has at a time.
+TOGETHER = 1_000_000
+#: White space never stands in a word, so it is free for what is before and after one.
+START, END = ord(" "), ord("\n")
 
 #: A random number for each byte value, an odd base and its inverse, for word hashes.
 BYTE_VALUES = mixed(np.arange(256, dtype=np.uint64), 7)
@@ -60,290 +55,249 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+def _ranges(first: np.ndarray, sizes: np.ndarray, step: int = 1) -> np.ndarray:
+    """For each place in ``first`` it and those after it (or before, with ``step`` -1), ``sizes`` in all."""
+    nth = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return np.repeat(first, sizes) + step * nth
+
+
 class Reader:
-    """Turns blocks of texts into word hashes and byte runs."""
+    """Turns blocks of texts into words: their hashes, and where each begins and ends."""
 
     def __init__(self):
         self.powers = self.inverses = np.zeros(0, np.uint64)
 
-    def read(self, texts: list[str | None]) -> None:
+    def read(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Hashes, first places and ends of all words, and the number of each text's first word."""
         plain = [b" ".join((t or "").encode("utf-8", "surrogatepass").lower().split()) for t in texts]
-        self.bytes = np.frombuffer(b"".join(BEFORE * DEPTH + t + END for t in plain), np.uint8)
-        sizes = np.array([len(t) + DEPTH + 1 for t in plain])
-        self.starts = np.cumsum(sizes) - sizes
-
-    def words(self) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of all words and ends in order, and where each text's begin."""
+        self.bytes = np.frombuffer(b"".join(t + b"\n" for t in plain), np.uint8)
         n = len(self.bytes)
         if len(self.powers) < n:
             self.powers, self.inverses = _powers(BASE, n), _powers(INVERSE, n)
         # A word's hash is a polynomial in its bytes, from the difference of two running sums.
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[self.bytes] * self.powers[:n], dtype=np.uint64)))
-        gap = (self.bytes == 32) | (self.bytes == END[0]) | (self.bytes == BEFORE[0])
-        inside = np.concatenate(([False], ~gap, [False]))
+        inside = np.concatenate(([False], (self.bytes != START) & (self.bytes != END), [False]))
         edge = np.flatnonzero(inside[1:] != inside[:-1])
-        first, stop = edge[::2], edge[1::2]
-        hashes = (sums[stop] - sums[first]) * self.inverses[first]
-        ends = np.flatnonzero(self.bytes == END[0])
-        place = np.concatenate((first, ends))
-        order = np.argsort(place, kind="stable")
-        everything = mixed(np.concatenate((hashes, np.zeros(len(ends), np.uint64))), 1)[order]
-        return everything, np.searchsorted(place[order], self.starts)
-
-    def runs(self) -> np.ndarray:
-        """For each byte its value with the ``DEPTH`` bytes before it, the nearest in the next-lowest place."""
-        padded = np.concatenate((np.full(DEPTH, BEFORE[0], np.uint8), self.bytes)).astype(np.uint64)
-        out = padded[DEPTH:].copy()
-        for d in range(1, DEPTH + 1):
-            out |= padded[DEPTH - d : len(padded) - d] << np.uint64(8 * d)
-        return out
-
-
-def _counts(docs: DataFrame) -> DataFrame:
-    """(kind, code, n): how often each word (kind "w") and each byte run (kind "r") stands in the texts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = Reader()
-        held: dict[str, list] = {"w": [], "r": []}
-
-        def rows() -> Iterator[pa.RecordBatch]:
-            for kind, parts in held.items():
-                if parts:
-                    codes, n = (np.concatenate(x) for x in zip(*parts))
-                    codes, at = np.unique(codes, return_inverse=True)
-                    total = np.bincount(at, n).astype(np.int64)
-                    parts.clear()
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([kind]).take(pa.array(np.zeros(len(codes), np.int8))), pa.array(codes.view(np.int64)), pa.array(total)],
-                        names=["kind", "code", "n"],
-                    )
-
-        for batch in batches:
-            texts = batch.column(0).to_pylist()
-            for a, b in blocks_of(texts, BLOCK_CHARACTERS):
-                reader.read(texts[a:b])
-                held["w"].append(np.unique(reader.words()[0], return_counts=True))
-                runs = reader.runs()
-                held["r"].append(np.unique(runs[reader.bytes != BEFORE[0]], return_counts=True))
-                if len(held["w"]) == BLOCKS_TOGETHER:
-                    yield from rows()
-        yield from rows()
-
-    return docs.mapInArrow(count, "kind string, code long, n long").groupBy("kind", "code").agg(F.sum("n").alias("n"))
-
+        ends = np.flatnonzero(self.bytes == END)
+        # A text's end comes after a word that stops at the same place.
+        first, stop = np.concatenate((edge[::2], ends)), np.concatenate((edge[1::2], ends))
+        order = np.argsort(first, kind="stable")
+        first, stop = first[order], stop[order]
+        hashes = mixed((sums[stop] - sums[first]) * self.inverses[first], 1)
+        sizes = np.array([len(t) + 1 for t in plain])
+        return hashes, first, stop, np.searchsorted(first, np.cumsum(sizes) - sizes)
 
-@dataclass
-class TreeTop:
-    """The frequent states of a suffix tree. All shorter contexts of a frequent one are frequent too."""
 
-    #: For each depth the states' contexts in ascending order, how often each stands, and how many bytes follow it.
-    contexts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
-    #: For each depth the runs of context and next byte in ascending order, and their counts.
-    pairs: list[tuple[np.ndarray, np.ndarray]]
+def _binary(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Consecutive parts of ``data`` with ``sizes`` items each, as binary values."""
+    offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int64) * data.itemsize
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))]).cast(pa.binary())
 
-    def reach(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each run's depth of the longest frequent state (-1 for none), and the probability of its last byte there."""
-        p, deepest = np.full(len(runs), 1 / 256), np.full(len(runs), -1, np.int32)
-        state = np.ones(len(runs), bool)
-        for depth, ((contexts, totals, kinds), (pairs, counts)) in enumerate(zip(self.contexts, self.pairs)):
-            pair = runs & np.uint64(256 ** (depth + 1) - 1)
-            at, found = _find(contexts, pair >> np.uint64(8))
-            state &= found
-            if not state.any():
-                break
-            n_at, seen = _find(pairs, pair)
-            n = np.where(seen, counts[n_at], 0)
-            p = np.where(state, (n + kinds[at] * p) / (totals[at] + kinds[at]), p)
-            deepest[state] = depth
-        return deepest, p
 
+def count_words(docs: DataFrame, text: str, trains: Column) -> DataFrame:
+    """(row, word, spelled, n): every distinct word of ``docs`` and how often it stands in those that ``trains`` holds for."""
 
-def _find(sorted_: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = np.minimum(np.searchsorted(sorted_, wanted), len(sorted_) - 1)
-    return at, sorted_[at] == wanted
-
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = Reader()
+        for batch in batches:
+            texts, counted = (column.to_pylist() for column in batch.columns)
+            for a, b in blocks_of(texts, BLOCK_CHARACTERS):
+                hashes, first, stop, starts = reader.read(texts[a:b])
+                words, at, which = np.unique(hashes, return_index=True, return_inverse=True)
+                weight = np.repeat(np.array(counted[a:b], float), np.diff(np.append(starts, len(hashes))))
+                sizes = (stop - first)[at]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(words.view(np.int64)), _binary(reader.bytes[_ranges(first[at], sizes)], sizes), pa.array(np.bincount(which, weight).astype(np.int64))],
+                    names=["word", "spelled", "n"],
+                )
 
-def _last_bytes(code: Column, n: Column) -> Column:
-    """The last ``n`` bytes of a run, 0 to 8."""
-    masks = F.array(*[F.lit(256**k - 1 if k < 8 else -1).cast("long") for k in range(DEPTH + 2)])
-    return code.bitwiseAND(F.element_at(masks, n + 1))
+    found = docs.select(F.col(text), F.coalesce(trains, F.lit(False))).mapInArrow(count, "word long, spelled binary, n long")
+    return written(found.groupBy("word", "spelled").agg(F.sum("n").alias("n")).withColumn("row", F.monotonically_increasing_id()), "corpus-words")
 
 
-def _columns(df: DataFrame) -> list[np.ndarray]:
-    """The columns of a small table, without an object for each row."""
-    return [column.to_numpy() for column in df.toArrow().columns]
+def _spelled_out(spelled: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words' bytes with two zeros and a space before and an end after each; places of the bytes to predict, and their words."""
+    words = spelled.to_pylist()
+    data = np.frombuffer(b"".join(b"\0\0 " + w + b"\n" for w in words), np.uint8)
+    sizes = np.array([len(w) + 1 for w in words], np.int64)
+    return data, _ranges(np.cumsum(sizes + 3) - sizes, sizes), np.repeat(np.arange(len(words)), sizes)
 
 
-def grow(runs: DataFrame) -> DataFrame:
-    """The states (depth, context, total, kinds, follows) of the tree of ``runs`` (code, n).
+def _short_runs(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Each run of two bytes and the next in ascending order, the nearest first, and its count: 2^24 at most."""
 
-    A run is DEPTH bytes of context and the byte that follows. ``follows`` maps each byte
-    that follows a state to its count; there are ``kinds`` of them, ``total`` times together.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(2**24, np.int64)
+        for batch in batches:
+            data, at, word = _spelled_out(batch.column(0))
+            code = (data[at - 1].astype(np.int64) << 16) | (data[at - 2].astype(np.int64) << 8) | data[at]
+            codes, which = np.unique(code, return_inverse=True)
+            total[codes] += np.bincount(which, batch.column(1).to_numpy()[word]).astype(np.int64)
+        code = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(total[code])], names=["code", "n"])
+
+    sums = words.filter("n > 0").select("spelled", "n").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    code, n = (column.to_numpy() for column in sums.toArrow().columns)
+    order = np.argsort(code)
+    return code[order], n[order]
+
+
+def _counts_at(short: tuple[np.ndarray, np.ndarray], near: np.ndarray, following: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
+    """How often the nearest ``depth`` bytes stand, how many bytes follow them, and how often the given one does."""
+    code, n = short
+    context = (code >> 8) >> 8 * (2 - depth)
+    pairs, which = np.unique(context << 8 | code & 255, return_inverse=True)
+    counts = np.bincount(which, n, len(pairs))
+    contexts, first = np.unique(pairs >> 8, return_index=True)
+    wanted = near >> 8 * (2 - depth)
+
+    def look_up(keys: np.ndarray, values: np.ndarray, asked: np.ndarray) -> np.ndarray:
+        if not len(keys):
+            return np.zeros(len(asked))
+        at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
+        return np.where(keys[at] == asked, values[at], 0)
+
+    totals = np.add.reduceat(counts, first) if len(first) else counts
+    kinds = np.diff(np.append(first, len(pairs)))
+    return look_up(contexts, totals, wanted), look_up(contexts, kinds, wanted), look_up(pairs, counts, wanted << 8 | following)
+
+
+def predicted(before: np.ndarray, sizes: np.ndarray, following: np.ndarray, n: np.ndarray, short: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """log10 of the probability of each byte ``following`` after its longest state.
+
+    ``before`` has for each of them the ``sizes`` bytes before it, the nearest first, and ``n``
+    counts how often this stands in the training text. Everything that stands there after the
+    same three bytes must be among them. Runs of up to two bytes are counted in ``short``;
+    they are states whatever follows them.
     """
-    pairs = (
-        runs.select(F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("depth"), "code", "n")
-        .groupBy("depth", _last_bytes(F.col("code"), F.col("depth") + 1).alias("pair")).agg(F.sum("n").alias("n"))
-    )
-    contexts = (
-        pairs.groupBy("depth", F.shiftrightunsigned("pair", 8).alias("context"))
-        .agg(F.sum("n").alias("total"), F.collect_list(F.struct(F.col("pair").bitwiseAND(F.lit(255)).cast("int").alias("byte"), "n")).alias("follows"))
-        .filter((F.col("depth") == 0) | (F.col("total") >= LEAST))
-        .select("depth", "context", "total", F.size("follows").alias("kinds"), F.map_from_entries("follows").alias("follows"))
-    )
-    contexts = written(contexts, "suffix-contexts")
-    # The next shorter context has lost its farthest byte.
-    parents = contexts.select((F.col("depth") + 1).alias("depth"), F.col("context").alias("parent"), F.col("total").alias("parent_total"), F.col("follows").alias("parent_follows"))
-    shares = (
-        contexts.filter("depth > 0").withColumn("parent", _last_bytes(F.col("context"), F.col("depth") - 1)).join(parents, ["depth", "parent"])
-        .select("depth", "context", "total", "parent_total", "parent_follows", F.explode("follows").alias("byte", "n"))
-        .select("depth", "context", (F.col("n") / F.col("total")).alias("p"), (F.element_at("parent_follows", F.col("byte")) / F.col("parent_total")).alias("parent_p"))
-    )
-    diverging = (
-        shares.groupBy("depth", "context").agg(F.sum(F.col("p") * F.log(F.col("p") / F.col("parent_p"))).alias("divergence"))
-        .filter(F.col("divergence") >= DIVERGENCE)
-    )
-    # A state's shorter contexts are states too; one of no length is the root.
-    states = diverging.select(F.explode(F.sequence(F.lit(0), "depth")).alias("short"), "context").select(
-        F.col("short").alias("depth"), _last_bytes(F.col("context"), F.col("short")).alias("context")
-    )
-    root = contexts.filter("depth = 0").select("depth", "context")
-    return written(contexts.join(states.unionByName(root).distinct(), ["depth", "context"]), "suffix-states")
-
-
-def top_of(states: DataFrame, total: int) -> TreeTop:
-    """The states that make up at least ``FREQUENT_STATE_SHARE`` of the ``total`` bytes, and the root."""
-    top = states.filter((F.col("depth") == 0) | (F.col("total") >= FREQUENT_STATE_SHARE * total))
-    nodes = _columns(top.select("depth", "context", "total", "kinds"))
-    edges = _columns(top.select("depth", "context", F.explode("follows").alias("byte", "n")).select(
-        "depth", F.shiftleft("context", 8).bitwiseOR(F.col("byte").cast("long")).alias("pair"), "n"
-    ))
-
-    def at(table: list[np.ndarray], depth: int) -> tuple[np.ndarray, ...]:
-        code, *rest = (column[table[0] == depth] for column in table[1:])
-        order = np.argsort(code.view(np.uint64))
-        return code.view(np.uint64)[order], *(column[order] for column in rest)
-
-    depths = np.unique(nodes[0])
-    return TreeTop([at(nodes, d) for d in depths], [at(edges, d) for d in depths])
-
-
-def run_scores(runs: DataFrame, states: DataFrame, top: Broadcast) -> DataFrame:
-    """(code, log): log10 of the probability of each distinct run's last byte after the bytes before it."""
-
-    def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    starts = np.cumsum(sizes) - sizes
+    near = before[starts].astype(np.int64) << 8 | np.where(sizes > 1, before[np.minimum(starts + 1, len(before) - 1)], 0)
+    following = following.astype(np.int64)
+    p = np.full(len(sizes), 1 / 256)
+    for depth in range(3):
+        total, kinds, count = _counts_at(short, near, following, depth)
+        state = (sizes >= depth) & (total >= (LEAST if depth else 1))
+        p = np.where(state, (count + kinds * p) / np.maximum(total + kinds, 1), p)
+    #: Bytes whose run of this length is frequent, with their node and what is known of the shorter run.
+    at = np.flatnonzero(state & (sizes > 2))
+    node, total, count = near[at], total[at], count[at]
+    levels = []
+    while len(at):
+        depth += 1
+        nodes, of = np.unique(node << 8 | before[starts[at] + depth - 1], return_inverse=True)
+        pairs, first, pair = np.unique(of << 8 | following[at], return_index=True, return_inverse=True)
+        new_total, new_count = np.bincount(of, n[at], len(nodes)), np.bincount(pair, n[at], len(pairs))
+        owner, seen = pairs >> 8, new_count > 0
+        kinds = np.bincount(owner, seen, len(nodes))
+        share = new_count[seen] / new_total[owner[seen]]
+        gain = share * np.log(share / (count[first] / total[first])[seen])
+        frequent = new_total >= LEAST
+        useful = frequent & (np.bincount(owner[seen], gain, len(nodes)) >= DIVERGENCE)
+        levels.append((at, of, nodes >> 8, useful, new_total[of], kinds[of], new_count[pair]))
+        deeper = frequent[of] & (sizes[at] > depth)
+        at, node, total, count = at[deeper], of[deeper], new_total[of][deeper], new_count[pair][deeper]
+    # A state's shorter runs are states too. The nodes of the first level have none that count.
+    for (_, _, parents, useful, *_), (_, _, _, shorter, *_) in zip(levels[:0:-1], levels[-2::-1]):
+        shorter[parents[useful]] = True
+    for at, of, _, useful, total, kinds, count in levels:
+        state = useful[of]
+        p[at[state]] = ((count + kinds * p[at]) / np.maximum(total + kinds, 1))[state]
+    return np.log10(p)
+
+
+def word_scores(words: DataFrame) -> DataFrame:
+    """(row, log): log10 of each word's probability by the suffix tree of all words with their counts."""
+    spark = words.sparkSession
+    short = spark.sparkContext.broadcast(_short_runs(words))
+    buckets = (words.agg(F.sum(F.octet_length("spelled") + 1)).first()[0] or 0) // TOGETHER + 1
+    columns = ["bucket", "base", "at", "n", "following", "sizes", "before"]
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            depth, p = top.value.reach(batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(depth), pa.array(p)], names=["code", "reached", "p"])
-
-    # The last depth has no state, so that every run has a row.
-    deeper = runs.select("code").mapInArrow(reach, "code long, reached int, p double").select(
-        "code", "p", F.explode(F.sequence(F.col("reached") + 1, F.lit(DEPTH + 1))).alias("depth")
-    )
-    context = F.when(F.col("depth") <= DEPTH, _last_bytes(F.shiftrightunsigned("code", 8), F.least("depth", F.lit(DEPTH)))).otherwise(F.col("code"))
-    byte = F.col("code").bitwiseAND(F.lit(255)).cast("int")
-    step = F.struct("depth", F.coalesce(F.try_element_at("follows", byte), F.lit(0)).alias("n"), "total", "kinds")
-    smoothed = lambda p, s: (s["n"] + s["kinds"] * p) / (s["total"] + s["kinds"])
-    return (
-        deeper.withColumn("context", context).join(states, ["depth", "context"], "left")
-        .groupBy("code").agg(F.first("p").alias("p"), F.collect_list(F.when(F.col("total").isNotNull(), step)).alias("steps"))
-        .select("code", F.log10(F.aggregate(F.array_sort("steps"), F.col("p"), smoothed)).alias("log"))
-    )
-
-
-class _Memory:
-    """log10 of the probabilities of frequent byte runs, with those met last at hand; NaN for all other runs."""
-
-    def __init__(self, frequent: np.ndarray, logs: np.ndarray):
-        self.frequent, self.logs = frequent, logs
-        self.runs = np.full(REMEMBERED, ~np.uint64(0))
-        self.values = np.full(REMEMBERED, np.nan)
-
-    def log10(self, runs: np.ndarray) -> np.ndarray:
-        if not len(self.frequent):
-            return np.full(len(runs), np.nan)
-        slot = (runs * np.uint64(BASE)) >> np.uint64(64 - REMEMBERED.bit_length() + 1)
-        out = self.values[slot]
-        new = np.flatnonzero(self.runs[slot] != runs)
-        if len(new):
-            at, known = _find(self.frequent, runs[new])
-            out[new] = np.where(known, self.logs[at], np.nan)
-            # Of several runs with one slot the last stays, in both arrays.
-            self.runs[slot[new]] = runs[new]
-            self.values[slot[new]] = out[new]
-        return out
-
-
-def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+            row, spelled, n = batch.columns
+            data, at, word = _spelled_out(spelled)
+            last_three = data[at - 1].astype(np.uint64) << np.uint64(16) | data[at - 2].astype(np.uint64) << np.uint64(8) | data[at - 3]
+            # Bytes after a word's space and at most one more have nothing else before them.
+            sizes = at - np.concatenate(([0], np.cumsum(np.bincount(word) + 3)))[word] - 2
+            last_three = np.where(sizes > 2, last_three, last_three & np.uint64(0xFFFF00))
+            bucket = (mixed(last_three, 3) % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            at, word, sizes = at[order], word[order], sizes[order]
+            present, held = np.unique(bucket, return_counts=True)
+            bytes_held = np.add.reduceat(sizes, np.cumsum(held) - held) if len(held) else held
+            rows = row.to_numpy()
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(present), pa.array(np.full(len(present), rows[0] if len(rows) else 0)), _binary((rows - rows[:1])[word].astype(np.int32), held),
+                    _binary(n.to_numpy()[word], held), _binary(data[at], held), _binary(sizes.astype(np.int32), held), _binary(data[_ranges(at - 1, sizes, -1)], bytes_held),
+                ],
+                names=columns,
+            )
+
+    def score(table: pa.Table) -> pa.Table:
+        parts = {c: [x.as_py() for x in table[c]] for c in columns[2:]}
+        joined = lambda c, kind: np.frombuffer(b"".join(parts[c]), kind)
+        log = predicted(joined("before", np.uint8), joined("sizes", np.int32).astype(np.int64), joined("following", np.uint8), joined("n", np.int64), short.value)
+        return pa.table({"base": table["base"], "at": table["at"], "log": _binary(log.astype(np.float32), np.array([len(x) for x in parts["following"]]))})
+
+    def add(table: pa.Table) -> pa.Table:
+        at, log = (np.frombuffer(b"".join(x.as_py() for x in table[c]), kind) for c, kind in (("at", np.int32), ("log", np.float32)))
+        rows, which = np.unique(at, return_inverse=True)
+        return pa.table({"row": rows.astype(np.int64) + table["base"][0].as_py(), "log": np.bincount(which, log)})
+
+    dealt = words.select("row", "spelled", "n").mapInArrow(deal, "bucket long, base long, at binary, n binary, following binary, sizes binary, before binary")
+    return dealt.groupBy("bucket").applyInArrow(score, "base long, at binary, log binary").groupBy("base").applyInArrow(add, "row long, log double")
+
+
+def score_texts(docs: DataFrame, trains: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, n_tokens, n_known, train_tokens, base_score, score) of every row of ``docs``.
 
     ``base_score`` is the text's log10 probability by word frequencies, ``score`` that
-    by the suffix tree, both learned from all texts of ``training``. Tokens are the words
-    and one end. A null text is empty: an end alone. Without training texts every
+    by the suffix tree, both learned from all texts for which ``trains`` holds. Tokens are the
+    words and one end. A null text is empty: an end alone. Without training texts every
     token is unknown and every byte equally likely.
     """
-    counts = written(_counts(training.select(F.col(text))), "corpus-counts")
-    words = counts.filter("kind = 'w'").select(F.col("code").alias("word"), "n")
-    runs = counts.filter("kind = 'r'").select("code", "n")
-    states = grow(runs)
-    size = runs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    top = docs.sparkSession.sparkContext.broadcast(top_of(states, size))
-    codes, run_logs = _columns(run_scores(runs.filter(F.col("n") >= max(1, FREQUENT_RUN_SHARE * size)), states, top))
-    codes = codes.view(np.uint64)
-    by_code = np.argsort(codes)
-    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    hashes, often = _columns(words.filter(F.col("n") >= max(1, FREQUENT_SHARE * tokens)))
+    counted = count_words(docs, text, trains)
+    words = written(counted.join(word_scores(counted), "row").select("word", "n", "log"), "word-scores")
+    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    top = words.filter(F.col("n") >= max(1, FREQUENT_SHARE * tokens)).toArrow()
+    hashes, often, logs = (column.to_numpy() for column in top.columns)
     hashes = hashes.view(np.uint64)
     order = np.argsort(hashes)
-    shipped = docs.sparkSession.sparkContext.broadcast(
-        (codes[by_code], run_logs[by_code], hashes[order], np.log10(often + ADDED)[order])
-    )
+    shipped = docs.sparkSession.sparkContext.broadcast((hashes[order], np.log10(often + ADDED)[order], logs[order]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        *common, frequent, logs = shipped.value
-        reader, memory = Reader(), _Memory(*common)
+        frequent, base_logs, tree_logs = shipped.value
+        reader = Reader()
         row = TaskContext.get().partitionId() << 36
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for a, b in blocks_of(texts, BLOCK_CHARACTERS):
-                reader.read(texts[a:b])
-                runs = reader.runs()
-                told = np.where(reader.bytes == BEFORE[0], 0.0, memory.log10(runs))
-                rare_runs = np.flatnonzero(np.isnan(told))
-                told[rare_runs] = 0.0
-                run_cuts = np.append(np.searchsorted(rare_runs, reader.starts), len(rare_runs)).astype(np.int32)
-                tokens, starts = reader.words()
-                at, known = _find(frequent, tokens) if len(frequent) else (np.zeros(len(tokens), int), np.zeros(len(tokens), bool))
-                base = np.where(known, logs[at], 0.0) if len(frequent) else np.zeros(len(tokens))
+                found, _, _, starts = reader.read(texts[a:b])
+                at = np.minimum(np.searchsorted(frequent, found), max(len(frequent) - 1, 0))
+                known = frequent[at] == found if len(frequent) else np.zeros(len(found), bool)
+                of = lambda values: np.add.reduceat(np.where(known, values[at], 0.0) if len(frequent) else np.zeros(len(found)), starts)
                 rare = np.flatnonzero(~known)
                 cuts = np.append(np.searchsorted(rare, starts), len(rare)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(np.arange(row, row + b - a)), batch.column(0)[a:b],
-                        pa.array(np.diff(np.append(starts, len(tokens)))), pa.array(np.add.reduceat(known, starts, dtype=np.int64)),
-                        pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(told, reader.starts)),
-                        pa.ListArray.from_arrays(cuts, tokens[rare].view(np.int64)),
-                        pa.ListArray.from_arrays(run_cuts, runs[rare_runs].view(np.int64)),
+                        pa.array(np.diff(np.append(starts, len(found)))), pa.array(np.add.reduceat(known, starts, dtype=np.int64)),
+                        pa.array(of(base_logs)), pa.array(of(tree_logs)), pa.ListArray.from_arrays(cuts, found[rare].view(np.int64)),
                     ],
-                    names=["row", "key", "n_tokens", "frequent", "base", "score", "rare", "rare_runs"],
+                    names=["row", "key", "n_tokens", "frequent", "base", "score", "rare"],
                 )
                 row += b - a
 
     key_type = docs.schema[key].dataType.simpleString()
-    schema = f"row long, key {key_type}, n_tokens long, frequent long, base double, score double, rare array<long>, rare_runs array<long>"
+    schema = f"row long, key {key_type}, n_tokens long, frequent long, base double, score double, rare array<long>"
     scored = written(docs.select(F.col(key), F.col(text)).mapInArrow(score, schema), "text-scores")
     looked_up = (
-        scored.select("row", F.explode("rare").alias("word"))
-        .join(words, "word", "left")
-        .groupBy("row")
-        .agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + ADDED)).alias("rare_base"), F.count("n").alias("rare_known"))
-    )
-    rare_runs = scored.select("row", F.explode("rare_runs").alias("code"))
-    told = (
-        rare_runs.join(run_scores(rare_runs.select("code").distinct(), states, top), "code")
-        .groupBy("row").agg(F.sum("log").alias("rare_score"))
+        scored.select("row", F.explode("rare").alias("word")).join(words, "word").groupBy("row")
+        .agg(F.sum(F.log10(F.col("n") + ADDED)).alias("rare_base"), F.count_if(F.col("n") > 0).alias("rare_known"), F.sum("log").alias("rare_score"))
     )
     norm = float(np.log10(tokens + ADDED * (distinct + 1)))
-    return scored.drop("rare", "rare_runs").join(looked_up, "row", "left").join(told, "row", "left").select(
+    return scored.drop("rare").join(looked_up, "row", "left").select(
         F.col("key").alias(key),
         "n_tokens",
         (F.col("frequent") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),

@@ -314,7 +314,7 @@ def test_word_scores_equal_direct_counts_and_the_tree_knows_contexts(spark, odd,
     rows = [(i, " ".join(word() for _ in range(60))) for i in range(300)]
     docs = spark.createDataFrame(rows, DOCS).unionByName(odd)
     training = docs.filter("doc_id % 5 > 0")
-    got = suffix_tree.score_texts(docs, training).collect()
+    got = suffix_tree.score_texts(docs, F.col("doc_id") % 5 > 0).collect()
     tokens = lambda t: [*re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()), None]
     count = Counter(t for r in training.collect() for t in tokens(r.text))
     n, v = sum(count.values()), len(count)
@@ -327,23 +327,53 @@ def test_word_scores_equal_direct_counts_and_the_tree_knows_contexts(spark, odd,
     by_letter = sum(math.log10(letters[c] / sum(letters.values())) for i, t in rows if i % 5 == 0 for c in t + "\n")
     assert len(held_out) == 60 and sum(r.score for r in held_out) > 0.8 * by_letter
     assert all(r.score < 0 and r.train_tokens == n for r in got)
-    assert suffix_tree.score_texts(none, training).count() == 0
-    assert all(r.n_known == 0 for r in suffix_tree.score_texts(odd, none).collect())
-
-
-def test_long_and_rare_contexts_count_and_may_be_looked_up(spark, monkeypatch):
+    assert suffix_tree.score_texts(none, F.lit(True)).count() == 0
+    assert all(r.n_known == 0 for r in suffix_tree.score_texts(odd, F.lit(False)).collect())
+
+
+def _tree_score(words, counts):
+    """log10 of each word's probability by a suffix tree that is built run by run."""
+    follows = {}
+    for word, n in counts.items():
+        text = b" " + word + b"\n"
+        for i in range(1, len(text)):
+            for start in range(i + 1):
+                follows.setdefault(text[start:i], Counter())[text[i]] += n
+    total = {run: sum(c.values()) for run, c in follows.items()}
+    states = {run for run in follows if len(run) < 3 and (total[run] >= suffix_tree.LEAST or not run)}
+    for run, next_ in follows.items():
+        if len(run) > 2 and total[run] >= suffix_tree.LEAST:
+            shorter = run[1:]
+            gain = sum(n / total[run] * math.log(n / total[run] / (follows[shorter][c] / total[shorter])) for c, n in next_.items())
+            if gain >= suffix_tree.DIVERGENCE:
+                states |= {run[i:] for i in range(len(run))}
+    out = {}
+    for word in words:
+        text, log = b" " + word + b"\n", 0.0
+        for i in range(1, len(text)):
+            p = 1 / 256
+            for size in range(i + 1):
+                run = text[i - size : i]
+                if run not in states:
+                    break
+                p = (follows[run][text[i]] + len(follows[run]) * p) / (total[run] + len(follows[run]))
+            log += math.log10(p)
+        out[word] = log
+    return out
+
+
+@pytest.mark.parametrize("together", [suffix_tree.TOGETHER, 200])
+def test_tree_scores_equal_a_plain_tree(spark, monkeypatch, together):
+    monkeypatch.setattr(suffix_tree, "TOGETHER", together)
     rng = random.Random(8)
-    filler = [(i, "".join(rng.choices("abcdefgh ", k=4000))) for i in range(100)]
-    endings = [(1000 + i, text) for i in range(12) for text in ("qlophon1", "zlophon2")]
-    docs = spark.createDataFrame([(1, "qlophon1"), (2, "qlophon2")], DOCS)
-    training = spark.createDataFrame(filler + endings, DOCS)
-    score = lambda: {r.doc_id: r.score for r in suffix_tree.score_texts(docs, training).collect()}
-    got = score()
-    assert got[1] > got[2] + 0.5
-    # What goes to the tasks changes no score.
-    for name in ("FREQUENT_STATE_SHARE", "FREQUENT_RUN_SHARE"):
-        monkeypatch.setattr(suffix_tree, name, 0.01)
-    assert score() == pytest.approx(got)
+    parts = ["ab", "abra", "cad", "é", "x", "over", "ing", "1", "internationalisation"]
+    texts = [" ".join("".join(rng.choices(parts, [9, 5, 4, 2, 1, 4, 6, 1, 1], k=rng.randrange(1, 4))) for _ in range(40)) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    counts = Counter(w.encode() for t in texts[:50] for w in [*t.split(), ""])
+    want = _tree_score({w.encode() for t in texts for w in [*t.split(), ""]}, counts)
+    for r in suffix_tree.score_texts(docs, F.col("doc_id") < 50).collect():
+        assert r.score == pytest.approx(sum(want[w.encode()] for w in [*texts[r.doc_id].split(), ""]), rel=1e-5)
+        assert r.n_known == sum(counts[w.encode()] > 0 for w in [*texts[r.doc_id].split(), ""])
 
 
 def test_checksum_of_ids_is_little_endian(spark):
