@@ -1,18 +1,19 @@
 """Scores texts with a probabilistic suffix tree and with plain word frequencies.
 
-The tree predicts each byte of a word from the longest run of bytes before it that the tree
-has as a state (Ron, Singer and Tishby, "The Power of Amnesia", 1996). A run may reach back
-to the space before the word. It becomes a state if it stands in the training text ``LEAST``
-times and what follows it diverges from what follows the next shorter run, or if a longer
-state needs it. Each state's distribution is smoothed with that of its parent, and the first
-with an even one.
-
-A word has the same probability wherever it stands, so each distinct word is scored once.
-Its bytes go, with the bytes before them, to the tasks that hold all runs with the same last
-three bytes. There the tree grows a byte at a time, only where runs are still frequent.
-
-Texts are taken in lower case (A to Z) as words parted by single spaces, with an end, which
-is a word without letters.
+The tree predicts each byte of a text from the longest run of bytes before it that the tree
+has as a state (Ron, Singer and Tishby, "The Power of Amnesia", 1996). A run reaches back to
+the space before the word, however long the word is. For the first bytes of a word it goes
+on into the word before, up to four bytes in all. A run becomes a state if it stands in the
+training text ``LEAST`` times and what follows it diverges from what follows the next shorter
+run, or if a longer state needs it. Each state's distribution is smoothed with that of its
+parent, and the first with an even one.
+
+So a word's first three bytes (its head) depend on a few bytes before them and all others on
+the word alone. Distinct heads and words are scored once each. Their bytes go, with the runs
+before them, to the tasks that hold all runs with the same last three bytes. There the tree
+grows a byte at a time, only where runs are still frequent.
+
+Texts are taken in lower case (A to Z) as words with a space before and after each, and an end.
 """
 
 from __future__ import annotations
@@ -32,15 +33,17 @@ from hitroll.llm.shared import blocks_of, written
 LEAST = 10
 #: Divergence, in nats a byte, from which a context is worth a state.
 DIVERGENCE = 0.01
-#: Part of the training text from which words go to the tasks with their probabilities.
+#: Part of the training text from which words and heads go to the tasks with their probabilities.
 FREQUENT_SHARE = 1e-6
+#: Bytes of a word that depend on the word before, and those that are looked back at for them.
+HEAD, BACK = 3, 4
 #: Added to each word's count in the frequency score.
 ADDED = 0.1
 
 BLOCK_CHARACTERS = 1_000_000
 #: Bytes to predict that one task has at a time.
 TOGETHER = 1_000_000
-#: White space never stands in a word, so it is free for what is before and after one.
+#: White space never stands in a word, so it is free for what is around words and texts.
 START, END = ord(" "), ord("\n")
 
 #: A random number for each byte value, an odd base and its inverse, for word hashes.
@@ -68,9 +71,9 @@ class Reader:
         self.powers = self.inverses = np.zeros(0, np.uint64)
 
     def read(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Hashes, first places and ends of all words, and the number of each text's first word."""
-        plain = [b" ".join((t or "").encode("utf-8", "surrogatepass").lower().split()) for t in texts]
-        self.bytes = np.frombuffer(b"".join(t + b"\n" for t in plain), np.uint8)
+        """Hashes, first places and ends of all words, and the number of each text's first word. An end is a word without letters."""
+        plain = [b"".join(w + b" " for w in (t or "").encode("utf-8", "surrogatepass").lower().split()) for t in texts]
+        self.bytes = np.frombuffer(b"".join(b"\n\n\n " + t + b"\n" for t in plain), np.uint8)
         n = len(self.bytes)
         if len(self.powers) < n:
             self.powers, self.inverses = _powers(BASE, n), _powers(INVERSE, n)
@@ -78,14 +81,22 @@ class Reader:
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[self.bytes] * self.powers[:n], dtype=np.uint64)))
         inside = np.concatenate(([False], (self.bytes != START) & (self.bytes != END), [False]))
         edge = np.flatnonzero(inside[1:] != inside[:-1])
-        ends = np.flatnonzero(self.bytes == END)
-        # A text's end comes after a word that stops at the same place.
+        sizes = np.array([len(t) + 5 for t in plain])
+        ends = np.cumsum(sizes) - 1
         first, stop = np.concatenate((edge[::2], ends)), np.concatenate((edge[1::2], ends))
-        order = np.argsort(first, kind="stable")
+        order = np.argsort(first)
         first, stop = first[order], stop[order]
         hashes = mixed((sums[stop] - sums[first]) * self.inverses[first], 1)
-        sizes = np.array([len(t) + 1 for t in plain])
-        return hashes, first, stop, np.searchsorted(first, np.cumsum(sizes) - sizes)
+        return hashes, first, stop, np.searchsorted(first, ends + 1 - sizes)
+
+    def heads(self, first: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hashes and places of the first bytes of all words, each with the ``BACK`` bytes before it, and the words' numbers."""
+        sizes = np.minimum(stop - first + 1, HEAD)
+        at = _ranges(first, sizes)
+        code = self.bytes[at].astype(np.uint64)
+        for back in range(1, BACK + 1):
+            code |= self.bytes[at - back].astype(np.uint64) << np.uint64(8 * back)
+        return mixed(code, 5), at, np.repeat(np.arange(len(first)), sizes)
 
 
 def _binary(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -95,7 +106,10 @@ def _binary(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
 
 
 def count_words(docs: DataFrame, text: str, trains: Column) -> DataFrame:
-    """(row, word, spelled, n): every distinct word of ``docs`` and how often it stands in those that ``trains`` holds for."""
+    """(row, word, spelled, head, n): every distinct word and head of ``docs`` and how often it stands where ``trains`` holds.
+
+    ``word`` is a hash. A head is spelled as the bytes before it and itself.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = Reader()
@@ -103,24 +117,34 @@ def count_words(docs: DataFrame, text: str, trains: Column) -> DataFrame:
             texts, counted = (column.to_pylist() for column in batch.columns)
             for a, b in blocks_of(texts, BLOCK_CHARACTERS):
                 hashes, first, stop, starts = reader.read(texts[a:b])
-                words, at, which = np.unique(hashes, return_index=True, return_inverse=True)
                 weight = np.repeat(np.array(counted[a:b], float), np.diff(np.append(starts, len(hashes))))
-                sizes = (stop - first)[at]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(words.view(np.int64)), _binary(reader.bytes[_ranges(first[at], sizes)], sizes), pa.array(np.bincount(which, weight).astype(np.int64))],
-                    names=["word", "spelled", "n"],
-                )
-
-    found = docs.select(F.col(text), F.coalesce(trains, F.lit(False))).mapInArrow(count, "word long, spelled binary, n long")
-    return written(found.groupBy("word", "spelled").agg(F.sum("n").alias("n")).withColumn("row", F.monotonically_increasing_id()), "corpus-words")
-
-
-def _spelled_out(spelled: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The words' bytes with two zeros and a space before and an end after each; places of the bytes to predict, and their words."""
-    words = spelled.to_pylist()
-    data = np.frombuffer(b"".join(b"\0\0 " + w + b"\n" for w in words), np.uint8)
-    sizes = np.array([len(w) + 1 for w in words], np.int64)
-    return data, _ranges(np.cumsum(sizes + 3) - sizes, sizes), np.repeat(np.arange(len(words)), sizes)
+                heads, place, of = reader.heads(first, stop)
+                for keys, begin, end, n, head in ((hashes, first, stop, weight, False), (heads, place - BACK, place + 1, weight[of], True)):
+                    words, at, which = np.unique(keys, return_index=True, return_inverse=True)
+                    sizes = (end - begin)[at]
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array(words.view(np.int64)), _binary(reader.bytes[_ranges(begin[at], sizes)], sizes),
+                            pa.array(np.full(len(words), head)), pa.array(np.bincount(which, n).astype(np.int64)),
+                        ],
+                        names=["word", "spelled", "head", "n"],
+                    )
+
+    found = docs.select(F.col(text), F.coalesce(trains, F.lit(False))).mapInArrow(count, "word long, spelled binary, head boolean, n long")
+    return written(found.groupBy("word", "spelled", "head").agg(F.sum("n").alias("n")).withColumn("row", F.monotonically_increasing_id()), "corpus-words")
+
+
+def _to_predict(spelled: pa.Array, head: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of heads and words, places of those to predict, the numbers of bytes before them, and whose they are.
+
+    Of a head that is the last byte, of a word all after its head and the space that ends it.
+    """
+    heads = np.array(head.to_pylist(), bool)
+    parts = [w if h else b" " + w + b" " for w, h in zip(spelled.to_pylist(), heads)]
+    data, sizes = np.frombuffer(b"".join(parts), np.uint8), np.array([len(w) for w in parts], np.int64)
+    before = np.where(heads, BACK, HEAD + 1)
+    count = np.maximum(sizes - before, 0)
+    return data, _ranges(np.cumsum(sizes) - sizes + before, count), _ranges(before, count), np.repeat(np.arange(len(parts)), count)
 
 
 def _short_runs(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -129,14 +153,14 @@ def _short_runs(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(2**24, np.int64)
         for batch in batches:
-            data, at, word = _spelled_out(batch.column(0))
+            data, at, _, word = _to_predict(*batch.columns[:2])
             code = (data[at - 1].astype(np.int64) << 16) | (data[at - 2].astype(np.int64) << 8) | data[at]
             codes, which = np.unique(code, return_inverse=True)
-            total[codes] += np.bincount(which, batch.column(1).to_numpy()[word]).astype(np.int64)
+            total[codes] += np.bincount(which, batch.column(2).to_numpy()[word], len(codes)).astype(np.int64)
         code = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(total[code])], names=["code", "n"])
 
-    sums = words.filter("n > 0").select("spelled", "n").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    sums = words.filter("n > 0").select("spelled", "head", "n").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
     code, n = (column.to_numpy() for column in sums.toArrow().columns)
     order = np.argsort(code)
     return code[order], n[order]
@@ -165,21 +189,21 @@ def _counts_at(short: tuple[np.ndarray, np.ndarray], near: np.ndarray, following
 def predicted(before: np.ndarray, sizes: np.ndarray, following: np.ndarray, n: np.ndarray, short: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """log10 of the probability of each byte ``following`` after its longest state.
 
-    ``before`` has for each of them the ``sizes`` bytes before it, the nearest first, and ``n``
+    ``before`` has for each of them the ``sizes`` (3 at least) bytes before it, the nearest first, and ``n``
     counts how often this stands in the training text. Everything that stands there after the
     same three bytes must be among them. Runs of up to two bytes are counted in ``short``;
     they are states whatever follows them.
     """
     starts = np.cumsum(sizes) - sizes
-    near = before[starts].astype(np.int64) << 8 | np.where(sizes > 1, before[np.minimum(starts + 1, len(before) - 1)], 0)
+    near = before[starts].astype(np.int64) << 8 | before[starts + 1]
     following = following.astype(np.int64)
     p = np.full(len(sizes), 1 / 256)
     for depth in range(3):
         total, kinds, count = _counts_at(short, near, following, depth)
-        state = (sizes >= depth) & (total >= (LEAST if depth else 1))
+        state = total >= (LEAST if depth else 1)
         p = np.where(state, (count + kinds * p) / np.maximum(total + kinds, 1), p)
     #: Bytes whose run of this length is frequent, with their node and what is known of the shorter run.
-    at = np.flatnonzero(state & (sizes > 2))
+    at = np.flatnonzero(state)
     node, total, count = near[at], total[at], count[at]
     levels = []
     while len(at):
@@ -206,7 +230,7 @@ def predicted(before: np.ndarray, sizes: np.ndarray, following: np.ndarray, n: n
 
 
 def word_scores(words: DataFrame) -> DataFrame:
-    """(row, log): log10 of each word's probability by the suffix tree of all words with their counts."""
+    """(row, log): log10 of the probability of each head, and of each word after its head; words without more have no row."""
     spark = words.sparkSession
     short = spark.sparkContext.broadcast(_short_runs(words))
     buckets = (words.agg(F.sum(F.octet_length("spelled") + 1)).first()[0] or 0) // TOGETHER + 1
@@ -214,12 +238,9 @@ def word_scores(words: DataFrame) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, spelled, n = batch.columns
-            data, at, word = _spelled_out(spelled)
+            row, spelled, head, n = batch.columns
+            data, at, sizes, word = _to_predict(spelled, head)
             last_three = data[at - 1].astype(np.uint64) << np.uint64(16) | data[at - 2].astype(np.uint64) << np.uint64(8) | data[at - 3]
-            # Bytes after a word's space and at most one more have nothing else before them.
-            sizes = at - np.concatenate(([0], np.cumsum(np.bincount(word) + 3)))[word] - 2
-            last_three = np.where(sizes > 2, last_three, last_three & np.uint64(0xFFFF00))
             bucket = (mixed(last_three, 3) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             at, word, sizes = at[order], word[order], sizes[order]
@@ -245,7 +266,7 @@ def word_scores(words: DataFrame) -> DataFrame:
         rows, which = np.unique(at, return_inverse=True)
         return pa.table({"row": rows.astype(np.int64) + table["base"][0].as_py(), "log": np.bincount(which, log)})
 
-    dealt = words.select("row", "spelled", "n").mapInArrow(deal, "bucket long, base long, at binary, n binary, following binary, sizes binary, before binary")
+    dealt = words.select("row", "spelled", "head", "n").mapInArrow(deal, "bucket long, base long, at binary, n binary, following binary, sizes binary, before binary")
     return dealt.groupBy("bucket").applyInArrow(score, "base long, at binary, log binary").groupBy("base").applyInArrow(add, "row long, log double")
 
 
@@ -258,32 +279,47 @@ def score_texts(docs: DataFrame, trains: Column, key: str = "doc_id", text: str
     token is unknown and every byte equally likely.
     """
     counted = count_words(docs, text, trains)
-    words = written(counted.join(word_scores(counted), "row").select("word", "n", "log"), "word-scores")
-    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    top = words.filter(F.col("n") >= max(1, FREQUENT_SHARE * tokens)).toArrow()
-    hashes, often, logs = (column.to_numpy() for column in top.columns)
-    hashes = hashes.view(np.uint64)
-    order = np.argsort(hashes)
-    shipped = docs.sparkSession.sparkContext.broadcast((hashes[order], np.log10(often + ADDED)[order], logs[order]))
+    words = written(counted.join(word_scores(counted), "row", "left").select("word", "head", "n", F.coalesce("log", F.lit(0.0)).alias("log")), "word-scores")
+    tokens, distinct = words.filter("not head").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    frequent = F.col("n") >= max(1, FREQUENT_SHARE * tokens)
+
+    def top(head: bool) -> tuple[np.ndarray, ...]:
+        table = words.filter(frequent & (F.col("head") == head)).select("word", "n", "log").toArrow()
+        keys, n, log = (column.to_numpy() for column in table.columns)
+        order = np.argsort(keys.view(np.uint64))
+        return keys.view(np.uint64)[order], np.log10(n + ADDED)[order], log[order]
+
+    shipped = docs.sparkSession.sparkContext.broadcast((top(False), top(True)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, base_logs, tree_logs = shipped.value
         reader = Reader()
         row = TaskContext.get().partitionId() << 36
+
+        def looked_up(keys: np.ndarray, table: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
+            """Whether each key is in the table, and its values there or 0."""
+            if not len(table[0]):
+                return np.zeros(len(keys), bool), np.zeros(len(keys)), np.zeros(len(keys))
+            at = np.minimum(np.searchsorted(table[0], keys), len(table[0]) - 1)
+            known = table[0][at] == keys
+            return known, *(np.where(known, values[at], 0.0) for values in table[1:])
+
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for a, b in blocks_of(texts, BLOCK_CHARACTERS):
-                found, _, _, starts = reader.read(texts[a:b])
-                at = np.minimum(np.searchsorted(frequent, found), max(len(frequent) - 1, 0))
-                known = frequent[at] == found if len(frequent) else np.zeros(len(found), bool)
-                of = lambda values: np.add.reduceat(np.where(known, values[at], 0.0) if len(frequent) else np.zeros(len(found)), starts)
-                rare = np.flatnonzero(~known)
-                cuts = np.append(np.searchsorted(rare, starts), len(rare)).astype(np.int32)
+                found, first, stop, starts = reader.read(texts[a:b])
+                heads, _, of = reader.heads(first, stop)
+                known, base, log = looked_up(found, shipped.value[0])
+                head_known, _, head_log = looked_up(heads, shipped.value[1])
+                rare = np.concatenate((found[~known], heads[~head_known]))
+                text = np.searchsorted(starts, np.concatenate((np.flatnonzero(~known), of[~head_known])), "right")
+                cuts = np.concatenate(([0], np.cumsum(np.bincount(text, minlength=b - a + 1)[1:]))).astype(np.int32)
+                tree = np.add.reduceat(log + np.bincount(of, head_log, len(found)), starts)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(np.arange(row, row + b - a)), batch.column(0)[a:b],
                         pa.array(np.diff(np.append(starts, len(found)))), pa.array(np.add.reduceat(known, starts, dtype=np.int64)),
-                        pa.array(of(base_logs)), pa.array(of(tree_logs)), pa.ListArray.from_arrays(cuts, found[rare].view(np.int64)),
+                        pa.array(np.add.reduceat(base, starts)), pa.array(tree),
+                        pa.ListArray.from_arrays(cuts, rare[np.argsort(text, kind="stable")].view(np.int64)),
                     ],
                     names=["row", "key", "n_tokens", "frequent", "base", "score", "rare"],
                 )
@@ -294,7 +330,10 @@ def score_texts(docs: DataFrame, trains: Column, key: str = "doc_id", text: str
     scored = written(docs.select(F.col(key), F.col(text)).mapInArrow(score, schema), "text-scores")
     looked_up = (
         scored.select("row", F.explode("rare").alias("word")).join(words, "word").groupBy("row")
-        .agg(F.sum(F.log10(F.col("n") + ADDED)).alias("rare_base"), F.count_if(F.col("n") > 0).alias("rare_known"), F.sum("log").alias("rare_score"))
+        .agg(
+            F.sum(F.when(~F.col("head"), F.log10(F.col("n") + ADDED))).alias("rare_base"), F.count_if(~F.col("head") & (F.col("n") > 0)).alias("rare_known"),
+            F.sum("log").alias("rare_score"),
+        )
     )
     norm = float(np.log10(tokens + ADDED * (distinct + 1)))
     return scored.drop("rare").join(looked_up, "row", "left").select(

@@ -331,14 +331,20 @@ def test_word_scores_equal_direct_counts_and_the_tree_knows_contexts(spark, odd,
     assert all(r.n_known == 0 for r in suffix_tree.score_texts(odd, F.lit(False)).collect())
 
 
-def _tree_score(words, counts):
-    """log10 of each word's probability by a suffix tree that is built run by run."""
+def _runs(text):
+    """Each byte of a text from its first word on, with the longest run before it that counts."""
+    stream = b"\n\n\n " + b"".join(w.encode() + b" " for w in text.split()) + b"\n"
+    for i in range(4, len(stream)):
+        start = stream.rfind(b" ", 0, i)
+        yield stream[min(start, i - 4) : i], stream[i]
+
+
+def _tree_scores(texts, training):
+    """log10 of each text's probability by a suffix tree that is built run by run."""
     follows = {}
-    for word, n in counts.items():
-        text = b" " + word + b"\n"
-        for i in range(1, len(text)):
-            for start in range(i + 1):
-                follows.setdefault(text[start:i], Counter())[text[i]] += n
+    for run, byte in (x for t in training for x in _runs(t)):
+        for start in range(len(run) + 1):
+            follows.setdefault(run[start:], Counter())[byte] += 1
     total = {run: sum(c.values()) for run, c in follows.items()}
     states = {run for run in follows if len(run) < 3 and (total[run] >= suffix_tree.LEAST or not run)}
     for run, next_ in follows.items():
@@ -347,33 +353,33 @@ def _tree_score(words, counts):
             gain = sum(n / total[run] * math.log(n / total[run] / (follows[shorter][c] / total[shorter])) for c, n in next_.items())
             if gain >= suffix_tree.DIVERGENCE:
                 states |= {run[i:] for i in range(len(run))}
-    out = {}
-    for word in words:
-        text, log = b" " + word + b"\n", 0.0
-        for i in range(1, len(text)):
+    for text in texts:
+        log = 0.0
+        for run, byte in _runs(text):
             p = 1 / 256
-            for size in range(i + 1):
-                run = text[i - size : i]
-                if run not in states:
+            for size in range(len(run) + 1):
+                state = run[len(run) - size :]
+                if state not in states:
                     break
-                p = (follows[run][text[i]] + len(follows[run]) * p) / (total[run] + len(follows[run]))
+                p = (follows[state][byte] + len(follows[state]) * p) / (total[state] + len(follows[state]))
             log += math.log10(p)
-        out[word] = log
-    return out
+        yield log
 
 
 @pytest.mark.parametrize("together", [suffix_tree.TOGETHER, 200])
 def test_tree_scores_equal_a_plain_tree(spark, monkeypatch, together):
     monkeypatch.setattr(suffix_tree, "TOGETHER", together)
+    monkeypatch.setattr(suffix_tree, "FREQUENT_SHARE", 0.01)
     rng = random.Random(8)
     parts = ["ab", "abra", "cad", "é", "x", "over", "ing", "1", "internationalisation"]
     texts = [" ".join("".join(rng.choices(parts, [9, 5, 4, 2, 1, 4, 6, 1, 1], k=rng.randrange(1, 4))) for _ in range(40)) for _ in range(60)]
+    texts += ["", "a", "x " * 30]
     docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
-    counts = Counter(w.encode() for t in texts[:50] for w in [*t.split(), ""])
-    want = _tree_score({w.encode() for t in texts for w in [*t.split(), ""]}, counts)
+    known = {w for t in texts[:50] for w in [*t.split(), ""]}
+    want = list(_tree_scores(texts, texts[:50]))
     for r in suffix_tree.score_texts(docs, F.col("doc_id") < 50).collect():
-        assert r.score == pytest.approx(sum(want[w.encode()] for w in [*texts[r.doc_id].split(), ""]), rel=1e-5)
-        assert r.n_known == sum(counts[w.encode()] > 0 for w in [*texts[r.doc_id].split(), ""])
+        assert r.score == pytest.approx(want[r.doc_id], rel=1e-5)
+        assert r.n_known == sum(w in known for w in [*texts[r.doc_id].split(), ""])
 
 
 def test_checksum_of_ids_is_little_endian(spark):
