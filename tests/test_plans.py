@@ -6,8 +6,11 @@ import pytest
 
 from hitroll.jobs import JOBS
 
-# Jobs with Python work: the alignment kernels, and reads shared out per group of genes.
-PYTHON_JOBS = {"multimap_read_em", "similarity_join_ungapped", "similarity_join_gapped", "align_reads_to_reports", "stream_align_reads"}
+# Jobs with Python work: the alignment kernels, reads shared out per group of genes, and draws of reads.
+PYTHON_JOBS = {
+    "multimap_read_em", "similarity_join_ungapped", "similarity_join_gapped", "align_reads_to_reports", "stream_align_reads",
+    "sequences_to_enriched_pathways", "ko_hit_ranges",
+}
 STREAMING = {n for n in JOBS if n.startswith("stream_")} | {"upsert_gene_counts", "incremental_ko_hits_refresh"}
 
 
