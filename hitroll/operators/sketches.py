@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hitroll.session import cut_lineage
+
 # Register counts (log2) of the distinct-count sketches. 2^14 registers give about
 # 0.8% relative standard error, so a 5% bound per group sits at six standard
 # errors; the single global sketch uses 2^16 registers (about 0.4%, 64 KB) for
@@ -55,10 +57,10 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01) -> DataFrame
 
     Per-key counts come from one partial/final aggregation (a bounded hash map per
     task, spilling if needed) and are exact, which meets any error bound. The
-    total row count is one scalar aggregate.
+    total is their sum, so the rows are read once.
     """
-    total = float(df.agg(F.count("*")).first()[0])
-    counts = df.groupBy(key).agg(F.count("*").cast("double").alias("hits_est"))
+    counts = cut_lineage(df.groupBy(key).agg(F.count("*").cast("double").alias("hits_est")))
+    total = counts.agg(F.coalesce(F.sum("hits_est"), F.lit(0.0))).first()[0]
     return counts.filter(F.col("hits_est") >= F.lit(min_share * total)).select(
         key, "hits_est", (F.col("hits_est") / F.lit(total if total else 1.0)).alias("share_est")
     )

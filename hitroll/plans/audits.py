@@ -33,6 +33,7 @@ from hitroll.operators.stats import linear_fit
 from hitroll.operators.topk import top_n_per_group
 from hitroll.plans import rollup
 from hitroll.plans.database import save_result
+from hitroll.session import cut_lineage
 from hitroll.sources.fasta import read_gene_fasta, read_read_fasta
 from hitroll.sources.hit_lines import LINE_KEY, complete_tokens, distinct_lines, with_tokens
 from hitroll.sources.tables import hit_lines, read_table
@@ -528,11 +529,11 @@ def pathway_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     hit genes); log2_ratio = log2(observed / expected). Positive values mark
     pathways whose genes draw more reads than their share of genes.
     """
-    genes = rollup.hsa_count(spark, data_dir).select("cds", "hits")
+    genes = cut_lineage(rollup.hsa_count(spark, data_dir).select("cds", "hits"))
     totals = genes.agg(F.count("*").alias("g"), F.sum("hits").alias("h")).first()
     n_genes, all_hits = int(totals["g"] or 0), float(totals["h"] or 0)
     members = (
-        rollup.hsa_ko(spark, data_dir).select("cds", "ko", "hits")
+        ops.gene_ko_table(rollup.gene_ko_list(spark, data_dir), genes).select("cds", "ko", "hits")
         .join(rollup.komap(spark, data_dir).select("ko", "path"), "ko")
         .select("path", "cds", "hits")
         .distinct()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitroll.operators.topk import global_rank
-from hitroll.session import new_run_dir
+from hitroll.session import cut_lineage, new_run_dir
 from hitroll.sources.files import write_count_file, write_hits_tsv
 from hitroll.sources.hit_lines import (
     COMPLETE_FIELDS, LINE_KEY, counted_lines, data_lines, hits_tsv_rows, verbatim_hit_columns,
@@ -44,7 +44,7 @@ def raw_hit_count_file(spark: SparkSession, data_dir: str, out_path: str | None
 
 def hits_tsv_file(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Write query, subject, identity, E-value and bit score of complete lines as headerless TSV."""
-    rows = hits_tsv_rows(hit_lines(spark, data_dir))
+    rows = cut_lineage(hits_tsv_rows(hit_lines(spark, data_dir)))
     path = out_path or new_run_dir(spark, "hits_tsv")
     write_hits_tsv(rows, path)
     return rows

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitroll.functions.text import matches_keyword, to_count
+from hitroll.operators import tables as ops
 from hitroll.operators.stats import correlation_matrix
 from hitroll.operators.topk import top_k
 from hitroll.plans import rollup
 from hitroll.plans.database import row_counts
+from hitroll.session import cut_lineage
 
 TOP_K = 10
 KEYWORD = "tumor"
@@ -137,9 +139,12 @@ def ko_pathway_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of hsa_count, ko_hits and KOmap."""
+    # The KO table starts from the gene table, so the aligner lines are parsed once.
+    genes = cut_lineage(rollup.hsa_count(spark, data_dir))
+    gene_kos = ops.gene_ko_table(rollup.gene_ko_list(spark, data_dir), genes)
     tables = {
-        "hsa_count": rollup.hsa_count(spark, data_dir),
-        "ko_hits": rollup.ko_hits(spark, data_dir),
+        "hsa_count": genes,
+        "ko_hits": ops.ko_hit_table(gene_kos, rollup.ko_description(spark, data_dir)),
         "KOmap": rollup.komap(spark, data_dir),
     }
     return row_counts(tables, ["hsa_count", "ko_hits", "KOmap"])
