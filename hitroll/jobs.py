@@ -55,6 +55,7 @@ JOBS: dict[str, Job] = {
     "similarity_join_gapped": sequences.similarity_join_gapped,
     "read_substitutions": sequences.read_substitutions,
     "tumour_coding_sequences": sequences.tumour_coding_sequences,
+    "artificial_duplicate_reads": sequences.artificial_duplicate_reads,
     "unaligned_reads": sequences.unaligned_reads,
     "assemble_unaligned_reads": sequences.assemble_unaligned_reads,
     "nonredundant_gene_catalog": sequences.nonredundant_gene_catalog,
@@ -94,6 +95,8 @@ JOBS: dict[str, Job] = {
     "minimal_pathway_set": audits.minimal_pathway_set,
     "chained_alignments": audits.chained_alignments,
     "ko_hit_ranges": audits.ko_hit_ranges,
+    "gene_fusion_reads": audits.gene_fusion_reads,
+    "gene_discovery_curve": audits.gene_discovery_curve,
     # Estimates, graphs, EM.
     "approx_distinct_reads_per_gene": analytics.approx_distinct_reads_per_gene,
     "approx_distinct_subjects": analytics.approx_distinct_subjects,

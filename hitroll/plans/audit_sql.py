@@ -217,3 +217,34 @@ m AS (SELECT DISTINCT k.path, h.cds, h.hits FROM hsa_ko h JOIN komap k ON h.ko =
 p AS (SELECT path, count(*) AS n_genes, CAST(sum(hits) AS BIGINT) AS observed FROM m GROUP BY path)
 SELECT path, n_genes, observed, t.h * n_genes / t.g AS expected, log2(observed / (t.h * n_genes / t.g)) AS log2_ratio
 FROM p, t"""
+
+# The longest read that begins with each read, by comparing all pairs.
+ARTIFICIAL_DUPLICATE_READS_SQL = f"""
+WITH r AS (SELECT read_id, {_CLEAN} AS s FROM read_seqs),
+best AS (SELECT a.s, min_by(b.read_id, (-length(b.s), b.read_id)) AS kept_id
+         FROM (SELECT DISTINCT s FROM r WHERE s != '') a JOIN r b ON starts_with(b.s, a.s) GROUP BY a.s)
+SELECT read_id, coalesce(kept_id, read_id) AS kept_id FROM r LEFT JOIN best ON r.s = best.s"""
+
+# All pairs of alignments of a read, and for each pair all its alignments again.
+GENE_FUSION_READS_SQL = BASE + """,
+n AS (SELECT t[1] AS cds, t[2] AS subject, TRY_CAST(t[9] AS BIGINT) AS a, TRY_CAST(t[10] AS BIGINT) AS b FROM complete
+      WHERE regexp_full_match(t[9], '\\+?[0-9]+') AND regexp_full_match(t[10], '\\+?[0-9]+')),
+p AS (SELECT DISTINCT cds, subject, a > b AS minus, least(a, b) AS s, greatest(a, b) AS e FROM n WHERE a > 0 AND b > 0),
+j AS (SELECT x.subject, CASE WHEN x.minus THEN y.cds ELSE x.cds END AS upstream, CASE WHEN x.minus THEN x.cds ELSE y.cds END AS downstream,
+             NOT EXISTS (SELECT 1 FROM p z WHERE z.subject = x.subject AND z.s <= x.e AND z.e >= x.s AND z.s <= y.e AND z.e >= y.s) AS alone
+      FROM p x JOIN p y ON x.subject = y.subject AND x.minus = y.minus AND x.cds != y.cds AND x.e < y.s)
+SELECT upstream, downstream, count(DISTINCT subject) AS reads, count(DISTINCT subject) FILTER (WHERE alone) AS unexplained_reads
+FROM j GROUP BY upstream, downstream"""
+
+# The chance to miss a thing with c of n rows in a draw of h is the product of (n - h - i) / (n - i) for i below c.
+GENE_DISCOVERY_CURVE_SQL = BASE + """,
+n AS (SELECT count(*) AS n FROM result_blast),
+kinds AS (SELECT 'genes' AS kind, hits AS c FROM hsa_count
+          UNION ALL SELECT 'kos', sum(hits) FROM (SELECT DISTINCT cds, ko, hits FROM hsa_ko WHERE ko IS NOT NULL) GROUP BY ko),
+sizes AS (SELECT kind, CAST(c AS BIGINT) AS c, count(*) AS things FROM kinds GROUP BY kind, c),
+draws AS (SELECT p AS percent, n * p // 100 AS h, n FROM n, range(5, 101, 5) t(p) WHERE n > 0),
+missed AS (SELECT percent, h, kind, c, any_value(things) AS things, product(greatest(n - h - i, 0) / (n - i)) AS chance
+           FROM (SELECT *, unnest(range(c)) AS i FROM draws, sizes) GROUP BY percent, h, kind, c)
+SELECT CAST(percent AS INTEGER) AS percent, CAST(h AS BIGINT) AS hits, coalesce(sum(things * (1 - chance)) FILTER (WHERE kind = 'genes'), 0) AS genes,
+       coalesce(sum(things * (1 - chance)) FILTER (WHERE kind = 'kos'), 0) AS kos
+FROM missed GROUP BY percent, h"""

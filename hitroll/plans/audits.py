@@ -28,6 +28,8 @@ from hitroll.functions.text import (
 from hitroll.operators import tables as ops
 from hitroll.operators.chains import best_chains
 from hitroll.operators.cover import greedy_cover
+from hitroll.operators.discovery import discovery_curve
+from hitroll.operators.fusions import joined_genes
 from hitroll.operators.resample import redrawn_ranges
 from hitroll.operators.stats import linear_fit
 from hitroll.operators.topk import top_n_per_group
@@ -309,6 +311,14 @@ def chained_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_chains(lines.filter(" and ".join(f"{name} > 0" for name in places)).filter("score is not null"))
 
 
+def gene_fusion_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of genes joined in the tumour: reads of which one part aligns to one gene and a separate part to another."""
+    number = {name: F.when(token("toks", n).rlike(r"^\+?[0-9]+$"), token("toks", n).try_cast("bigint")).alias(name) for name, n in (("s_start", 9), ("s_end", 10))}
+    # Repeated lines change nothing here, so they needn't be found.
+    lines = complete_tokens(hit_lines(spark, data_dir)).select(token("toks", 1).alias("cds"), token("toks", 2).alias("subject"), *number.values())
+    return joined_genes(lines.filter("s_start > 0 and s_end > 0"))
+
+
 def ko_hit_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per KO its hits and the range in which they would be in 95 of 100 cases if the reads were drawn anew."""
     hits = rollup.result_blast(spark, data_dir).groupBy("subject", "cds").agg(F.count("*").alias("hits"))
@@ -319,6 +329,15 @@ def ko_hit_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Hit-table analyses.
 
+def gene_discovery_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genes and KOs that 5, 10, ... 100 percent of the hits would find on average: does more sequencing still pay?"""
+    genes = cut_lineage(rollup.hit_genes(spark, data_dir).groupBy("cds").agg(F.count("*").alias("rows")))
+    pairs = rollup.gene_ko_list(spark, data_dir).filter("ko is not null").select("cds", "ko").distinct()
+    kos = genes.join(pairs, "cds").groupBy("ko").agg(F.sum("rows").alias("rows"))
+    things = genes.select(F.lit("genes").alias("kind"), "rows").unionByName(kos.select(F.lit("kos").alias("kind"), "rows"))
+    return discovery_curve(things, genes.agg(F.sum("rows")).first()[0] or 0, ["genes", "kos"])
+
+
 def distinct_reads_per_gene(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per gene: hit lines and distinct reads hit."""
     return rollup.result_blast(spark, data_dir).groupBy("cds").agg(
