@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -142,7 +143,7 @@ def test_tiles_equal_a_plain_greedy_search():
         if not seeds:
             continue
         got = decontamination.tiles(np.array(a), np.array(b), tuple(map(np.array, zip(*seeds))), 3)
-        free_a, free_b, lengths = [True] * len(a), [True] * len(b), []
+        free_a, free_b, want = [True] * len(a), [True] * len(b), []
         while True:
             best = (0, 0, 0)
             for i in range(len(a)):
@@ -154,14 +155,32 @@ def test_tiles_equal_a_plain_greedy_search():
             n, i, j = best[0], -best[1], -best[2]
             if n < 3:
                 break
-            lengths.append(n)
+            want.append((i, j, n))
             free_a[i : i + n] = free_b[j : j + n] = [False] * n
-        assert [n for *_, n in got][:1] == lengths[:1]
-        covered = np.zeros(len(a), int)
-        for i, j, n in got:
-            assert a[i : i + n] == b[j : j + n]
-            covered[i : i + n] += 1
-        assert covered.max() == 1
+        assert got == want
+
+
+def test_repetitive_texts_need_little_memory():
+    """A megabyte of one phrase agrees with a repetitive item at hundreds of millions of pairs of places."""
+    phrase = "so it goes on and "
+    known = decontamination._Items([(1, phrase * 400 + "to an end"), (2, "so " * 1600)], 5)
+    tracemalloc.start()
+    try:
+        found = list(decontamination._found([phrase * 30_000 + "so " * 100_000], known, 5, 0.8))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert [f[1] for f in found] == [0, 1] and peak < 500e6
+
+
+def test_benchmark_in_parts_finds_the_same(spark, monkeypatch):
+    texts = [" ".join(f"{n}w{i}" for i in range(30)) for n in range(12)]
+    docs = spark.createDataFrame([(n, f"x {t} y" if n % 3 else "x y") for n, t in enumerate(texts)], DOCS)
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id int, text string")
+    monkeypatch.setattr(decontamination, "PART_CHARACTERS", 400)
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_items(docs, items).collect()}
+    assert found == {(n, n) for n in range(12) if n % 3}
+    assert {r.doc_id for r in decontamination.drop_contaminated(docs, items).collect()} == {0, 3, 6, 9}
 
 
 def test_fixed_forms_equal_the_plain_patterns():
