@@ -7,10 +7,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from hitroll.operators.graph import connected_components, shared_member_edges
+from hitroll.operators import em, sketches
 from hitroll.operators.em import em_shares
+from hitroll.operators.graph import connected_components, shared_member_edges
 from hitroll.operators.topk import global_rank, top_n_per_group
-from hitroll.operators import sketches
 from hitroll.sources.fasta import read_fasta, write_fasta
 from hitroll.sources.files import read_text_lines, read_tsv
 
@@ -158,6 +158,20 @@ def test_em_result_does_not_depend_on_unrelated_genes(spark):
     assert solved[0]["a"] == pytest.approx(84 * 3 / 4, rel=1e-4)
 
 
+def test_large_groups_are_solved_as_small_ones(spark, monkeypatch):
+    rng = random.Random(5)
+    rows = [(f"{family}{g}", f"{family}u{g}.{i}") for family in "ab" for g in range(5) for i in range(10 * g + 20)]
+    rows += [(f"{family}{g}", f"{family}s{i}") for family in "ab" for i in range(12) for g in rng.sample(range(5), 2)]
+    rows += [("c0", "c"), ("c1", "c"), ("alone", "x")]
+    hits = spark.createDataFrame(rows, "cds string, subject string")
+    small = {r.cds: r for r in em_shares(hits).collect()}
+    # Of the three groups two are now large.
+    monkeypatch.setattr(em, "LARGE", 4)
+    large = {r.cds: r for r in em_shares(hits).collect()}
+    assert {g: r.em_hits for g, r in large.items()} == pytest.approx({g: r.em_hits for g, r in small.items()})
+    assert {g: r.rounds for g, r in large.items()} == {g: r.rounds for g, r in small.items()}
+
+
 def test_gene_counts_shuffle_only_the_line_and_its_gene(spark, sf_small):
     from hitroll.plans import rollup
 
