@@ -350,6 +350,18 @@ def test_word_scores_equal_direct_counts_and_the_tree_knows_contexts(spark, odd,
     assert all(r.n_known == 0 for r in suffix_tree.score_texts(odd, F.lit(False)).collect())
 
 
+def test_long_words_of_two_letters_are_told_apart(spark):
+    # Made up for the test: each word is the one before and its opposite, so weighted sums over the letters coincide.
+    word, opposite = "a", "b"
+    for _ in range(11):
+        word, opposite = word + opposite, opposite + word
+    docs = spark.createDataFrame([(1, word), (2, f"{word} {word}"), (3, opposite), (4, f"{word}\0")], DOCS)
+    got = {r.doc_id: r for r in suffix_tree.score_texts(docs, F.col("doc_id") < 3).collect()}
+    assert [got[i].n_known for i in (1, 2, 3, 4)] == [2, 3, 1, 1]
+    chance = lambda count: math.log10((count + 0.1) / (5 + 0.1 * 3))
+    assert [got[i].base_score for i in (1, 3)] == pytest.approx([chance(3) + chance(2), chance(0) + chance(2)])
+
+
 def _runs(text):
     """Each byte of a text from its first word on, with the longest run before it that counts."""
     stream = b"\n\n\n " + b"".join(w.encode() + b" " for w in text.split()) + b"\n"
