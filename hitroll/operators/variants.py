@@ -27,8 +27,10 @@ def differing_letters(alignments: DataFrame, genes: DataFrame, reads: DataFrame)
         .select(
             "cds", "q_start", F.substring("gene_seq", F.col("q_start"), length).alias("gene"),
             F.when(F.col("s_start") > F.col("s_end"), reverse_complement(read)).otherwise(read).alias("read"),
-            F.explode(F.sequence(F.lit(0), length - 1)).alias("at"),
         )
+        # Cut before letters become rows, so that these don't carry whole genes. Most alignments differ nowhere.
+        .filter((F.col("gene") != F.col("read")) | F.col("read").rlike("[^ACGT]"))
+        .select("cds", "q_start", "gene", "read", F.explode(F.sequence(F.lit(0), F.length("gene") - 1)).alias("at"))
         .select(
             "cds", (F.col("q_start") + F.col("at")).alias("position"),
             F.substring("gene", F.col("at") + 1, F.lit(1)).alias("ref"), F.substring("read", F.col("at") + 1, F.lit(1)).alias("alt"),

@@ -107,3 +107,12 @@ def test_headers_and_file_names_stay_as_they_are(spark, tmp_path):
     lines = spark.createDataFrame([("007", "x"), ("1e3", "y"), ("runs/a b", "z")], "file string, value string")
     lines.write.partitionBy("file").text(f"{tmp_path}/lines")
     assert rows_of(read_text_lines(spark, f"{tmp_path}/lines").select("file", "line")) == [("007", "x"), ("1e3", "y"), ("runs/a b", "z")]
+
+
+def test_rows_of_letters_carry_no_whole_sequences(spark, sample):
+    genes, reads, found = sample
+    frame = lambda seqs: spark.createDataFrame(list(seqs.items()), "id string, seq string")
+    alignments = spark.createDataFrame(found, "cds string, subject string, q_start int, q_end int, s_start int, s_end int")
+    plan = variants.differing_letters(alignments, frame(genes), frame(reads))._jdf.queryExecution().optimizedPlan().toString()
+    letters, pairs = plan.split("Generate explode")
+    assert "gene_seq" in pairs and "gene_seq" not in letters and "read_seq" not in letters
