@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hitroll.operators.align import _cpu_partitions
 from hitroll.operators.topk import global_rank
 from hitroll.session import cut_lineage
 
@@ -28,19 +29,22 @@ def representatives(sequences: DataFrame, letters: int = WORD, least: float = SH
     distinct = sequences.groupBy("seq").agg(F.min("id").alias("first"), F.first("length").alias("length"))
     order = global_rank(distinct, [F.desc("length"), F.asc("first")], "nth")
     starts = F.when(F.col("length") >= letters, F.sequence(F.lit(1), F.col("length") - letters + 1))
-    cut = order.select("nth", "seq", F.explode(starts).alias("at")).select("nth", F.substring("seq", F.col("at"), F.lit(letters)).alias("word"))
+    spread = order.select("nth", "seq", "length").repartition(_cpu_partitions(order), "nth")
+    cut = spread.select("nth", "seq", F.explode(starts).alias("at")).select("nth", F.substring("seq", F.col("at"), F.lit(letters)).alias("word"))
     words = cut_lineage(cut.filter(F.length(F.translate("word", "ACGT", "")) == 0).select("nth", F.xxhash64("word").alias("word")).distinct())
     sizes = cut_lineage(words.groupBy("nth").agg(F.count("*").alias("size")))
+    # Spark's size estimates leave out that a sequence has many words. Without the hints it would
+    # take tables of words for small and collect them in its driver.
     open_, joined = words, None
     while not open_.isEmpty():
         first = open_.groupBy("word").agg(F.min("nth").alias("first"))
-        earlier = open_.join(first, "word").groupBy("nth").agg(F.count_if(F.col("first") < F.col("nth")).alias("earlier"))
-        new = earlier.join(sizes, "nth").filter(F.col("earlier") < least * F.col("size")).select("nth")
-        held = words.join(new, "nth", "left_semi").select(F.col("nth").alias("by"), "word")
-        shared = words.join(held, "word").filter("by <= nth").groupBy("nth", "by").agg(F.count("*").alias("n"))
-        found = cut_lineage(shared.join(sizes, "nth").select("nth", "by", (F.col("n") / F.col("size")).alias("shared")).filter(F.col("shared") >= least))
+        earlier = open_.join(first.hint("merge"), "word").groupBy("nth").agg(F.count_if(F.col("first") < F.col("nth")).alias("earlier"))
+        new = earlier.join(sizes.hint("merge"), "nth").filter(F.col("earlier") < least * F.col("size")).select("nth")
+        held = words.join(new.hint("merge"), "nth", "left_semi").select(F.col("nth").alias("by"), "word")
+        shared = words.join(held.hint("merge"), "word").filter("by <= nth").groupBy("nth", "by").agg(F.count("*").alias("n"))
+        found = cut_lineage(shared.join(sizes.hint("merge"), "nth").select("nth", "by", (F.col("n") / F.col("size")).alias("shared")).filter(F.col("shared") >= least))
         joined = found if joined is None else joined.unionByName(found)
-        open_ = cut_lineage(open_.join(found.select("nth").distinct(), "nth", "left_anti"))
+        open_ = cut_lineage(open_.join(found.select("nth").distinct().hint("merge"), "nth", "left_anti"))
     if joined is None:
         joined = sizes.select("nth", F.col("nth").alias("by"), F.lit(1.0).alias("shared"))
     best = joined.groupBy("nth").agg(F.min(F.struct("by", "shared")).alias("best")).select("nth", "best.*")

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from hitroll.operators import clusters
 from hitroll.operators.assembly import contigs
 from hitroll.operators.clusters import representatives
 from hitroll.operators.places import short_read_places
@@ -95,3 +96,22 @@ def test_places_of_short_reads(spark):
     }
     got = [tuple(r) for r in short_read_places(_frame(spark, genes), _frame(spark, reads)).collect()]
     assert len(got) == len(set(got)) and set(got) == want
+
+
+@pytest.mark.parametrize("module, job", [(clusters, representatives)])
+def test_words_are_never_collected_for_a_join(spark, monkeypatch, tmp_path, module, job):
+    joins, cut_lineage = [], module.cut_lineage
+
+    def watched(df):
+        plan = df._jdf.queryExecution().sparkPlan().toString()
+        # The offsets of a rank are one row for each partition.
+        joins.extend(line for line in plan.splitlines() if "Join" in line and "_pid" not in line)
+        return cut_lineage(df)
+
+    monkeypatch.setattr(module, "cut_lineage", watched)
+    rng = random.Random(4)
+    text = "".join(rng.choices("ACGT", k=200))
+    # Only files have a size that Spark takes for small.
+    _frame(spark, {"a": text, "b": text[:150], "c": text[100:]}).write.parquet(f"{tmp_path}/seqs")
+    job(spark.read.parquet(f"{tmp_path}/seqs")).collect()
+    assert joins and all("SortMergeJoin" in line for line in joins)
