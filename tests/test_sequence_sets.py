@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from hitroll.operators import clusters
+from hitroll.operators import assembly, clusters
 from hitroll.operators.assembly import contigs
 from hitroll.operators.clusters import representatives
 from hitroll.operators.places import short_read_places
@@ -98,7 +98,7 @@ def test_places_of_short_reads(spark):
     assert len(got) == len(set(got)) and set(got) == want
 
 
-@pytest.mark.parametrize("module, job", [(clusters, representatives)])
+@pytest.mark.parametrize("module, job", [(assembly, contigs), (clusters, representatives)])
 def test_words_are_never_collected_for_a_join(spark, monkeypatch, tmp_path, module, job):
     joins, cut_lineage = [], module.cut_lineage
 
