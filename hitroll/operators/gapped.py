@@ -12,9 +12,10 @@ reward of 1 and mismatch penalty of 3: each gap position costs
 mismatch - match/2 = 3.5. Scores are kept doubled (2, -6, -7) so the dynamic
 programme stays in integers; raw_score is the doubled score halved and rounded down.
 
-The dynamic programme runs in ``mapInPandas``: each band is one row, the matrix is
-filled row by row with numpy, and the gap recurrence along a row is a running
-maximum, so there is no Python loop over cells.
+The dynamic programme runs in ``mapInPandas``: each band is one row, and the matrices
+of many bands are filled together, one letter of all their reads at a time. The gap
+recurrence along a matrix row is a running maximum, so there is no Python loop over
+cells or bands.
 """
 
 from __future__ import annotations
@@ -43,6 +44,8 @@ from hitroll.operators.align import (
 
 BAND = 16
 MATCH2, MISMATCH2, GAP2 = 2, -6, -7
+#: Matrix cells that are held at a time, unless a single pair needs more.
+CELLS = 2**22
 
 GAPPED_SCHEMA = (
     "cds string, subject string, identity double, length int, mismatches int, gap_opens int, "
@@ -50,73 +53,84 @@ GAPPED_SCHEMA = (
 )
 
 
-def _local_align(gwin: str, read: str) -> tuple | None:
-    """Best local alignment of ``read`` in ``gwin``: (score2, g0, g1, r0, r1, cols, matches, mismatches, gap_opens).
+def _letters(texts: list[str], other: int) -> np.ndarray:
+    """One row of letter codes a text, padded at its end; all but A, C, G and T get the code ``other``."""
+    width = max(map(len, texts))
+    codes = np.array([t.encode("ascii", "replace") for t in texts], dtype=f"S{width}").view(np.uint8).reshape(-1, width)
+    return np.where(np.isin(codes, np.frombuffer(b"ACGT", np.uint8)), codes, np.uint8(other))
 
-    Coordinates are 0-based inclusive. Ties go to the earliest end in the gene,
-    then in the read.
+
+def _local_alignments(gwins: list[str], reads: list[str]) -> np.ndarray:
+    """Best local alignment of each read in its window, neither of them empty; all pairs are worked on at once.
+
+    One row a pair: score2, g0, g1, r0, r1, cols, matches, mismatches, gap_opens. Coordinates are
+    0-based inclusive. Ties go to the earliest end in the gene, then in the read. A score of 0 means none.
     """
-    n, m = len(read), len(gwin)
-    if n == 0 or m == 0:
-        return None
-    g = np.frombuffer(gwin.encode("utf-32-le"), dtype=np.uint32)
-    r = np.frombuffer(read.encode("utf-32-le"), dtype=np.uint32)
-    acgt = np.isin(g, np.array([ord(c) for c in "ACGT"], dtype=np.uint32))
-    H = np.zeros((n + 1, m + 1), dtype=np.int32)
-    cols = np.arange(m + 1, dtype=np.int32)
+    # Padding equals no letter, so no best alignment reaches it.
+    g, r = _letters(gwins, 0), _letters(reads, 1)
+    (pairs, m), n = g.shape, r.shape[1]
+    kind = np.int16 if MATCH2 * n - GAP2 * (m + 1) < 2**15 else np.int32
+    H = np.zeros((n + 1, pairs, m + 1), kind)
+    t = np.zeros((pairs, m + 1), kind)
+    gaps = GAP2 * np.arange(m + 1, dtype=kind)
+    every = np.arange(pairs)
+    best, end_i, end_j = (np.zeros(pairs, np.int64) for _ in range(3))
     for i in range(1, n + 1):
-        sub = np.where((g == r[i - 1]) & acgt, MATCH2, MISMATCH2).astype(np.int32)
-        t = np.zeros(m + 1, dtype=np.int32)
-        t[1:] = np.maximum(H[i - 1, :-1] + sub, H[i - 1, 1:] + GAP2)
-        t = np.maximum(t, 0)
+        before = H[i - 1]
+        pair = (g == r[:, i - 1 : i]) * kind(MATCH2 - MISMATCH2) + kind(MISMATCH2)
+        np.maximum(before[:, :-1] + pair, before[:, 1:] + kind(GAP2), out=t[:, 1:])
+        np.maximum(t, 0, out=t)
         # Horizontal gaps: H[j] = max_k<=j (t[k] + GAP2 * (j - k)) = max_k(t[k] - GAP2*k) + GAP2*j.
-        H[i] = np.maximum.accumulate(t - GAP2 * cols) + GAP2 * cols
-    best = int(H.max())
-    if best <= 0:
-        return None
-    ii, jj = np.nonzero(H == best)
-    k = np.lexsort((ii, jj))[0]
-    i, j = int(ii[k]), int(jj[k])
-    end_i, end_j = i, j
-    matches = mismatches = gap_opens = length = 0
-    last = None
-    while i > 0 and j > 0 and H[i, j] > 0:
-        same = g[j - 1] == r[i - 1] and acgt[j - 1]
-        if H[i, j] == H[i - 1, j - 1] + (MATCH2 if same else MISMATCH2):
-            matches += int(same)
-            mismatches += int(not same)
-            i, j, step = i - 1, j - 1, "d"
-        elif H[i, j] == H[i - 1, j] + GAP2:
-            i, step = i - 1, "r"
-        else:
-            j, step = j - 1, "g"
-        if step != "d" and step != last:
-            gap_opens += 1
-        last = step
-        length += 1
-    return best, j, end_j - 1, i, end_i - 1, length, matches, mismatches, gap_opens
+        np.add(np.maximum.accumulate(t - gaps, axis=1), gaps, out=H[i])
+        j = H[i].argmax(axis=1)
+        score = H[i, every, j]
+        better = (score > best) | ((score == best) & (j < end_j))
+        best, end_i, end_j = np.where(better, score, best), np.where(better, i, end_i), np.where(better, j, end_j)
+    i, j = end_i.copy(), end_j.copy()
+    length, matches, gap_opens, last = (np.zeros(pairs, np.int64) for _ in range(4))
+    k = np.flatnonzero(best > 0)
+    while len(k):
+        a, b = i[k], j[k]
+        here = H[a, k, b]
+        same = g[k, b - 1] == r[k, a - 1]
+        # 0: a letter of both, 1: only of the read, 2: only of the gene.
+        step = np.where(here == H[a - 1, k, b - 1] + np.where(same, MATCH2, MISMATCH2), 0, np.where(here == H[a - 1, k, b] + GAP2, 1, 2))
+        matches[k] += same & (step == 0)
+        gap_opens[k] += (step > 0) & (step != last[k])
+        length[k] += 1
+        last[k] = step
+        i[k], j[k] = a - (step < 2), b - (step != 1)
+        k = k[H[i[k], k, j[k]] > 0]
+    # Letters that only one of the two has are the columns that advance just one of them.
+    both = (end_i - i) + (end_j - j) - length
+    return np.stack([best, j, end_j - 1, i, end_i - 1, length, matches, both - matches, gap_opens], axis=1)
 
 
 def _align_partition(batches):
+    cols = ["cds", "subject", "identity", "length", "mismatches", "gap_opens", "q_start", "q_end",
+            "s_start", "s_end", "raw_score", "matches"]
     for pdf in batches:
-        out = []
-        for row in pdf.itertuples(index=False):
-            a = _local_align(row.gwin, row.rseq)
-            if a is None:
-                continue
-            score2, g0, g1, r0, r1, length, matches, mismatches, gap_opens = a
-            raw = score2 // 2
-            if raw < MIN_RAW_SCORE or 100.0 * matches < MIN_IDENTITY * length:
-                continue
-            if row.strand == "+":
-                s0, s1 = r0 + 1, r1 + 1
-            else:
-                s0, s1 = row.rlen - r0, row.rlen - r1
-            out.append((row.cds, row.read, round(100.0 * matches / length, 2), length, mismatches, gap_opens,
-                        row.g_off + g0 + 1, row.g_off + g1 + 1, s0, s1, raw, matches))
-        cols = ["cds", "subject", "identity", "length", "mismatches", "gap_opens", "q_start", "q_end",
-                "s_start", "s_end", "raw_score", "matches"]
-        yield pd.DataFrame(out, columns=cols)
+        sizes = pd.DataFrame({"read": pdf["rseq"].str.len(), "window": pdf["gwin"].str.len()})
+        # Pairs of like size stand together, so that little is padded.
+        order = sizes[(sizes > 0).all(axis=1)].sort_values(["read", "window"])
+        cells = ((order["read"] + 1) * (order["window"].cummax() + 1)).to_numpy()
+        first = 0
+        while first < len(order):
+            # Sizes grow, so the last pair's matrix is the largest.
+            fits = cells[first:] * np.arange(1, len(cells) - first + 1) <= CELLS
+            after = first + max(1, int(fits.argmin()) if not fits.all() else len(fits))
+            part = pdf.loc[order.index[first:after]]
+            first = after
+            found = _local_alignments(part["gwin"].tolist(), part["rseq"].tolist())
+            raw, length, matches = found[:, 0] // 2, found[:, 5], found[:, 6]
+            kept = (raw >= MIN_RAW_SCORE) & (100.0 * matches >= MIN_IDENTITY * length)
+            part, raw = part[kept], raw[kept]
+            _, g0, g1, r0, r1, length, matches, mismatches, gap_opens = found[kept].T
+            plus, off, rlen = part["strand"] == "+", part["g_off"], part["rlen"]
+            identity = [round(100.0 * a / b, 2) for a, b in zip(matches.tolist(), length.tolist())]
+            out = (part["cds"], part["read"], identity, length, mismatches, gap_opens, off + g0 + 1, off + g1 + 1,
+                   np.where(plus, r0 + 1, rlen - r0), np.where(plus, r1 + 1, rlen - r1), raw, matches)
+            yield pd.DataFrame(dict(zip(cols, out)))
 
 
 def band_width() -> Column:

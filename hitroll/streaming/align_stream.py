@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitroll.operators.align import ALIGNMENT_COLUMNS, catalog_fits_broadcast, gene_index, ungapped_alignments
+from hitroll.operators.align import ALIGNMENT_COLUMNS, PROBE, catalog_fits_broadcast, gene_index, ungapped_alignments
 from hitroll.plans.audits import gene_sequences
 from hitroll.sources.fasta import read_read_fasta
 from hitroll.sources.tables import stream_table
@@ -27,7 +27,7 @@ def stream_align_reads(spark: SparkSession, data_dir: str, root: str | None = No
     otherwise its word index is stored once for the shuffled seed join.
     """
     root = root or _root(spark, "align_reads", data_dir, "read_seqs")
-    genes_path, index_path = f"{root}/genes", f"{root}/gene_index"
+    genes_path, index_path = f"{root}/genes", f"{root}/gene_index_{PROBE}"
     if not merge.is_written(spark, genes_path):
         gene_sequences(spark, data_dir).write.mode("overwrite").parquet(genes_path)
     fits = catalog_fits_broadcast(spark.read.parquet(genes_path))

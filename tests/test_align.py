@@ -126,3 +126,38 @@ def test_gapped_plans_need_an_identical_word(spark):
     for broadcast in (True, False):
         found = gapped_alignments(_seqs(spark, [("g", "", gene)]), _seqs(spark, reads), broadcast_catalog=broadcast)
         assert {r.subject for r in found.collect()} == {"whole"}
+
+
+def test_pairs_aligned_together_score_as_alone():
+    from hitroll.operators.gapped import _local_alignments
+    from tests.bruteforce import smith_waterman
+
+    rng = random.Random(6)
+    windows, reads = [], []
+    for n in range(80):
+        window = "".join(rng.choices("ACGTN" if n % 3 else "AC", k=rng.randrange(1, 60)))
+        read = list(window[rng.randrange(len(window)) :])
+        for _ in range(rng.randrange(4)):
+            at = rng.randrange(len(read))
+            read[at : at + rng.randrange(2)] = rng.choices("ACGTN", k=rng.randrange(1, 3))
+        windows.append(window)
+        reads.append("".join(read))
+    found = _local_alignments(windows, reads)
+    assert found[:, 0].tolist() == [smith_waterman(w, r) for w, r in zip(windows, reads)]
+    alone = [_local_alignments([w], [r])[0].tolist() for w, r in zip(windows, reads)]
+    scored = found[:, 0] > 0
+    assert [a for a, s in zip(alone, scored) if s] == found[scored].tolist()
+
+
+def test_short_words_in_common_make_no_candidates(spark):
+    from hitroll.operators.align import candidates, gene_index, read_strands
+
+    rng = random.Random(7)
+    gene = "".join(rng.choices("ACGT", k=500))
+    other = "".join(rng.choices("ACGT", k=39))
+    genes = _seqs(spark, [("g", "", gene)])
+    # Any word of 16 letters is somewhere in a catalog of billions of bases.
+    by_chance = read_strands(_seqs(spark, [("r", "", other + gene[200:216] + other), ("s", "", gene[300:316] + other)]))
+    assert candidates(genes, by_chance).count() == 0
+    words = {(r.cds, r.gpos) for r in gene_index(genes).collect()}
+    assert words == {("g", n) for n in range(len(gene) - 19)}
