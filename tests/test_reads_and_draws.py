@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import defaultdict
 from fractions import Fraction
 from math import comb
 
 import pytest
 
+from hitroll.operators import duplicates
 from hitroll.operators.discovery import discovery_curve
 from hitroll.operators.duplicates import longest_copies
 from hitroll.operators.fusions import joined_genes
@@ -31,6 +33,18 @@ def test_longest_copies(spark):
     assert all(want[k] == k for k in want.values()) and len(set(want.values())) < 60
 
 
+def test_tasks_that_list_reads_grow_with_them(spark, monkeypatch):
+    monkeypatch.setattr(duplicates, "LISTED", 10)
+    rng = random.Random(3)
+    tasks = []
+    for size in (50, 250):
+        reads = [(f"r{n}", "".join(rng.choices("ACGT", k=40)), 40) for n in range(size)]
+        found = longest_copies(spark.createDataFrame(reads, "id string, seq string, length int"))
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        tasks.append(int(re.search(r"RepartitionByExpression \[seq#\d+\], (\d+)", plan)[1]))
+    assert tasks[1] - tasks[0] == 20
+
+
 def test_kept_reads_are_written(spark, sf_small, tmp_path):
     found = sequences.artificial_duplicate_reads(spark, sf_small, str(tmp_path))
     kept = {r.read_id for r in found.collect() if r.read_id == r.kept_id}
